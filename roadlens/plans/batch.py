@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.operators import detectors, sessions
-from roadlens.sources import tables
+from roadlens.operators import analytics, detectors, quality, sessions, zones
+from roadlens.sources import feed, tables
 
 
 def speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,3 +41,99 @@ def avg_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per vehicle, highway and direction over the whole road."""
     return sessions.trip_sessions(tables.position_reports(spark, tables_dir))
+
+
+def ingest_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed reports of every well-formed line of the text feed."""
+    return feed.decode(tables.report_lines(spark, tables_dir))
+
+
+def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every malformed feed line with its file, line number and reason."""
+    return feed.quarantine(tables.report_lines(spark, tables_dir))
+
+
+def ingest_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All feed lines decoded, or an error naming a malformed line."""
+    return feed.decode_strict(tables.report_lines(spark, tables_dir))
+
+
+def feed_manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered, declared, repeated and malformed line counts per feed file."""
+    return feed.manifest_check(
+        tables.feed_files(spark, tables_dir), tables.report_lines(spark, tables_dir)
+    )
+
+
+def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.position_reports(spark, tables_dir)
+
+
+def speeding_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speed-fine counts, vehicles and speeds per highway, direction and segment."""
+    return analytics.speeding_hotspots(detectors.speed_fines(_reports(spark, tables_dir)))
+
+
+def accident_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accident-alert counts per highway, direction and segment."""
+    return analytics.accident_hotspots(detectors.accidents(_reports(spark, tables_dir)))
+
+
+def top_speeders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vehicles with the most speed fines."""
+    return analytics.top_speeders(detectors.speed_fines(_reports(spark, tables_dir)))
+
+
+def fines_per_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle: speed fines, average-speed fines, accident alerts, top fined speed."""
+    reports = _reports(spark, tables_dir)
+    return analytics.fines_per_vehicle(
+        detectors.speed_fines(reports), sessions.avg_speed_fines(reports), detectors.accidents(reports)
+    )
+
+
+def segment_traffic_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports, vehicles, mean speed and stopped vehicles per segment and minute."""
+    return analytics.segment_traffic_stats(_reports(spark, tables_dir))
+
+
+def approx_distinct_vehicles_per_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct vehicles per highway, direction and segment."""
+    return analytics.approx_distinct_vehicles(_reports(spark, tables_dir))
+
+
+def approx_speed_quantiles_per_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median and 95th percentile of speed per highway, direction and segment."""
+    return analytics.approx_speed_quantiles(_reports(spark, tables_dir))
+
+
+def accident_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overlapping accident alerts of one vehicle at one place merged into episodes."""
+    return analytics.accident_episodes(detectors.accidents(_reports(spark, tables_dir)))
+
+
+def dedupe_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct report with its number of copies."""
+    return quality.dedupe_reports(_reports(spark, tables_dir))
+
+
+def validate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports failing a check, one row per report and failed check."""
+    return quality.validate_reports(_reports(spark, tables_dir))
+
+
+def shared_transponder_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle ids seen at two places at one time."""
+    return quality.shared_transponder_ids(_reports(spark, tables_dir))
+
+
+def zone_avg_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average-speed fines of every configured enforcement zone."""
+    return zones.zone_avg_speed_fines(
+        _reports(spark, tables_dir), tables.enforcement_zones(spark, tables_dir)
+    )
+
+
+def zone_pass_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passes, fined passes and mean average speed per zone and hour."""
+    return zones.zone_pass_stats(_reports(spark, tables_dir), tables.enforcement_zones(spark, tables_dir))

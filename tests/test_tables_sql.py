@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from roadlens.operators import detectors, sessions
+from roadlens.operators import analytics, detectors, quality, sessions, zones
+from roadlens.sources import feed
 from roadlens.plans import batch
 from tests.oracle import assert_same_rows
 
@@ -16,6 +17,19 @@ CASES = [
     (batch.zone_passes, sessions.ZONE_PASSES_SQL),
     (batch.avg_speed_fines, sessions.AVG_SPEED_FINES_SQL),
     (batch.trip_sessions, sessions.TRIP_SESSIONS_SQL),
+    (batch.ingest_report_lines, feed.INGEST_REPORT_LINES_SQL),
+    (batch.feed_manifest_check, feed.FEED_MANIFEST_CHECK_SQL),
+    (batch.speeding_hotspots, analytics.SPEEDING_HOTSPOTS_SQL),
+    (batch.accident_hotspots, analytics.ACCIDENT_HOTSPOTS_SQL),
+    (batch.top_speeders, analytics.TOP_SPEEDERS_SQL),
+    (batch.fines_per_vehicle, analytics.FINES_PER_VEHICLE_SQL),
+    (batch.segment_traffic_stats, analytics.SEGMENT_TRAFFIC_STATS_SQL),
+    (batch.accident_episodes, analytics.ACCIDENT_EPISODES_SQL),
+    (batch.dedupe_reports, quality.DEDUPE_REPORTS_SQL),
+    (batch.validate_reports, quality.VALIDATE_REPORTS_SQL),
+    (batch.shared_transponder_ids, quality.SHARED_TRANSPONDER_IDS_SQL),
+    (batch.zone_avg_speed_fines, zones.ZONE_AVG_SPEED_FINES_SQL),
+    (batch.zone_pass_stats, zones.ZONE_PASS_STATS_SQL),
 ]
 
 
