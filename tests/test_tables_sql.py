@@ -6,7 +6,7 @@ import pytest
 
 from roadlens.operators import analytics, detectors, quality, sessions, zones
 from roadlens.sources import feed
-from roadlens.plans import batch
+from roadlens.plans import batch, outputs
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -30,6 +30,9 @@ CASES = [
     (batch.shared_transponder_ids, quality.SHARED_TRANSPONDER_IDS_SQL),
     (batch.zone_avg_speed_fines, zones.ZONE_AVG_SPEED_FINES_SQL),
     (batch.zone_pass_stats, zones.ZONE_PASS_STATS_SQL),
+    (outputs.export_speed_fines_text, outputs.EXPORT_SPEED_FINES_TEXT_SQL),
+    (outputs.detect_all_reports, outputs.DETECT_ALL_REPORTS_SQL),
+    (outputs.run_telematics_job, outputs.TELEMATICS_JOB_SQL),
 ]
 
 
