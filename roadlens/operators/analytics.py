@@ -265,3 +265,11 @@ GROUP BY vehicle_id, direction, position, eid
     SEGMENT_TRAFFIC_STATS_SQL,
     ACCIDENT_EPISODES_SQL,
 ) = _reference_sql()
+
+# Reference SQL: speed fines per highway and fifteen minutes of report time.
+FINE_COUNTS_PER_QUARTER_HOUR_SQL = """
+SELECT CAST(FLOOR(time / 900) * 900 AS BIGINT) AS window_start, highway_id,
+       COUNT(*) AS fines, COUNT(DISTINCT vehicle_id) AS vehicles
+FROM position_reports WHERE speed > 90
+GROUP BY 1, 2
+"""

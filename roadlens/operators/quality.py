@@ -99,3 +99,8 @@ SELECT r.vehicle_id, COUNT(*) AS reports, MAX(c.conflicting_times) AS conflictin
 FROM position_reports r JOIN conflicts c ON r.vehicle_id = c.vehicle_id
 GROUP BY r.vehicle_id
 """
+
+STREAM_DEDUPE_REPORTS_SQL = """
+SELECT DISTINCT time, vehicle_id, speed, highway_id, lane, direction, segment, position, received_at
+FROM position_reports
+"""
