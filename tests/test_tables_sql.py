@@ -48,3 +48,11 @@ def tables_dir(request, data_dir):
 def test_job_matches_sql(spark, tables_dir, job, sql):
     n = assert_same_rows(job(spark, tables_dir), tables_dir, sql)
     assert n > 0
+
+
+def test_speed_fines_incremental_sql(spark, data_dir):
+    from roadlens.plans import incremental
+
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    got = incremental.speed_fines_incremental(spark, tables_dir)
+    assert assert_same_rows(got, tables_dir, incremental.SPEED_FINES_INCREMENTAL_SQL) > 0
