@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.operators import analytics, detectors, quality, sessions, zones
+from roadlens.operators import analytics, detectors, quality, sessions, tracks, zones
 from roadlens.sources import feed, tables
 
 
@@ -137,3 +137,8 @@ def zone_avg_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_pass_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passes, fined passes and mean average speed per zone and hour."""
     return zones.zone_pass_stats(_reports(spark, tables_dir), tables.enforcement_zones(spark, tables_dir))
+
+
+def split_shared_transponder_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports of shared transponder ids, each labelled with its reconstructed vehicle track."""
+    return tracks.split_shared_transponder_tracks(_reports(spark, tables_dir))
