@@ -147,9 +147,12 @@ NO_FRONTIER = -(2**62)
 LATE_ZONE_ROWS = "late_zone_rows"
 
 
-def frontier_lookup(zone_rows: DataFrame, previous: int, spark: SparkSession) -> DataFrame:
+def frontier_lookup(zone_rows: DataFrame, previous: int, spark: SparkSession) -> tuple[DataFrame, int]:
     """Adds ``frontier``: the largest time among rows that arrived before each row.
 
+    Also returns the frontier after the batch: the larger of ``previous`` and
+    the batch's largest time.
+
     ``previous`` is the frontier left by earlier batches. The rows are sorted
     by arrival (a distributed range sort) and numbered. A time T raises the
     frontier only if its first arrival precedes every arrival of a larger
@@ -179,7 +182,8 @@ def frontier_lookup(zone_rows: DataFrame, previous: int, spark: SparkSession) ->
         found = np.where(idx > 0, times[np.maximum(idx - 1, 0)], NO_FRONTIER)
         return pd.Series(np.maximum(found, previous))
 
-    return ordered.withColumn("frontier", frontier_of("_arrival"))
+    after = max(previous, int(times[-1])) if len(times) else previous
+    return ordered.withColumn("frontier", frontier_of("_arrival")), after
 
 
 def _merge_sessions(group: list[dict]) -> dict:
@@ -194,14 +198,12 @@ def _merge_sessions(group: list[dict]) -> dict:
     return out
 
 
-def _advance_sessions(gap: int, first_segment: int, frontier_end: int):
-    """Per key: replays the batch's rows in arrival order against the open sessions."""
-
-    def advance(rows: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-        keys = rows if len(rows) else state
-        vid, hwy, direction = (keys.iloc[0][c] for c in TRIP_KEY)
-        sessions = state.drop(columns=["frontier"]).to_dict("records") if len(state) else []
-        closed = []
+def _advance_key(key, rows, state, gap: int, first_segment: int, frontier_end: int) -> list[dict]:
+    """One key: replays its rows in arrival order against its open sessions."""
+    vid, hwy, direction = key
+    sessions = state.drop(columns=["frontier", "_bucket"], errors="ignore").to_dict("records") if state is not None else []
+    closed = []
+    if rows is not None:
         rows = rows.sort_values("_arrival", kind="stable")
         for t, seg, pos, m in zip(
             rows["time"].to_numpy(), rows["segment"].to_numpy(), rows["position"].to_numpy(),
@@ -213,19 +215,35 @@ def _advance_sessions(gap: int, first_segment: int, frontier_end: int):
             touching = [s for s in still_open if s["start_time"] - gap <= t <= s["end_time"] + gap]
             others = [s for s in still_open if not (s["start_time"] - gap <= t <= s["end_time"] + gap)]
             row = {
-                "vehicle_id": vid, "highway_id": hwy, "direction": direction,
+                "vehicle_id": int(vid), "highway_id": int(hwy), "direction": int(direction),
                 "start_time": int(t), "end_time": int(t), "reports": 1,
                 "segment_mask": 1 << int(seg - first_segment),
                 "min_position": int(pos), "max_position": int(pos),
             }
             sessions = others + [_merge_sessions([row] + touching)]
+    out = [{**s, "closed": s["end_time"] + gap <= frontier_end} for s in sessions]
+    return out + [{**s, "closed": True} for s in closed]
+
+
+def _advance_sessions(gap: int, first_segment: int, frontier_end: int):
+    """Per bucket of keys: replays each key's rows in arrival order against its open sessions.
+
+    Grouping by a hash bucket of the key rather than by the key itself keeps
+    the number of Python calls per micro-batch at the number of buckets.
+    """
+    columns = [f.name for f in SESSION_OUT.fields]
+
+    def advance(rows: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+        row_groups = dict(iter(rows.groupby(TRIP_KEY, sort=False))) if len(rows) else {}
+        state_groups = dict(iter(state.groupby(TRIP_KEY, sort=False))) if len(state) else {}
         out = []
-        for s in sessions:
-            out.append({**s, "closed": s["end_time"] + gap <= frontier_end})
-        out += [{**s, "closed": True} for s in closed]
-        frame = pd.DataFrame(out, columns=[f.name for f in SESSION_OUT.fields if f.name != "frontier"])
+        for key in set(row_groups) | set(state_groups):
+            out += _advance_key(
+                key, row_groups.get(key), state_groups.get(key), gap, first_segment, frontier_end
+            )
+        frame = pd.DataFrame(out, columns=[c for c in columns if c != "frontier"])
         frame["frontier"] = frontier_end
-        return frame[[f.name for f in SESSION_OUT.fields]]
+        return frame[columns]
 
     return advance
 
@@ -273,26 +291,25 @@ def avg_speed_fines_step(
         zone = batch.where(F.col("segment").between(first_segment, last_segment))
         previous = state.agg(F.max("frontier")).first()[0]
         previous = NO_FRONTIER if previous is None else int(previous)
-        rows = frontier_lookup(zone, previous, spark)
-        end = rows.agg(F.max("time")).first()[0]
-        frontier_end = previous if end is None else max(previous, int(end))
+        rows, frontier_end = frontier_lookup(zone, previous, spark)
         late = rows.where(F.col("time") + F.lit(gap) <= F.col("frontier")).select(*batch.columns)
         timely = rows.where(F.col("time") + F.lit(gap) > F.col("frontier")).select(
             *TRIP_KEY, "time", "segment", "position", "_arrival", "frontier"
         )
         open_before = state.where(F.col("vehicle_id").isNotNull())
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        bucket = F.pmod(F.xxhash64(*TRIP_KEY), F.lit(buckets)).alias("_bucket")
         advanced = (
-            timely.groupBy(*TRIP_KEY)
-            .cogroup(open_before.groupBy(*TRIP_KEY))
+            timely.select("*", bucket).groupBy("_bucket")
+            .cogroup(open_before.select("*", bucket).groupBy("_bucket"))
             .applyInPandas(_advance_sessions(gap, first_segment, frontier_end), SESSION_OUT)
         ).checkpoint(eager=True)
         fines = judge_sessions(advanced.where("closed"), n, avg_speed_limit)
-        open_sessions = advanced.where(~F.col("closed")).drop("closed")
-        if open_sessions.isEmpty():
-            # Keep the frontier even when no session is open.
-            open_sessions = spark.createDataFrame(
-                [(None, None, None, None, None, None, None, None, None, frontier_end)], SESSION_STATE
-            )
+        # The state always keeps the frontier, on a row of its own.
+        frontier_row = spark.createDataFrame(
+            [(None, None, None, None, None, None, None, None, None, frontier_end)], SESSION_STATE
+        )
+        open_sessions = advanced.where(~F.col("closed")).drop("closed").unionByName(frontier_row)
         return {schema.AVG_SPEED_FINES_RESULT: fines, LATE_ZONE_ROWS: late}, open_sessions
 
     def flush(state: DataFrame, spark: SparkSession) -> dict[str, DataFrame]:
