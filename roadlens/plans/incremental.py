@@ -106,7 +106,9 @@ def _zone_items(rows: DataFrame, first_segment: int, gap: int) -> DataFrame:
         F.min("time").alias("start_time"),
         F.max("time").alias("end_time"),
         F.count(F.lit(1)).alias("reports"),
-        F.bit_or(F.expr(f"shiftleft(1L, segment - {int(first_segment)})")).alias("segment_mask"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("segment") - F.lit(first_segment))).alias(
+            "segment_mask"
+        ),
         F.min("position").alias("min_position"),
         F.max("position").alias("max_position"),
     ).drop("_bucket")
