@@ -77,23 +77,28 @@ def detect_all(
 
 
 def telematics_job(
-    spark: SparkSession, lines_path: str, output_dir: str, *, single_file: bool = False
+    spark: SparkSession,
+    lines_path: str,
+    output_dir: str,
+    *,
+    single_file: bool = False,
+    text: bool = False,
 ) -> DataFrame:
-    """The whole job: decode the feed table at ``lines_path`` and write three CSV results.
+    """The whole job: decode the feed at ``lines_path`` and write three CSV results.
 
-    Malformed lines are set aside, with their line ids and reasons, in a
-    ``quarantine`` Parquet result; they never stop the job. Lines repeated by
-    a retried delivery are decoded again. Results are headerless
+    The feed is a Parquet table of lines, or with ``text=True`` raw text
+    files. Malformed lines are set aside, with their line ids and reasons, in
+    a ``quarantine`` Parquet result; they never stop the job. Lines repeated
+    by a retried delivery are decoded again. Results are headerless
     comma-separated text in the column order of each result and replace
     earlier results of the same names.
     """
-    lines = spark.read.parquet(lines_path)
+    lines = feed.read_text_lines(spark, lines_path) if text else spark.read.parquet(lines_path)
+    where = [c for c in ("file_id", "file_name", "line_no") if c in lines.columns]
     parsed = feed.parse(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sinks.write_table(
-            parsed.where(F.col("reason").isNotNull()).select(
-                "line_id", "file_id", "line_no", "line", "reason"
-            ),
+            parsed.where(F.col("reason").isNotNull()).select("line_id", *where, "line", "reason"),
             output_dir,
             QUARANTINE_RESULT,
         )
@@ -113,11 +118,13 @@ def main(argv: list[str] | None = None) -> None:
     """Command line: ``python -m roadlens.plans.outputs <report_lines> <output folder>``."""
     parser = argparse.ArgumentParser(description="Decode the feed and write the three results.")
     parser.add_argument("lines", help="Parquet table of feed lines (line_id, file_id, line_no, line)")
+    parser.add_argument("--text", action="store_true", help="read raw text files instead of a table")
     parser.add_argument("output", help="folder for the speedfines, accidents and avgspeedfines results")
     parser.add_argument("--single-file", action="store_true", help="write one file per result")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("roadlens-telematics").getOrCreate()
-    for row in telematics_job(spark, args.lines, args.output, single_file=args.single_file).collect():
+    result = telematics_job(spark, args.lines, args.output, single_file=args.single_file, text=args.text)
+    for row in result.collect():
         print(f"{row.output}\t{row.rows}")
 
 

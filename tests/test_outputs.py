@@ -107,3 +107,18 @@ def test_telematics_job(spark, tables_dir):
         assert counts[name] == expected[name].count()
     quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
     assert quarantined.count() == feed.quarantine(spark.read.parquet(lines_path)).count()
+
+
+def test_telematics_job_from_text_files(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    feed_dir = os.path.join(folder, "feed")
+    os.makedirs(feed_dir)
+    lines = [line for line in ACCIDENT_CASES.strip().splitlines()] + ["0,1,91,0,1,0,5,9\r", "bad line", "0,2,95,0,x,0,5,9,extra"]
+    with open(os.path.join(feed_dir, "part-1.csv"), "w", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    out = os.path.join(folder, "out")
+    counts = {r.output: r.rows for r in outputs.telematics_job(spark, feed_dir, out, text=True, single_file=True).collect()}
+    assert counts == {"speedfines": 1, "accidents": 6, "avgspeedfines": 0}
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).collect()
+    assert sorted(r.line for r in quarantined) == ["0,1,91,0,1,0,5,9\r", "bad line"]
+    assert len(glob.glob(os.path.join(out, "accidents", "part-*"))) == 1
