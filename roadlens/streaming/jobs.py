@@ -10,6 +10,7 @@ processed; their work grows with the table like the batch jobs'.
 from __future__ import annotations
 
 import time
+from contextlib import contextmanager
 from typing import Callable, Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,14 +51,34 @@ def _run_slices(
             raise query.exception()
 
 
-def _starter(writer_factory):
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: Optional[int] = None):
+    """Sizes the state of streaming queries started inside the block.
+
+    A stateful query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts and keeps it across
+    restarts. The default here is the cluster's parallelism, so a small local
+    session does not keep hundreds of nearly empty state stores and a large
+    cluster gets one per core.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _starter(writer_factory, spark: SparkSession):
     def start(interrupt: bool = False) -> StreamingQuery:
         writer = writer_factory()
         if interrupt:
             writer = writer.trigger(processingTime="100 milliseconds")
         else:
             writer = writer.trigger(availableNow=True)
-        return writer.start()
+        with state_partitions(spark):
+            return writer.start()
 
     return start
 
@@ -86,7 +107,7 @@ def stream_speed_fines(spark: SparkSession, tables_dir: str, *, slice_seconds: i
     folder = run_folder(spark, "stream_speed_fines")
     rep = _report_replay(spark, tables_dir, folder, slice_seconds)
     out = f"{folder}/results/{schema.SPEED_FINES_RESULT}"
-    _run_slices(rep, _starter(lambda: speed_fines_stream(rep.read_stream(), out, f"{folder}/checkpoint")))
+    _run_slices(rep, _starter(lambda: speed_fines_stream(rep.read_stream(), out, f"{folder}/checkpoint"), spark))
     return spark.read.schema(schema.SPEED_FINE).parquet(out)
 
 
@@ -110,7 +131,7 @@ def stream_dedupe_reports(spark: SparkSession, tables_dir: str, *, slice_seconds
     folder = run_folder(spark, "stream_dedupe_reports")
     rep = _report_replay(spark, tables_dir, folder, slice_seconds)
     out = f"{folder}/results/reports"
-    _run_slices(rep, _starter(lambda: dedupe_stream(rep.read_stream(), out, f"{folder}/checkpoint")))
+    _run_slices(rep, _starter(lambda: dedupe_stream(rep.read_stream(), out, f"{folder}/checkpoint"), spark))
     return spark.read.schema(schema.POSITION_REPORT).parquet(out)
 
 
@@ -146,7 +167,7 @@ def stream_fine_counts_per_quarter_hour(
     folder = run_folder(spark, "stream_fine_counts_per_quarter_hour")
     rep = _report_replay(spark, tables_dir, folder, slice_seconds)
     out = f"{folder}/results/fine_counts"
-    _run_slices(rep, _starter(lambda: fine_counts_stream(rep.read_stream(), out, f"{folder}/checkpoint")))
+    _run_slices(rep, _starter(lambda: fine_counts_stream(rep.read_stream(), out, f"{folder}/checkpoint"), spark))
     written = spark.read.parquet(out)
     last = written.agg(F.max("batch")).first()[0]
     return written.where(F.col("batch") == last).drop("batch")
@@ -186,7 +207,7 @@ def _ingest(spark: SparkSession, tables_dir: str, slice_seconds: int) -> str:
     delivered = lines.join(files, "file_id", "left")
     rep = replay.stage(spark, delivered, F.col("delivered_at"), f"{folder}/input", slice_seconds=slice_seconds)
     out = f"{folder}/results"
-    _run_slices(rep, _starter(lambda: ingest_stream(rep.read_stream(), out, f"{folder}/checkpoint")))
+    _run_slices(rep, _starter(lambda: ingest_stream(rep.read_stream(), out, f"{folder}/checkpoint"), spark))
     return out
 
 
@@ -217,7 +238,7 @@ def _micro_batch(
             "checkpointLocation", f"{folder}/checkpoint"
         )
 
-    _run_slices(rep, _starter(writer), stop_after=stop_after)
+    _run_slices(rep, _starter(writer, spark), stop_after=stop_after)
     job.flush()
     return job
 
