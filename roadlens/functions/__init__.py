@@ -1,17 +1,5 @@
 """Column expressions shared by the detectors; all run inside the JVM."""
 
-from roadlens.functions.expressions import (
-    average_speed,
-    integer_text,
-    join_integers,
-    minute_of,
-    hour_of_arrival,
-)
+from roadlens.functions.expressions import average_speed, hour_of_arrival, minute_of
 
-__all__ = [
-    "average_speed",
-    "integer_text",
-    "join_integers",
-    "minute_of",
-    "hour_of_arrival",
-]
+__all__ = ["average_speed", "hour_of_arrival", "minute_of"]

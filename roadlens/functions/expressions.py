@@ -32,16 +32,6 @@ def average_speed(
     return speed
 
 
-def integer_text(value: Column) -> Column:
-    """A long or int as plain base-10 text: a leading '-' when negative only."""
-    return value.cast("string")
-
-
-def join_integers(*values: Column) -> Column:
-    """Integers joined by single commas, the layout of the text results."""
-    return F.concat_ws(",", *[integer_text(v) for v in values])
-
-
 def minute_of(time: Column) -> Column:
     """The minute of a report time given in seconds."""
     return F.floor(time / F.lit(60)).cast("long")

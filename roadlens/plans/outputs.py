@@ -24,18 +24,21 @@ DETECTOR_COLUMNS = ["time", "vehicle_id", "speed", "highway_id", "direction", "s
 QUARANTINE_RESULT = "quarantine"
 
 
+def _needed_by_detectors():
+    return (
+        (F.col("speed") > F.lit(schema.SPEED_LIMIT))
+        | (F.col("speed") == 0)
+        | F.col("segment").between(F.lit(schema.FIRST_SEGMENT), F.lit(schema.LAST_SEGMENT))
+    )
+
+
 def detector_rows(reports: DataFrame) -> DataFrame:
     """The reports any of the three detectors looks at, and only the columns they use.
 
     Each detector filters its own rows first (fast, stopped, in the zone),
     so dropping every other row changes none of the results.
     """
-    needed = (
-        (F.col("speed") > F.lit(schema.SPEED_LIMIT))
-        | (F.col("speed") == 0)
-        | F.col("segment").between(F.lit(schema.FIRST_SEGMENT), F.lit(schema.LAST_SEGMENT))
-    )
-    return reports.where(needed).select(*DETECTOR_COLUMNS)
+    return reports.where(_needed_by_detectors()).select(*DETECTOR_COLUMNS)
 
 
 def three_results(reports: DataFrame) -> dict[str, DataFrame]:
@@ -95,22 +98,27 @@ def telematics_job(
     """
     lines = feed.read_text_lines(spark, lines_path) if text else spark.read.parquet(lines_path)
     where = [c for c in ("file_id", "file_name", "line_no") if c in lines.columns]
-    parsed = feed.parse(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = feed.parse(lines)
+    values = [F.col(f"_val_{name}").alias(name) for _, name, _ in feed.DECODED_CELLS]
+    malformed = F.col("reason").isNotNull()
+    # Kept for the four writes: malformed lines with their text, and the
+    # decoded reports some detector looks at, without their text.
+    kept = parsed.select(
+        "line_id", *where, F.when(malformed, F.col("line")).alias("line"), "reason", *values
+    ).where(malformed | _needed_by_detectors()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sinks.write_table(
-            parsed.where(F.col("reason").isNotNull()).select("line_id", *where, "line", "reason"),
+            kept.where(malformed).select("line_id", *where, "line", "reason"),
             output_dir,
             QUARANTINE_RESULT,
         )
-        decoded = parsed.where(F.col("reason").isNull()).select(
-            *[F.col(f"_val_{name}").alias(name) for _, name, _ in feed.DECODED_CELLS]
-        )
+        decoded = kept.where(~malformed).select(*DETECTOR_COLUMNS)
         paths = {
             name: sinks.write_csv(result, output_dir, name, single_file=single_file)
-            for name, result in three_results(detector_rows(decoded)).items()
+            for name, result in three_results(decoded).items()
         }
     finally:
-        parsed.unpersist()
+        kept.unpersist()
     return _counts(spark, paths, spark.read.text)
 
 
