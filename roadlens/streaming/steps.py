@@ -198,29 +198,98 @@ def _merge_sessions(group: list[dict]) -> dict:
     return out
 
 
+def _replay_rows(key, rows: pd.DataFrame, sessions: list[dict], gap: int, first_segment: int):
+    """The general rule, row by row: returns (open sessions, closed sessions)."""
+    vid, hwy, direction = key
+    closed = []
+    for t, seg, pos, m in zip(
+        rows["time"].to_numpy(), rows["segment"].to_numpy(), rows["position"].to_numpy(),
+        rows["frontier"].to_numpy(),
+    ):
+        still_open = []
+        for s in sessions:
+            (closed if s["end_time"] + gap <= m else still_open).append(s)
+        touching = [s for s in still_open if s["start_time"] - gap <= t <= s["end_time"] + gap]
+        others = [s for s in still_open if not (s["start_time"] - gap <= t <= s["end_time"] + gap)]
+        row = {
+            "vehicle_id": int(vid), "highway_id": int(hwy), "direction": int(direction),
+            "start_time": int(t), "end_time": int(t), "reports": 1,
+            "segment_mask": 1 << int(seg - first_segment),
+            "min_position": int(pos), "max_position": int(pos),
+        }
+        sessions = others + [_merge_sessions([row] + touching)]
+    return sessions, closed
+
+
+def _scan_rows(key, rows: pd.DataFrame, sessions: list[dict], gap: int, first_segment: int):
+    """The same rule as a vectorized scan, or None where it does not apply.
+
+    With at most one open session, the open session is the one holding the
+    key's largest time so far, P. A row closes it when P + gap <= M (the
+    row's frontier) and then starts a new one; otherwise the row joins it,
+    unless the row lies more than ``gap`` beyond P, which would leave two
+    sessions open and needs the general replay. Rows that are not late always
+    lie within ``gap`` after the start of an open session, so the start never
+    decides. A run of rows between two closings is thus one session.
+    """
+    if len(sessions) > 1:
+        return None
+    t = rows["time"].to_numpy(dtype=np.int64)
+    m = rows["frontier"].to_numpy(dtype=np.int64)
+    seed = sessions[0]["end_time"] if sessions else NO_FRONTIER
+    before = np.maximum.accumulate(np.concatenate(([seed], t)))[:-1]
+    has_open = np.ones(len(t), dtype=bool)
+    if not sessions:
+        has_open[0] = False
+    closes = has_open & (before + gap <= m)
+    joins = has_open & ~closes
+    if np.any(joins & (t > before + gap)):
+        return None
+    starts = ~joins
+    frame = pd.DataFrame(
+        {
+            "run": np.cumsum(starts),
+            "time": t,
+            "bit": np.left_shift(1, rows["segment"].to_numpy(dtype=np.int64) - first_segment),
+            "position": rows["position"].to_numpy(dtype=np.int64),
+        }
+    )
+    grouped = frame.groupby("run", sort=True).agg(
+        start_time=("time", "min"),
+        end_time=("time", "max"),
+        reports=("time", "size"),
+        segment_mask=("bit", lambda b: int(np.bitwise_or.reduce(b.to_numpy()))),
+        min_position=("position", "min"),
+        max_position=("position", "max"),
+    )
+    vid, hwy, direction = key
+    runs = [
+        {
+            "vehicle_id": int(vid), "highway_id": int(hwy), "direction": int(direction),
+            **{c: int(v) for c, v in r.items()},
+        }
+        for r in grouped.to_dict("records")
+    ]
+    closed = []
+    if sessions:
+        if starts[0]:
+            closed.append(sessions[0])
+        else:
+            runs[0] = _merge_sessions([runs[0], sessions[0]])
+    # Every run but the last was closed by the row that started the next one.
+    return runs[-1:], closed + runs[:-1]
+
+
 def _advance_key(key, rows, state, gap: int, first_segment: int, frontier_end: int) -> list[dict]:
     """One key: replays its rows in arrival order against its open sessions."""
-    vid, hwy, direction = key
     sessions = state.drop(columns=["frontier", "_bucket"], errors="ignore").to_dict("records") if state is not None else []
     closed = []
-    if rows is not None:
+    if rows is not None and len(rows):
         rows = rows.sort_values("_arrival", kind="stable")
-        for t, seg, pos, m in zip(
-            rows["time"].to_numpy(), rows["segment"].to_numpy(), rows["position"].to_numpy(),
-            rows["frontier"].to_numpy(),
-        ):
-            still_open = []
-            for s in sessions:
-                (closed if s["end_time"] + gap <= m else still_open).append(s)
-            touching = [s for s in still_open if s["start_time"] - gap <= t <= s["end_time"] + gap]
-            others = [s for s in still_open if not (s["start_time"] - gap <= t <= s["end_time"] + gap)]
-            row = {
-                "vehicle_id": int(vid), "highway_id": int(hwy), "direction": int(direction),
-                "start_time": int(t), "end_time": int(t), "reports": 1,
-                "segment_mask": 1 << int(seg - first_segment),
-                "min_position": int(pos), "max_position": int(pos),
-            }
-            sessions = others + [_merge_sessions([row] + touching)]
+        scanned = _scan_rows(key, rows, sessions, gap, first_segment)
+        if scanned is None:
+            scanned = _replay_rows(key, rows, sessions, gap, first_segment)
+        sessions, closed = scanned
     out = [{**s, "closed": s["end_time"] + gap <= frontier_end} for s in sessions]
     return out + [{**s, "closed": True} for s in closed]
 
