@@ -62,3 +62,30 @@ def test_dense_key_takes_the_scan():
     opened, closed = steps._scan_rows(KEY, rows, [], 31, 52)
     assert closed == [] and len(opened) == 1 and opened[0]["reports"] == 1000
     assert opened[0]["segment_mask"] == 0b11111
+
+
+def test_scan_matches_replay_on_real_keys(data_dir):
+    import os
+
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(data_dir, "sf0.01", "position_reports.parquet")).to_pandas()
+    zone = table[table["segment"].between(52, 56)].sort_values(
+        ["received_at", "time", "highway_id", "segment"], kind="stable"
+    )
+    t = zone["time"].to_numpy()
+    zone = zone.assign(
+        frontier=np.concatenate(([steps.NO_FRONTIER], np.maximum.accumulate(t)[:-1])), _arrival=np.arange(len(zone))
+    )
+    zone = zone[zone["time"] + 31 > zone["frontier"]]
+    scanned_keys = 0
+    for key, rows in zone.groupby(["vehicle_id", "highway_id", "direction"]):
+        scanned = steps._scan_rows(key, rows, [], 31, 52)
+        if scanned is None:
+            continue
+        scanned_keys += 1
+        expected = steps._replay_rows(key, rows, [], 31, 52)
+        assert normalize(scanned[0]) == normalize(expected[0])
+        assert normalize(scanned[1]) == normalize(expected[1])
+    assert scanned_keys > 100
