@@ -234,7 +234,7 @@ def _micro_batch(
     job = MicroBatchJob(spark, f"{folder}/job", job_steps)
 
     def writer():
-        return rep.read_stream().writeStream.foreachBatch(job.process).option(
+        return job.read(rep.read_stream()).writeStream.foreachBatch(job.process).option(
             "checkpointLocation", f"{folder}/checkpoint"
         )
 

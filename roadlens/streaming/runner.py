@@ -19,10 +19,11 @@ At the end of input each step may *flush* its state into final results.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Callable, Optional
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,13 +39,15 @@ class Step:
     ``run(batch, state, spark) -> (results, new_state)`` where ``results`` maps
     result names to DataFrames; ``flush(state, spark) -> results`` at the end
     of input. ``state_schema`` describes the state, which is empty before the
-    first batch.
+    first batch. ``needs`` selects the input rows the step looks at (all when
+    None); a job reads only the rows some step needs.
     """
 
     name: str
     state_schema: StructType
     run: Callable[[DataFrame, DataFrame, SparkSession], tuple[dict[str, DataFrame], DataFrame]]
     flush: Optional[Callable[[DataFrame, SparkSession], dict[str, DataFrame]]] = None
+    needs: Optional[Column] = None
 
 
 @dataclass
@@ -56,6 +59,18 @@ class MicroBatchJob:
     def __post_init__(self) -> None:
         checkpoint_root(self.spark)
 
+    def input_filter(self) -> Optional[Column]:
+        """The rows any step needs, or None when some step needs every row."""
+        needs = [step.needs for step in self.steps]
+        if not needs or any(n is None for n in needs):
+            return None
+        return reduce(lambda a, b: a | b, needs)
+
+    def read(self, stream: DataFrame) -> DataFrame:
+        """The stream reduced to the rows the steps need, filtered at the source."""
+        wanted = self.input_filter()
+        return stream if wanted is None else stream.where(wanted)
+
     def _path(self, kind: str, step: str, batch) -> str:
         return f"{self.folder}/{kind}/{step}/batch={batch}"
 

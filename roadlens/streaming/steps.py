@@ -40,7 +40,7 @@ def speed_fines_step(speed_limit: int = schema.SPEED_LIMIT) -> Step:
     def run(batch: DataFrame, state: DataFrame, spark: SparkSession):
         return {schema.SPEED_FINES_RESULT: detectors.speed_fines(batch, speed_limit=speed_limit)}, state
 
-    return Step(schema.SPEED_FINES_RESULT, EMPTY_STATE, run)
+    return Step(schema.SPEED_FINES_RESULT, EMPTY_STATE, run, needs=F.col("speed") > F.lit(speed_limit))
 
 
 # ---------------------------------------------------------------- accidents
@@ -119,7 +119,7 @@ def accidents_step(
         )
         return {schema.ACCIDENTS_RESULT: alerts}, new_state
 
-    return Step(schema.ACCIDENTS_RESULT, STOPPED_STATE, run)
+    return Step(schema.ACCIDENTS_RESULT, STOPPED_STATE, run, needs=F.col("speed") == 0)
 
 
 # ---------------------------------------------------------------- average-speed fines
@@ -385,7 +385,8 @@ def avg_speed_fines_step(
         open_sessions = state.where(F.col("vehicle_id").isNotNull())
         return {schema.AVG_SPEED_FINES_RESULT: judge_sessions(open_sessions, n, avg_speed_limit)}
 
-    return Step(schema.AVG_SPEED_FINES_RESULT, SESSION_STATE, run, flush)
+    in_zone = F.col("segment").between(F.lit(first_segment), F.lit(last_segment))
+    return Step(schema.AVG_SPEED_FINES_RESULT, SESSION_STATE, run, flush, needs=in_zone)
 
 
 # The pandas functions above run in Python workers. Shipping this module's
