@@ -15,7 +15,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
     IntegerType,
     LongType,
     StructField,
@@ -138,7 +137,6 @@ SESSION_STATE = StructType(
         StructField("frontier", LongType()),
     ]
 )
-SESSION_OUT = StructType(SESSION_STATE.fields + [StructField("closed", BooleanType())])
 
 # Largest number of distinct report times one micro-batch may hold; the
 # frontier lookup table has at most one entry per distinct time.
@@ -186,135 +184,96 @@ def frontier_lookup(zone_rows: DataFrame, previous: int, spark: SparkSession) ->
     return ordered.withColumn("frontier", frontier_of("_arrival")), after
 
 
-def _merge_sessions(group: list[dict]) -> dict:
-    out = dict(group[0])
-    for s in group[1:]:
-        out["start_time"] = min(out["start_time"], s["start_time"])
-        out["end_time"] = max(out["end_time"], s["end_time"])
-        out["reports"] += s["reports"]
-        out["segment_mask"] |= s["segment_mask"]
-        out["min_position"] = min(out["min_position"], s["min_position"])
-        out["max_position"] = max(out["max_position"], s["max_position"])
-    return out
-
-
-def _replay_rows(key, rows: pd.DataFrame, sessions: list[dict], gap: int, first_segment: int):
-    """The general rule, row by row: returns (open sessions, closed sessions)."""
-    vid, hwy, direction = key
-    closed = []
-    for t, seg, pos, m in zip(
-        rows["time"].to_numpy(), rows["segment"].to_numpy(), rows["position"].to_numpy(),
-        rows["frontier"].to_numpy(),
-    ):
-        still_open = []
-        for s in sessions:
-            (closed if s["end_time"] + gap <= m else still_open).append(s)
-        touching = [s for s in still_open if s["start_time"] - gap <= t <= s["end_time"] + gap]
-        others = [s for s in still_open if not (s["start_time"] - gap <= t <= s["end_time"] + gap)]
-        row = {
-            "vehicle_id": int(vid), "highway_id": int(hwy), "direction": int(direction),
-            "start_time": int(t), "end_time": int(t), "reports": 1,
-            "segment_mask": 1 << int(seg - first_segment),
-            "min_position": int(pos), "max_position": int(pos),
-        }
-        sessions = others + [_merge_sessions([row] + touching)]
-    return sessions, closed
-
-
-def _scan_rows(key, rows: pd.DataFrame, sessions: list[dict], gap: int, first_segment: int):
-    """The same rule as a vectorized scan, or None where it does not apply.
-
-    With at most one open session, the open session is the one holding the
-    key's largest time so far, P. A row closes it when P + gap <= M (the
-    row's frontier) and then starts a new one; otherwise the row joins it,
-    unless the row lies more than ``gap`` beyond P, which would leave two
-    sessions open and needs the general replay. Rows that are not late always
-    lie within ``gap`` after the start of an open session, so the start never
-    decides. A run of rows between two closings is thus one session.
+def scan_sessions(
+    timely: DataFrame, open_before: DataFrame, frontier_end: int, gap: int, first_segment: int
+) -> DataFrame:
+    """Advances every key's sessions over the batch's timely rows; adds a ``closed`` flag.
+
+    A key never has two sessions open at a batch boundary: a second one
+    starts only with a row more than ``gap`` after the first's latest time,
+    and the frontier then passes the first by ``gap``. So the only open
+    session is the one holding the key's largest time so far, P, and in
+    arrival order a row
+
+    * joins it when P + gap > the row's frontier and the row's time <= P + gap
+      (a row that is not late is never more than ``gap`` before its start),
+    * and otherwise starts a new session: either the frontier has closed the
+      old one, or the row lies beyond it and the next arrival closes it.
+
+    So sessions are runs of rows between starts, and P and the run numbers
+    are prefix scans. Rows are split into chunks of arrival order (the
+    partitions of the range sort that numbered them), so a key with very many
+    rows, such as the shared placeholder id, is spread over all chunks. Each
+    chunk scans its own rows with a carry from the chunks before it; the
+    carries come from windows over per-chunk summaries, at most one per chunk
+    and key. The open session from the previous batch enters as run 0; runs
+    are aggregated per key and run with map-side partials. Every run but a
+    key's last is closed; the last one is closed once the frontier at the end
+    of the batch has passed it by ``gap``.
     """
-    if len(sessions) > 1:
-        return None
-    t = rows["time"].to_numpy(dtype=np.int64)
-    m = rows["frontier"].to_numpy(dtype=np.int64)
-    seed = sessions[0]["end_time"] if sessions else NO_FRONTIER
-    before = np.maximum.accumulate(np.concatenate(([seed], t)))[:-1]
-    has_open = np.ones(len(t), dtype=bool)
-    if not sessions:
-        has_open[0] = False
-    closes = has_open & (before + gap <= m)
-    joins = has_open & ~closes
-    if np.any(joins & (t > before + gap)):
-        return None
-    starts = ~joins
-    frame = pd.DataFrame(
-        {
-            "run": np.cumsum(starts),
-            "time": t,
-            "bit": np.left_shift(1, rows["segment"].to_numpy(dtype=np.int64) - first_segment),
-            "position": rows["position"].to_numpy(dtype=np.int64),
-        }
+    key = TRIP_KEY
+    seeds = open_before.groupBy(*key).agg(F.max("end_time").alias("_seed"))
+    rows = timely.withColumn("_chunk", F.shiftright("_arrival", 33))
+    chunks = Window.partitionBy(*key).orderBy("_chunk")
+    earlier_chunks = chunks.rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        rows.groupBy(*key, "_chunk")
+        .agg(F.max("time").alias("_chunk_max"))
+        .join(seeds, key, "left")
+        .withColumn("_carry", F.greatest(F.col("_seed"), F.max("_chunk_max").over(earlier_chunks)))
+        .select(*key, "_chunk", "_carry")
     )
-    grouped = frame.groupby("run", sort=True).agg(
-        start_time=("time", "min"),
-        end_time=("time", "max"),
-        reports=("time", "size"),
-        segment_mask=("bit", lambda b: int(np.bitwise_or.reduce(b.to_numpy()))),
-        min_position=("position", "min"),
-        max_position=("position", "max"),
+    in_chunk = Window.partitionBy(*key, "_chunk").orderBy("_arrival")
+    before = F.greatest(
+        F.col("_carry"), F.max("time").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    scanned = rows.join(carry, [*key, "_chunk"]).withColumn("_before", before)
+    joins = (
+        F.col("_before").isNotNull()
+        & (F.col("_before") + F.lit(gap) > F.col("frontier"))
+        & (F.col("time") <= F.col("_before") + F.lit(gap))
+    )
+    scanned = scanned.withColumn("_start", (~joins).cast("int"))
+    starts_before = (
+        scanned.groupBy(*key, "_chunk")
+        .agg(F.sum("_start").alias("_chunk_starts"))
+        .withColumn("_runs_before", F.coalesce(F.sum("_chunk_starts").over(earlier_chunks), F.lit(0)))
+        .select(*key, "_chunk", "_runs_before")
+    )
+    run = F.col("_runs_before") + F.sum("_start").over(
+        in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    items = scanned.join(starts_before, [*key, "_chunk"]).select(
+        *key,
+        run.alias("_run"),
+        F.col("time").alias("start_time"),
+        F.col("time").alias("end_time"),
+        F.lit(1).cast("long").alias("reports"),
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.col("segment") - F.lit(first_segment)).alias(
+            "segment_mask"
+        ),
+        F.col("position").alias("min_position"),
+        F.col("position").alias("max_position"),
+    )
+    carried = open_before.select(
+        *key, F.lit(0).cast("long").alias("_run"), "start_time", "end_time", "reports",
+        "segment_mask", "min_position", "max_position",
+    )
+    runs = items.unionByName(carried).groupBy(*key, "_run").agg(
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("reports").alias("reports"),
+        F.bit_or("segment_mask").alias("segment_mask"),
+        F.min("min_position").alias("min_position"),
+        F.max("max_position").alias("max_position"),
+    )
+    last = F.max("_run").over(Window.partitionBy(*key))
+    closed = (F.col("_run") < last) | (F.col("end_time") + F.lit(gap) <= F.lit(frontier_end))
+    return runs.select(
+        *[F.col(f.name) for f in SESSION_STATE.fields if f.name != "frontier"],
+        F.lit(frontier_end).cast("long").alias("frontier"),
+        closed.alias("closed"),
     )
-    vid, hwy, direction = key
-    runs = [
-        {
-            "vehicle_id": int(vid), "highway_id": int(hwy), "direction": int(direction),
-            **{c: int(v) for c, v in r.items()},
-        }
-        for r in grouped.to_dict("records")
-    ]
-    closed = []
-    if sessions:
-        if starts[0]:
-            closed.append(sessions[0])
-        else:
-            runs[0] = _merge_sessions([runs[0], sessions[0]])
-    # Every run but the last was closed by the row that started the next one.
-    return runs[-1:], closed + runs[:-1]
-
-
-def _advance_key(key, rows, state, gap: int, first_segment: int, frontier_end: int) -> list[dict]:
-    """One key: replays its rows in arrival order against its open sessions."""
-    sessions = state.drop(columns=["frontier", "_bucket"], errors="ignore").to_dict("records") if state is not None else []
-    closed = []
-    if rows is not None and len(rows):
-        rows = rows.sort_values("_arrival", kind="stable")
-        scanned = _scan_rows(key, rows, sessions, gap, first_segment)
-        if scanned is None:
-            scanned = _replay_rows(key, rows, sessions, gap, first_segment)
-        sessions, closed = scanned
-    out = [{**s, "closed": s["end_time"] + gap <= frontier_end} for s in sessions]
-    return out + [{**s, "closed": True} for s in closed]
-
-
-def _advance_sessions(gap: int, first_segment: int, frontier_end: int):
-    """Per bucket of keys: replays each key's rows in arrival order against its open sessions.
-
-    Grouping by a hash bucket of the key rather than by the key itself keeps
-    the number of Python calls per micro-batch at the number of buckets.
-    """
-    columns = [f.name for f in SESSION_OUT.fields]
-
-    def advance(rows: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-        row_groups = dict(iter(rows.groupby(TRIP_KEY, sort=False))) if len(rows) else {}
-        state_groups = dict(iter(state.groupby(TRIP_KEY, sort=False))) if len(state) else {}
-        out = []
-        for key in set(row_groups) | set(state_groups):
-            out += _advance_key(
-                key, row_groups.get(key), state_groups.get(key), gap, first_segment, frontier_end
-            )
-        frame = pd.DataFrame(out, columns=[c for c in columns if c != "frontier"])
-        frame["frontier"] = frontier_end
-        return frame[columns]
-
-    return advance
 
 
 def judge_sessions(
@@ -366,13 +325,7 @@ def avg_speed_fines_step(
             *TRIP_KEY, "time", "segment", "position", "_arrival", "frontier"
         )
         open_before = state.where(F.col("vehicle_id").isNotNull())
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        bucket = F.pmod(F.xxhash64(*TRIP_KEY), F.lit(buckets)).alias("_bucket")
-        advanced = (
-            timely.select("*", bucket).groupBy("_bucket")
-            .cogroup(open_before.select("*", bucket).groupBy("_bucket"))
-            .applyInPandas(_advance_sessions(gap, first_segment, frontier_end), SESSION_OUT)
-        ).checkpoint(eager=True)
+        advanced = scan_sessions(timely, open_before, frontier_end, gap, first_segment).checkpoint(eager=True)
         fines = judge_sessions(advanced.where("closed"), n, avg_speed_limit)
         # The state always keeps the frontier, on a row of its own.
         frontier_row = spark.createDataFrame(

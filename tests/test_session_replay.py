@@ -1,91 +1,112 @@
-"""The vectorized session scan agrees with the row-by-row replay wherever it applies."""
+"""The distributed session scan of the streaming average-speed job follows the row-by-row rule."""
 
 import random
 
-import pandas as pd
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from roadlens.streaming import steps
 
-KEY = (1, 0, 0)
+GAP = 31
+TIMELY = StructType(
+    [
+        StructField("vehicle_id", LongType()),
+        StructField("highway_id", IntegerType()),
+        StructField("direction", IntegerType()),
+        StructField("time", LongType()),
+        StructField("segment", IntegerType()),
+        StructField("position", IntegerType()),
+        StructField("_arrival", LongType()),
+        StructField("frontier", LongType()),
+    ]
+)
 
 
 def arrival_stream(seed, n, keys, jitter):
-    """Rows of several keys at ~30 s steps, arriving with random delays; made up for the test."""
+    """Rows of several vehicles at ~30 s steps arriving with random delays, made up for the test.
+
+    Returns the rows that are not late, in arrival order, with their frontier.
+    """
     rng = random.Random(seed)
     rows = []
     for k in range(keys):
         t = rng.randint(0, 40)
         for _ in range(n):
             rows.append((t + rng.choice([0, 0, 0, rng.randint(0, jitter)]), k, t, rng.randint(52, 56), rng.randint(0, 5000)))
-            t += rng.choice([30, 30, 30, 60, 29, 31, 32])
+            t += rng.choice([30, 30, 30, 60, 29, 31, 32, 90])
     rows.sort()
     frontier, out = None, []
-    for arrival, (_, k, t, seg, pos) in enumerate(rows):
+    for _, k, t, seg, pos in rows:
         m = steps.NO_FRONTIER if frontier is None else frontier
-        if t + 31 > m:
-            out.append({"key": k, "time": t, "segment": seg, "position": pos, "frontier": m, "_arrival": arrival})
+        if t + GAP > m:
+            out.append((k, t, seg, pos, m))
         frontier = t if frontier is None else max(frontier, t)
-    return pd.DataFrame(out)
-
-
-def normalize(sessions):
-    return sorted(tuple(int(s[c]) for c in ("start_time", "end_time", "reports", "segment_mask", "min_position", "max_position")) for s in sessions)
-
-
-@settings(max_examples=200, deadline=None)
-@given(seed=st.integers(0, 10**6), n=st.integers(1, 40), keys=st.integers(1, 12), jitter=st.sampled_from([1, 2, 5, 40, 120]))
-def test_scan_matches_replay(seed, n, keys, jitter):
-    frame = arrival_stream(seed, n, keys, jitter)
-    rows = frame[frame["key"] == 0].drop(columns=["key"])
-    if rows.empty:
-        return
-    half = len(rows) // 2
-    first, second = rows.iloc[:half], rows.iloc[half:]
-    opened, closed = steps._replay_rows(KEY, first, [], 31, 52) if len(first) else ([], [])
-    expected = steps._replay_rows(KEY, second, [dict(s) for s in opened], 31, 52)
-    scanned = steps._scan_rows(KEY, second, [dict(s) for s in opened], 31, 52)
-    if scanned is None:
-        assert len(opened) > 1 or len(second) > 0
-        return
-    assert normalize(scanned[0]) == normalize(expected[0])
-    assert normalize(scanned[1]) == normalize(expected[1])
-
-
-def test_dense_key_takes_the_scan():
-    # One key reporting every second, as a shared id does: a single session.
-    rows = pd.DataFrame(
-        {"time": range(1000), "segment": [52 + i % 5 for i in range(1000)], "position": range(1000),
-         "frontier": [steps.NO_FRONTIER] + list(range(999)), "_arrival": range(1000)}
-    )
-    opened, closed = steps._scan_rows(KEY, rows, [], 31, 52)
-    assert closed == [] and len(opened) == 1 and opened[0]["reports"] == 1000
-    assert opened[0]["segment_mask"] == 0b11111
-
-
-def test_scan_matches_replay_on_real_keys(data_dir):
-    import os
-
-    import numpy as np
-    import pyarrow.parquet as pq
-
-    table = pq.read_table(os.path.join(data_dir, "sf0.01", "position_reports.parquet")).to_pandas()
-    zone = table[table["segment"].between(52, 56)].sort_values(
-        ["received_at", "time", "highway_id", "segment"], kind="stable"
-    )
-    t = zone["time"].to_numpy()
-    zone = zone.assign(
-        frontier=np.concatenate(([steps.NO_FRONTIER], np.maximum.accumulate(t)[:-1])), _arrival=np.arange(len(zone))
-    )
-    zone = zone[zone["time"] + 31 > zone["frontier"]]
-    scanned_keys = 0
-    for key, rows in zone.groupby(["vehicle_id", "highway_id", "direction"]):
-        scanned = steps._scan_rows(key, rows, [], 31, 52)
-        if scanned is None:
-            continue
-        scanned_keys += 1
-        expected = steps._replay_rows(key, rows, [], 31, 52)
-        assert normalize(scanned[0]) == normalize(expected[0])
-        assert normalize(scanned[1]) == normalize(expected[1])
-    assert scanned_keys > 100
+    return out
+
+
+def literal_rule(rows, sessions=None):
+    """Row by row: close sessions the frontier has passed, then join every touching one or open one."""
+    sessions = {k: list(v) for k, v in (sessions or {}).items()}
+    closed = []
+    for k, t, seg, pos, m in rows:
+        for key in sessions:
+            keep = []
+            for s in sessions[key]:
+                (closed if s[1] + GAP <= m else keep).append(s)
+            sessions[key] = keep
+        own = sessions.setdefault(k, [])
+        touching = [s for s in own if s[0] - GAP <= t <= s[1] + GAP]
+        merged = (t, t, 1, 1 << (seg - 52), pos, pos, k)
+        for s in touching:
+            merged = (min(merged[0], s[0]), max(merged[1], s[1]), merged[2] + s[2], merged[3] | s[3],
+                      min(merged[4], s[4]), max(merged[5], s[5]), k)
+        sessions[k] = [s for s in own if s not in touching] + [merged]
+    return sessions, closed
+
+
+def to_frame(spark, rows, first_arrival, chunk_every):
+    data = []
+    for i, (k, t, seg, pos, m) in enumerate(rows):
+        arrival = first_arrival + i
+        chunk = arrival // chunk_every
+        data.append((k, 0, 0, t, seg, pos, (chunk << 33) + arrival, m))
+    return spark.createDataFrame(data, TIMELY)
+
+
+def state_frame(spark, sessions, frontier):
+    data = [(k, 0, 0, s[0], s[1], s[2], s[3], s[4], s[5], frontier) for k, ss in sessions.items() for s in ss]
+    return spark.createDataFrame(data, steps.SESSION_STATE)
+
+
+def as_tuples(rows):
+    return sorted((r.vehicle_id, r.start_time, r.end_time, r.reports, r.segment_mask, r.min_position, r.max_position) for r in rows)
+
+
+def test_scan_follows_rule_over_two_batches(spark):
+    rng = random.Random(7)
+    for case in range(6):
+        rows = arrival_stream(case, rng.randint(5, 30), rng.randint(1, 10), rng.choice([1, 5, 40, 120]))
+        cut = rng.randint(0, len(rows))
+        first, second = rows[:cut], rows[cut:]
+        end_first = max([r[1] for r in first] + [r[4] for r in first] + [steps.NO_FRONTIER])
+        end_second = max([end_first] + [r[1] for r in second])
+
+        open_one, closed_one = literal_rule(first)
+        open_two, closed_two = literal_rule(second, open_one)
+        expected = [(k, *s[:6]) for s in closed_one + closed_two for k in [s[6]]]
+        expected += [(k, *s[:6]) for k, ss in open_two.items() for s in ss]
+
+        got_one = steps.scan_sessions(
+            to_frame(spark, first, 0, 3), state_frame(spark, {}, end_first), end_first, GAP, 52
+        ).collect()
+        carried = {}
+        for r in got_one:
+            if not r.closed:
+                carried.setdefault(r.vehicle_id, []).append(
+                    (r.start_time, r.end_time, r.reports, r.segment_mask, r.min_position, r.max_position, r.vehicle_id)
+                )
+        assert all(len(v) == 1 for v in carried.values())
+        got_two = steps.scan_sessions(
+            to_frame(spark, second, len(first), 4), state_frame(spark, carried, end_first), end_second, GAP, 52
+        ).collect()
+        got = [r for r in got_one if r.closed] + got_two
+        assert as_tuples(got) == sorted(expected), case
