@@ -7,12 +7,22 @@ DataFrames, so Catalyst pushes filters and column selections into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 POSITION_REPORTS = "position_reports"
 REPORT_LINES = "report_lines"
 FEED_FILES = "feed_files"
 ENFORCEMENT_ZONES = "enforcement_zones"
 
+REPORT_LINE_SCHEMA = StructType(
+    [
+        StructField("line_id", LongType()),
+        StructField("file_id", LongType()),
+        StructField("line_no", LongType()),
+        StructField("line", StringType()),
+    ]
+)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -182,11 +182,10 @@ def ingest_stream(lines: DataFrame, output: str, checkpoint: str):
     """
     parsed = feed.parse(lines)
     good = F.col("reason").isNull()
+    ids = [c for c in ("line_id", "file_id", "file_name", "line_no") if c in lines.columns]
     out = parsed.select(
         F.when(good, F.lit("decoded")).otherwise(F.lit("quarantine")).alias("result"),
-        "line_id",
-        "file_id",
-        "line_no",
+        *ids,
         F.when(~good, F.col("line")).alias("line"),
         "reason",
         *[F.when(good, F.col(f"_val_{name}")).alias(name) for _, name, _ in feed.DECODED_CELLS],
@@ -200,6 +199,36 @@ def ingest_stream(lines: DataFrame, output: str, checkpoint: str):
     )
 
 
+def text_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw feed files dropped into ``folder`` as a stream of lines: ``file_name`` and ``line``.
+
+    Lines end at ``\n`` only, so a carriage return stays in its line.
+    """
+    return spark.readStream.option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
+    )
+
+
+def start_ingest(
+    spark: SparkSession, source: str, folder: str, *, text: bool = False, trigger: Optional[dict] = None
+) -> StreamingQuery:
+    """Starts decoding the feed files that arrive in ``source`` (a table of lines, or raw text).
+
+    Results and the checkpoint go under ``folder``; ``trigger`` is passed to
+    ``DataStreamWriter.trigger`` (default: keep running, a batch whenever
+    files arrive).
+    """
+    if text:
+        lines = text_lines_stream(spark, source)
+    else:
+        lines = spark.readStream.schema(tables.REPORT_LINE_SCHEMA).parquet(source)
+    writer = ingest_stream(lines, f"{folder}/results", f"{folder}/checkpoint")
+    if trigger:
+        writer = writer.trigger(**trigger)
+    with state_partitions(spark):
+        return writer.start()
+
+
 def _ingest(spark: SparkSession, tables_dir: str, slice_seconds: int) -> str:
     folder = run_folder(spark, "stream_ingest_lines")
     lines = tables.report_lines(spark, tables_dir)
@@ -282,6 +311,26 @@ def telematics_steps() -> list:
     return [steps.speed_fines_step(), steps.accidents_step(), steps.avg_speed_fines_step()]
 
 
+def start_telematics(
+    spark: SparkSession, source: str, folder: str, *, trigger: Optional[dict] = None
+) -> tuple[StreamingQuery, MicroBatchJob]:
+    """Starts the three detectors over report files arriving in ``source``.
+
+    ``source`` is a folder that receives Parquet files of position reports.
+    Results, state and the checkpoint go under ``folder``; the returned job
+    reads results (``job.results``) and, once the input has ended, closes the
+    sessions still open (``job.flush()``). Restarting with the same folder
+    resumes where the last run stopped.
+    """
+    job = MicroBatchJob(spark, f"{folder}/job", telematics_steps())
+    stream = job.read(spark.readStream.schema(schema.POSITION_REPORT).parquet(source))
+    writer = stream.writeStream.foreachBatch(job.process).option("checkpointLocation", f"{folder}/checkpoint")
+    if trigger:
+        writer = writer.trigger(**trigger)
+    with state_partitions(spark):
+        return writer.start(), job
+
+
 def stream_telematics_job(spark: SparkSession, tables_dir: str, *, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """All three detectors as one streaming job over one input; returns each result's row count."""
     job = _micro_batch(spark, tables_dir, "stream_telematics_job", telematics_steps(), slice_seconds=slice_seconds)

@@ -199,3 +199,46 @@ def test_stream_accidents_follow_arrival_order(spark):
     got = jobs.stream_accidents(spark, table_dir_of(spark, reports), slice_seconds=2)
     assert multiset(got) == brute_accidents(in_arrival_order(reports))
     assert batch.accidents(spark, table_dir_of(spark, reports)).count() == 2
+
+
+def test_ingest_text_files_as_they_arrive(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    source = os.path.join(folder, "incoming")
+    os.makedirs(source)
+    # Made-up feed files: two good lines, one with a carriage return, one blank.
+    with open(os.path.join(source, "a.csv"), "w", newline="") as f:
+        f.write("0,1,91,0,1,0,5,9\n30,1,92,0,x,0,5,9,extra\n0,2,50,0,1,0,5,9\r\n\n")
+    query = jobs.start_ingest(spark, source, os.path.join(folder, "job"), text=True, trigger={"availableNow": True})
+    query.awaitTermination()
+    out = spark.read.parquet(os.path.join(folder, "job", "results"))
+    assert out.where("result = 'decoded'").count() == 2
+    assert sorted(r.line for r in out.where("result = 'quarantine'").collect()) == ["", "0,2,50,0,1,0,5,9\r"]
+    assert all(r.file_name.endswith("a.csv") for r in out.collect())
+
+
+def test_live_telematics_stream_and_slicing(spark, small):
+    # The same reports cut into hour and quarter-hour micro-batches give the same results.
+    reports = spark.read.parquet(os.path.join(small, "position_reports.parquet"))
+    coarse = jobs._micro_batch(spark, small, "test_coarse", jobs.telematics_steps(), slice_seconds=3600)
+    fine = jobs._micro_batch(spark, small, "test_fine", jobs.telematics_steps(), slice_seconds=900)
+    for name, shape in (
+        (schema.SPEED_FINES_RESULT, schema.SPEED_FINE),
+        (schema.ACCIDENTS_RESULT, schema.ACCIDENT),
+        (schema.AVG_SPEED_FINES_RESULT, schema.AVG_SPEED_FINE),
+    ):
+        assert multiset(coarse.results(name, shape)) == multiset(fine.results(name, shape))
+    # A live job over a folder of report files.
+    folder = tempfile.mkdtemp(prefix="run-")
+    source = os.path.join(folder, "incoming")
+    reports.write.parquet(source)
+    query, job = jobs.start_telematics(spark, source, os.path.join(folder, "job"), trigger={"availableNow": True})
+    query.awaitTermination()
+    job.flush()
+    assert multiset(job.results(schema.AVG_SPEED_FINES_RESULT, schema.AVG_SPEED_FINE)) == multiset(
+        coarse.results(schema.AVG_SPEED_FINES_RESULT, schema.AVG_SPEED_FINE)
+    )
+    for name, shape in (
+        (schema.SPEED_FINES_RESULT, schema.SPEED_FINE),
+        (schema.ACCIDENTS_RESULT, schema.ACCIDENT),
+    ):
+        assert multiset(job.results(name, shape)) == multiset(coarse.results(name, shape))
