@@ -24,11 +24,14 @@ DETECTOR_COLUMNS = ["time", "vehicle_id", "speed", "highway_id", "direction", "s
 QUARANTINE_RESULT = "quarantine"
 
 
-def _needed_by_detectors():
+def _needed_by_detectors(decoded: bool = False):
+    """Reports some detector looks at; ``decoded=True`` reads the parsed ``_val_`` columns."""
+    speed = F.col("_val_speed" if decoded else "speed")
+    segment = F.col("_val_segment" if decoded else "segment")
     return (
-        (F.col("speed") > F.lit(schema.SPEED_LIMIT))
-        | (F.col("speed") == 0)
-        | F.col("segment").between(F.lit(schema.FIRST_SEGMENT), F.lit(schema.LAST_SEGMENT))
+        (speed > F.lit(schema.SPEED_LIMIT))
+        | (speed == 0)
+        | segment.between(F.lit(schema.FIRST_SEGMENT), F.lit(schema.LAST_SEGMENT))
     )
 
 
@@ -99,13 +102,15 @@ def telematics_job(
     lines = feed.read_text_lines(spark, lines_path) if text else spark.read.parquet(lines_path)
     where = [c for c in ("file_id", "file_name", "line_no") if c in lines.columns]
     parsed = feed.parse(lines)
-    values = [F.col(f"_val_{name}").alias(name) for _, name, _ in feed.DECODED_CELLS]
     malformed = F.col("reason").isNotNull()
     # Kept for the four writes: malformed lines with their text, and the
     # decoded reports some detector looks at, without their text.
-    kept = parsed.select(
-        "line_id", *where, F.when(malformed, F.col("line")).alias("line"), "reason", *values
-    ).where(malformed | _needed_by_detectors()).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = feed.keep_where(
+        parsed,
+        malformed | _needed_by_detectors(decoded=True),
+        [F.col("line_id"), *[F.col(c) for c in where], F.when(malformed, F.col("line")).alias("line"),
+         F.col("reason"), *feed.decoded_values()],
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sinks.write_table(
             kept.where(malformed).select("line_id", *where, "line", "reason"),
