@@ -1,7 +1,8 @@
 """Small report sets with known results, one case per vehicle.
 
 Lines are time,vehicle_id,speed,highway_id,lane,direction,segment,position.
-They are minimal and not physically plausible.
+All of them are made up for the tests; they are minimal and not physically
+plausible.
 """
 
 # Vehicle 1 drives exactly 90 (legal), 2 speeds twice, 3 has text in the lane

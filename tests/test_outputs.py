@@ -113,6 +113,7 @@ def test_telematics_job_from_text_files(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     feed_dir = os.path.join(folder, "feed")
     os.makedirs(feed_dir)
+    # A feed file made up for the test, with a carriage return and a junk line.
     lines = [line for line in ACCIDENT_CASES.strip().splitlines()] + ["0,1,91,0,1,0,5,9\r", "bad line", "0,2,95,0,x,0,5,9,extra"]
     with open(os.path.join(feed_dir, "part-1.csv"), "w", newline="") as f:
         f.write("\n".join(lines) + "\n")
