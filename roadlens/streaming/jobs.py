@@ -28,22 +28,27 @@ SLICE_SECONDS = 3600
 
 
 def _run_slices(
-    rep: replay.Replay, start: Callable[[], StreamingQuery], *, stop_after: Optional[list[int]] = None
+    rep: replay.Replay, start: Callable[[], StreamingQuery], *, stop_after: Optional[Callable[[int], bool]] = None
 ) -> None:
     """Publishes the slices one by one and runs the query to completion after each.
 
-    Every run restarts from the checkpoint. For slice numbers in
-    ``stop_after`` the query is instead started on a processing-time trigger
-    and stopped as soon as it has begun, to exercise recovery from an
-    interrupted run.
+    Every run restarts from the checkpoint. For slices where ``stop_after(index)``
+    holds, the query is first started on a processing-time trigger and
+    stopped while its first micro-batch is running (or right after it), so
+    the next run has to redo or skip that batch exactly once.
     """
     for index in range(len(rep.slices)):
         rep.publish(index)
-        if stop_after and index in stop_after:
+        if stop_after is not None and stop_after(index):
             query = start(interrupt=True)
             deadline = time.time() + 60
-            while query.isActive and query.lastProgress is None and time.time() < deadline:
-                time.sleep(0.05)
+            while (
+                query.isActive
+                and query.lastProgress is None
+                and not query.status.get("isTriggerActive")
+                and time.time() < deadline
+            ):
+                time.sleep(0.01)
             query.stop()
         query = start()
         query.awaitTermination()
@@ -256,7 +261,7 @@ def _micro_batch(
     job_steps: list,
     *,
     slice_seconds: int,
-    stop_after: Optional[list[int]] = None,
+    stop_after: Optional[Callable[[int], bool]] = None,
 ) -> MicroBatchJob:
     folder = run_folder(spark, label)
     rep = _report_replay(spark, tables_dir, folder, slice_seconds)
@@ -345,13 +350,12 @@ def stream_restart_telematics_job(
     Besides restarting after every slice, the job is interrupted while
     processing every other slice and then resumed.
     """
-    folder_slices = max(1, 3600 // slice_seconds)
     job = _micro_batch(
         spark,
         tables_dir,
         "stream_restart_telematics_job",
         telematics_steps(),
         slice_seconds=slice_seconds,
-        stop_after=list(range(0, 1000 * folder_slices, 2)),
+        stop_after=lambda index: index % 2 == 0,
     )
     return _three_results(job)

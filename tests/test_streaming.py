@@ -128,7 +128,7 @@ def test_stream_ingest_equals_batch(spark, small):
 def test_telematics_stream_with_interruptions(spark, data_dir):
     tables_dir = os.path.join(data_dir, "sf0.01")
     job = jobs._micro_batch(
-        spark, tables_dir, "test_restart", jobs.telematics_steps(), slice_seconds=1800, stop_after=[1, 3, 4]
+        spark, tables_dir, "test_restart", jobs.telematics_steps(), slice_seconds=1800, stop_after=lambda index: index in (1, 3, 4)
     )
     reports = spark.read.parquet(os.path.join(tables_dir, "position_reports.parquet"))
     rows = in_arrival_order(reports)
