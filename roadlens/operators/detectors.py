@@ -50,7 +50,7 @@ def speed_fines(reports: DataFrame, *, speed_limit: int = SPEED_LIMIT) -> DataFr
 
 
 def stopped_windows(
-    reports: DataFrame, *, window_size: int = STOPPED_REPORTS
+    reports: DataFrame, *, window_size: int = STOPPED_REPORTS, emit_chunk: int = 1_000_000
 ) -> DataFrame:
     """Every run of ``window_size`` consecutive stopped reports at one place.
 
@@ -104,7 +104,14 @@ def stopped_windows(
         F.col("first.rank") + F.col("first.m") - 1,
     )
     runs = paired.withColumn("runs", hi - lo + 1).where(F.col("runs") > 0)
-    return runs.select(
+    # A pair stands for `runs` identical result rows. They are emitted in two
+    # levels, chunks of at most `emit_chunk` rows each, so a report copied a
+    # huge number of times never needs one array of all its rows.
+    last_chunk = F.floor((F.col("runs") - 1) / F.lit(emit_chunk))
+    chunked = runs.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk))).withColumn(
+        "runs", F.least(F.lit(emit_chunk).cast("long"), F.col("runs") - F.col("_chunk") * F.lit(emit_chunk))
+    )
+    return chunked.select(
         F.col("first.time").alias("start_time"),
         F.col("last.time").alias("end_time"),
         (F.col("last.time") - F.col("first.time")).alias("span"),

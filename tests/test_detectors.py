@@ -97,3 +97,12 @@ def test_zone_sessions_keep_every_row(spark):
     assert zs.agg(F.sum("reports")).first()[0] == zone_rows
     v23 = sorted((r.start_time, r.end_time) for r in zs.where("vehicle_id = 23").collect())
     assert v23 == [(0, 30), (62, 120)]
+
+
+def test_stopped_windows_emit_many_copies_in_chunks(spark):
+    # 23 copies of one stopped report, then three more at later times: made up for the test.
+    lines = ["0,8,0,0,1,0,1,700"] * 23 + ["30,8,0,0,1,0,1,700", "60,8,0,0,1,0,1,700", "90,8,0,0,1,0,1,700"]
+    reports = reports_from_csv(spark, "\n".join(lines))
+    got = rows_of(detectors.stopped_windows(reports, emit_chunk=4))
+    assert got == brute_force_runs(reports.collect())
+    assert len(got) == 26 - 3
