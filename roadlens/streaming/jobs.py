@@ -143,28 +143,41 @@ def stream_dedupe_reports(spark: SparkSession, tables_dir: str, *, slice_seconds
 def fine_counts_stream(stream: DataFrame, output: str, checkpoint: str, *, window_seconds: int = 900):
     """Speed fines per highway in tumbling windows of report time, updated as late fines arrive.
 
-    No watermark: a window stays open for late fines forever, so the job
-    runs in complete mode and each micro-batch writes the whole table, which
-    holds one row per window and highway, to its own folder.
+    No watermark: a window stays open for late fines forever. The state holds
+    one count per window, highway and vehicle, spread over the state
+    partitions; each micro-batch writes the counts it changed (update mode)
+    to its own folder. ``fine_counts`` turns them into per-window totals.
     """
     fines = detectors.speed_fines(stream)
-    counts = fines.groupBy(
+    per_vehicle = fines.groupBy(
         (F.floor(F.col("time") / F.lit(window_seconds)) * F.lit(window_seconds)).cast("long").alias("window_start"),
         "highway_id",
-    ).agg(F.count(F.lit(1)).alias("fines"), F.collect_set("vehicle_id").alias("_vehicles"))
+        "vehicle_id",
+    ).agg(F.count(F.lit(1)).alias("fines"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "window_start", "highway_id", "fines", F.size("_vehicles").cast("long").alias("vehicles")
-        ).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     return (
-        counts.writeStream.outputMode("complete")
+        per_vehicle.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
 
 
+def fine_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Current fines and distinct vehicles per window and highway from the written updates.
+
+    A vehicle's count only grows, so its latest value is its largest; both
+    steps are aggregates with map-side partials.
+    """
+    updates = spark.read.parquet(output)
+    latest = updates.groupBy("window_start", "highway_id", "vehicle_id").agg(F.max("fines").alias("fines"))
+    return latest.groupBy("window_start", "highway_id").agg(
+        F.sum("fines").alias("fines"), F.count(F.lit(1)).alias("vehicles")
+    )
+
+
 def stream_fine_counts_per_quarter_hour(
     spark: SparkSession, tables_dir: str, *, slice_seconds: int = SLICE_SECONDS
 ) -> DataFrame:
@@ -173,9 +186,7 @@ def stream_fine_counts_per_quarter_hour(
     rep = _report_replay(spark, tables_dir, folder, slice_seconds)
     out = f"{folder}/results/fine_counts"
     _run_slices(rep, _starter(lambda: fine_counts_stream(rep.read_stream(), out, f"{folder}/checkpoint"), spark))
-    written = spark.read.parquet(out)
-    last = written.agg(F.max("batch")).first()[0]
-    return written.where(F.col("batch") == last).drop("batch")
+    return fine_counts(spark, out)
 
 
 def ingest_stream(lines: DataFrame, output: str, checkpoint: str):
