@@ -346,3 +346,72 @@ def avg_speed_fines_step(
 # code with them, instead of a reference to it, spares every executor from
 # having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+# Reference SQL over position_reports for the streaming rules, in arrival
+# order (received_at, time, highway_id, segment); rows tied on all four are
+# interchangeable.
+STREAM_ACCIDENTS_SQL = """
+SELECT * FROM (
+  SELECT LAG(time, 3) OVER w AS start_time, time AS end_time, vehicle_id,
+         LAG(highway_id, 3) OVER w AS highway_id, LAG(segment, 3) OVER w AS segment,
+         direction, position
+  FROM position_reports
+  WHERE speed = 0
+  WINDOW w AS (PARTITION BY vehicle_id, direction, position
+               ORDER BY received_at, time, highway_id, segment)
+) t
+WHERE end_time - start_time = 90
+"""
+
+_ZONE_FRONTIER = """
+WITH zone AS (
+  SELECT * FROM position_reports WHERE segment BETWEEN 52 AND 56
+), framed AS (
+  SELECT *, MAX(time) OVER (ORDER BY received_at, time, highway_id, segment
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS frontier
+  FROM zone
+)"""
+
+STREAM_LATE_ZONE_ROWS_SQL = _ZONE_FRONTIER + """
+SELECT time, vehicle_id, speed, highway_id, lane, direction, segment, position, received_at
+FROM framed WHERE time + 31 <= frontier
+"""
+
+STREAM_AVG_SPEED_FINES_SQL = _ZONE_FRONTIER + """, timely AS (
+  SELECT * FROM framed WHERE frontier IS NULL OR time + 31 > frontier
+), prior AS (
+  SELECT *, MAX(time) OVER (PARTITION BY vehicle_id, highway_id, direction
+                            ORDER BY received_at, time, highway_id, segment
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM timely
+), marked AS (
+  SELECT *, CASE WHEN before IS NOT NULL AND before + 31 > frontier AND time <= before + 31
+                 THEN 0 ELSE 1 END AS starts
+  FROM prior
+), numbered AS (
+  SELECT *, SUM(starts) OVER (PARTITION BY vehicle_id, highway_id, direction
+                              ORDER BY received_at, time, highway_id, segment
+                              ROWS UNBOUNDED PRECEDING) AS run
+  FROM marked
+), passes AS (
+  SELECT vehicle_id, highway_id, direction, MIN(time) AS start_time, MAX(time) AS end_time,
+         CAST(MAX(position) AS BIGINT) - MIN(position) AS metres
+  FROM numbered GROUP BY vehicle_id, highway_id, direction, run
+  HAVING COUNT(*) >= 5 AND COUNT(DISTINCT segment) >= 5
+), rated AS (
+  SELECT *, CASE WHEN end_time > start_time
+                   THEN CAST(metres AS DOUBLE) / CAST(end_time - start_time AS DOUBLE)
+                        * CAST('2.23693629' AS DOUBLE)
+                 WHEN metres > 0 THEN CAST('Infinity' AS DOUBLE) END AS avg_speed
+  FROM passes
+)
+SELECT start_time, end_time, vehicle_id, highway_id, direction, avg_speed
+FROM rated WHERE avg_speed > 60
+"""
+
+STREAM_TELEMATICS_JOB_SQL = (
+    "SELECT 'speedfines' AS output, COUNT(*) AS rows FROM position_reports WHERE speed > 90\n"
+    "UNION ALL SELECT 'accidents', COUNT(*) FROM (" + STREAM_ACCIDENTS_SQL + ") a\n"
+    "UNION ALL SELECT 'avgspeedfines', COUNT(*) FROM (" + STREAM_AVG_SPEED_FINES_SQL + ") b\n"
+)

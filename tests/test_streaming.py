@@ -11,7 +11,7 @@ from roadlens import schema
 from roadlens.plans import batch
 from roadlens.streaming import jobs, steps
 from tests.conftest import reports_from_csv
-from tests.oracle import as_multiset
+from tests.oracle import as_multiset, assert_same_rows
 
 ARRIVAL = ("received_at", "time", "highway_id", "segment")
 
@@ -140,6 +140,14 @@ def test_telematics_stream_with_interruptions(spark, data_dir):
     assert multiset(job.results(schema.AVG_SPEED_FINES_RESULT, schema.AVG_SPEED_FINE)) == fines
     assert multiset(job.results(steps.LATE_ZONE_ROWS, schema.POSITION_REPORT)) == late
     assert sum(late.values()) > 0
+    # The same rules as window SQL in DuckDB.
+    for name, shape, sql in (
+        (schema.ACCIDENTS_RESULT, schema.ACCIDENT, steps.STREAM_ACCIDENTS_SQL),
+        (schema.AVG_SPEED_FINES_RESULT, schema.AVG_SPEED_FINE, steps.STREAM_AVG_SPEED_FINES_SQL),
+        (steps.LATE_ZONE_ROWS, schema.POSITION_REPORT, steps.STREAM_LATE_ZONE_ROWS_SQL),
+    ):
+        assert_same_rows(job.results(name, shape), tables_dir, sql)
+    assert_same_rows(jobs._three_results(job), tables_dir, steps.STREAM_TELEMATICS_JOB_SQL)
 
 
 # Made-up reports of two vehicles in the zone: vehicle 1 passes at 30 s
