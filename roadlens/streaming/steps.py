@@ -7,11 +7,6 @@ its state after the previous batch.
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -138,50 +133,43 @@ SESSION_STATE = StructType(
     ]
 )
 
-# Largest number of distinct report times one micro-batch may hold; the
-# frontier lookup table has at most one entry per distinct time.
-MAX_FRONTIER_STEPS = 1_000_000
 NO_FRONTIER = -(2**62)
 LATE_ZONE_ROWS = "late_zone_rows"
+# Width of the chunks of arrival time that the prefix scans work in: one
+# chunk's rows (of all vehicles for the frontier, of one vehicle for its
+# sessions) are scanned by one task.
+CHUNK_MICROS = 1_000_000
+
 
+def arrival_chunk(chunk_micros: int = CHUNK_MICROS):
+    """Chunk of arrival time; arrival order sorts by received_at first, so chunks are contiguous in it."""
+    return F.floor(F.unix_micros("received_at") / F.lit(chunk_micros)).cast("long")
 
-def frontier_lookup(zone_rows: DataFrame, previous: int, spark: SparkSession) -> tuple[DataFrame, int]:
-    """Adds ``frontier``: the largest time among rows that arrived before each row.
 
-    Also returns the frontier after the batch: the larger of ``previous`` and
-    the batch's largest time.
+def with_frontier(zone_rows: DataFrame, previous: int, *, chunk_micros: int = CHUNK_MICROS) -> tuple[DataFrame, int]:
+    """Adds ``_chunk`` and ``frontier``: the largest time among rows that arrived before each row.
 
-    ``previous`` is the frontier left by earlier batches. The rows are sorted
-    by arrival (a distributed range sort) and numbered. A time T raises the
-    frontier only if its first arrival precedes every arrival of a larger
-    time; those *record* times form a step function of the arrival number
-    with at most one step per distinct time, which is small and bounded by
-    the period the batch covers. Its size is checked before it is shipped to
-    the tasks, where a vectorized search finds each row's frontier.
+    ``previous`` is the frontier left by earlier batches. Also returns the
+    frontier after the batch. The frontier is a prefix maximum in arrival
+    order, computed in chunks of arrival time: within a chunk a window over
+    its own rows, across chunks a carry from the chunks before it, taken from
+    a window over one summary row per chunk. A chunk's rows go to one task,
+    so the chunk width bounds the work per task whatever the key skew.
     """
-    ordered = zone_rows.orderBy(*ARRIVAL).withColumn("_arrival", F.monotonically_increasing_id())
-    # Arrival numbers must not change between the two uses below.
-    ordered = ordered.checkpoint(eager=True)
-    per_time = ordered.groupBy("time").agg(F.min("_arrival").alias("first"))
-    later = Window.orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, -1)
-    records = per_time.withColumn("_later", F.min("first").over(later)).where(
-        F.col("_later").isNull() | (F.col("first") < F.col("_later"))
+    rows = zone_rows.withColumn("_chunk", arrival_chunk(chunk_micros))
+    chunk_max = rows.groupBy("_chunk").agg(F.max("time").alias("_chunk_max")).persist()
+    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunk_max.select(
+        "_chunk", F.coalesce(F.max("_chunk_max").over(earlier), F.lit(NO_FRONTIER)).alias("_carry")
     )
-    steps = records.select("first", "time").limit(MAX_FRONTIER_STEPS + 1).collect()
-    if len(steps) > MAX_FRONTIER_STEPS:
-        raise ValueError("micro-batch spans too many distinct times; use smaller batches")
-    steps.sort()
-    firsts = np.array([s[0] for s in steps], dtype=np.int64)
-    times = np.array([s[1] for s in steps], dtype=np.int64)
-
-    @F.pandas_udf("long")
-    def frontier_of(arrival: pd.Series) -> pd.Series:
-        idx = np.searchsorted(firsts, arrival.to_numpy(), side="left")
-        found = np.where(idx > 0, times[np.maximum(idx - 1, 0)], NO_FRONTIER)
-        return pd.Series(np.maximum(found, previous))
-
-    after = max(previous, int(times[-1])) if len(times) else previous
-    return ordered.withColumn("frontier", frontier_of("_arrival")), after
+    in_chunk = Window.partitionBy("_chunk").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
+    frontier = F.greatest(
+        F.lit(previous).cast("long"), F.col("_carry"), F.coalesce(F.max("time").over(in_chunk), F.lit(NO_FRONTIER))
+    )
+    latest = chunk_max.agg(F.max("_chunk_max")).first()[0]
+    chunk_max.unpersist()
+    after = previous if latest is None else max(previous, int(latest))
+    return rows.join(F.broadcast(carry), "_chunk").withColumn("frontier", frontier).drop("_carry"), after
 
 
 def scan_sessions(
@@ -201,9 +189,9 @@ def scan_sessions(
       old one, or the row lies beyond it and the next arrival closes it.
 
     So sessions are runs of rows between starts, and P and the run numbers
-    are prefix scans. Rows are split into chunks of arrival order (the
-    partitions of the range sort that numbered them), so a key with very many
-    rows, such as the shared placeholder id, is spread over all chunks. Each
+    are prefix scans. Rows come split into chunks of arrival time (``_chunk``
+    from ``with_frontier``), so a key with very many rows, such as the shared
+    placeholder id, is spread over all chunks. Each
     chunk scans its own rows with a carry from the chunks before it; the
     carries come from windows over per-chunk summaries, at most one per chunk
     and key. The open session from the previous batch enters as run 0; runs
@@ -213,7 +201,7 @@ def scan_sessions(
     """
     key = TRIP_KEY
     seeds = open_before.groupBy(*key).agg(F.max("end_time").alias("_seed"))
-    rows = timely.withColumn("_chunk", F.shiftright("_arrival", 33))
+    rows = timely
     chunks = Window.partitionBy(*key).orderBy("_chunk")
     earlier_chunks = chunks.rowsBetween(Window.unboundedPreceding, -1)
     carry = (
@@ -223,7 +211,7 @@ def scan_sessions(
         .withColumn("_carry", F.greatest(F.col("_seed"), F.max("_chunk_max").over(earlier_chunks)))
         .select(*key, "_chunk", "_carry")
     )
-    in_chunk = Window.partitionBy(*key, "_chunk").orderBy("_arrival")
+    in_chunk = Window.partitionBy(*key, "_chunk").orderBy(*ARRIVAL)
     before = F.greatest(
         F.col("_carry"), F.max("time").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1))
     )
@@ -319,10 +307,10 @@ def avg_speed_fines_step(
         zone = batch.where(F.col("segment").between(first_segment, last_segment))
         previous = state.agg(F.max("frontier")).first()[0]
         previous = NO_FRONTIER if previous is None else int(previous)
-        rows, frontier_end = frontier_lookup(zone, previous, spark)
+        rows, frontier_end = with_frontier(zone, previous)
         late = rows.where(F.col("time") + F.lit(gap) <= F.col("frontier")).select(*batch.columns)
         timely = rows.where(F.col("time") + F.lit(gap) > F.col("frontier")).select(
-            *TRIP_KEY, "time", "segment", "position", "_arrival", "frontier"
+            *TRIP_KEY, *ARRIVAL[:1], "time", "segment", "position", "_chunk", "frontier"
         )
         open_before = state.where(F.col("vehicle_id").isNotNull())
         advanced = scan_sessions(timely, open_before, frontier_end, gap, first_segment).checkpoint(eager=True)
@@ -342,12 +330,6 @@ def avg_speed_fines_step(
     return Step(schema.AVG_SPEED_FINES_RESULT, SESSION_STATE, run, flush, needs=in_zone)
 
 
-# The pandas functions above run in Python workers. Shipping this module's
-# code with them, instead of a reference to it, spares every executor from
-# having the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 # Reference SQL over position_reports for the streaming rules, in arrival
 # order (received_at, time, highway_id, segment); rows tied on all four are
 # interchangeable.

@@ -1,8 +1,9 @@
 """The distributed session scan of the streaming average-speed job follows the row-by-row rule."""
 
+import datetime as dt
 import random
 
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
 from roadlens.streaming import steps
 
@@ -12,10 +13,11 @@ TIMELY = StructType(
         StructField("vehicle_id", LongType()),
         StructField("highway_id", IntegerType()),
         StructField("direction", IntegerType()),
+        StructField("received_at", TimestampType()),
         StructField("time", LongType()),
         StructField("segment", IntegerType()),
         StructField("position", IntegerType()),
-        StructField("_arrival", LongType()),
+        StructField("_chunk", LongType()),
         StructField("frontier", LongType()),
     ]
 )
@@ -64,11 +66,12 @@ def literal_rule(rows, sessions=None):
 
 
 def to_frame(spark, rows, first_arrival, chunk_every):
+    """Rows one millisecond apart in arrival order, in chunks of ``chunk_every`` arrivals."""
+    base = dt.datetime(2026, 3, 2, 6, 0, 0)
     data = []
     for i, (k, t, seg, pos, m) in enumerate(rows):
         arrival = first_arrival + i
-        chunk = arrival // chunk_every
-        data.append((k, 0, 0, t, seg, pos, (chunk << 33) + arrival, m))
+        data.append((k, 0, 0, base + dt.timedelta(milliseconds=arrival), t, seg, pos, arrival // chunk_every, m))
     return spark.createDataFrame(data, TIMELY)
 
 
