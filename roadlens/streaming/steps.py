@@ -154,7 +154,8 @@ def with_frontier(zone_rows: DataFrame, previous: int, *, chunk_micros: int = CH
     order, computed in chunks of arrival time: within a chunk a window over
     its own rows, across chunks a carry from the chunks before it, taken from
     a window over one summary row per chunk. A chunk's rows go to one task,
-    so the chunk width bounds the work per task whatever the key skew.
+    so the chunk width bounds the work per task whatever the key skew; only
+    a burst of arrivals within one chunk of time lands in one task.
     """
     rows = zone_rows.withColumn("_chunk", arrival_chunk(chunk_micros))
     chunk_max = rows.groupBy("_chunk").agg(F.max("time").alias("_chunk_max")).persist()
