@@ -135,30 +135,35 @@ SESSION_STATE = StructType(
 
 NO_FRONTIER = -(2**62)
 LATE_ZONE_ROWS = "late_zone_rows"
-# Width of the chunks of arrival time that the prefix scans work in: one
-# chunk's rows (of all vehicles for the frontier, of one vehicle for its
-# sessions) are scanned by one task.
-CHUNK_MICROS = 1_000_000
+COPIES = "_copies"
 
 
-def arrival_chunk(chunk_micros: int = CHUNK_MICROS):
-    """Chunk of arrival time; arrival order sorts by received_at first, so chunks are contiguous in it."""
-    return F.floor(F.unix_micros("received_at") / F.lit(chunk_micros)).cast("long")
+def arrival_items(zone_rows: DataFrame, partitions: int) -> DataFrame:
+    """Zone rows as items in chunks of arrival order: columns ``_copies`` and ``_chunk``.
+
+    Exact copies of a report arrive tied and behave alike, so they become one
+    item with a count first (a map-side partial aggregate), however many
+    there are. Items are then range-partitioned on the arrival order; each
+    partition is a chunk, a contiguous and sample-balanced range of it, so
+    neither a busy vehicle nor a burst of arrivals at one instant lands in
+    one task. The chunk numbers are checkpointed so that every later use
+    sees the same ones.
+    """
+    items = zone_rows.groupBy(*zone_rows.columns).agg(F.count(F.lit(1)).alias(COPIES))
+    ranged = items.repartitionByRange(partitions, *ARRIVAL)
+    return ranged.withColumn("_chunk", F.spark_partition_id().cast("long")).checkpoint(eager=True)
 
 
-def with_frontier(zone_rows: DataFrame, previous: int, *, chunk_micros: int = CHUNK_MICROS) -> tuple[DataFrame, int]:
-    """Adds ``_chunk`` and ``frontier``: the largest time among rows that arrived before each row.
+def with_frontier(items: DataFrame, previous: int) -> tuple[DataFrame, int]:
+    """Adds ``frontier``: the largest time among items that arrived before each item.
 
     ``previous`` is the frontier left by earlier batches. Also returns the
     frontier after the batch. The frontier is a prefix maximum in arrival
-    order, computed in chunks of arrival time: within a chunk a window over
-    its own rows, across chunks a carry from the chunks before it, taken from
-    a window over one summary row per chunk. A chunk's rows go to one task,
-    so the chunk width bounds the work per task whatever the key skew; only
-    a burst of arrivals within one chunk of time lands in one task.
+    order, computed per chunk: within a chunk a window over its own items,
+    across chunks a carry from the chunks before it, taken from a window over
+    one summary row per chunk.
     """
-    rows = zone_rows.withColumn("_chunk", arrival_chunk(chunk_micros))
-    chunk_max = rows.groupBy("_chunk").agg(F.max("time").alias("_chunk_max")).persist()
+    chunk_max = items.groupBy("_chunk").agg(F.max("time").alias("_chunk_max")).persist()
     earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = chunk_max.select(
         "_chunk", F.coalesce(F.max("_chunk_max").over(earlier), F.lit(NO_FRONTIER)).alias("_carry")
@@ -170,7 +175,18 @@ def with_frontier(zone_rows: DataFrame, previous: int, *, chunk_micros: int = CH
     latest = chunk_max.agg(F.max("_chunk_max")).first()[0]
     chunk_max.unpersist()
     after = previous if latest is None else max(previous, int(latest))
-    return rows.join(F.broadcast(carry), "_chunk").withColumn("frontier", frontier).drop("_carry"), after
+    return items.join(F.broadcast(carry), "_chunk").withColumn("frontier", frontier).drop("_carry"), after
+
+
+def expand_copies(items: DataFrame, columns: list[str], *, emit_chunk: int = 1_000_000) -> DataFrame:
+    """One row per copy again, emitted in chunks of at most ``emit_chunk`` rows per item."""
+    last_chunk = F.floor((F.col(COPIES) - 1) / F.lit(emit_chunk))
+    chunked = items.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk))).withColumn(
+        "_n", F.least(F.lit(emit_chunk).cast("long"), F.col(COPIES) - F.col("_part") * F.lit(emit_chunk))
+    )
+    return chunked.select(*columns, F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_copy")).drop(
+        "_copy"
+    )
 
 
 def scan_sessions(
@@ -190,9 +206,10 @@ def scan_sessions(
       old one, or the row lies beyond it and the next arrival closes it.
 
     So sessions are runs of rows between starts, and P and the run numbers
-    are prefix scans. Rows come split into chunks of arrival time (``_chunk``
-    from ``with_frontier``), so a key with very many rows, such as the shared
-    placeholder id, is spread over all chunks. Each
+    are prefix scans. Rows come split into chunks of arrival order (``_chunk``
+    from ``arrival_items``), so a key with very many rows, such as the shared
+    placeholder id, is spread over all chunks; an item with ``_copies`` counts
+    as that many reports. Each
     chunk scans its own rows with a carry from the chunks before it; the
     carries come from windows over per-chunk summaries, at most one per chunk
     and key. The open session from the previous batch enters as run 0; runs
@@ -237,7 +254,7 @@ def scan_sessions(
         run.alias("_run"),
         F.col("time").alias("start_time"),
         F.col("time").alias("end_time"),
-        F.lit(1).cast("long").alias("reports"),
+        (F.col(COPIES) if COPIES in timely.columns else F.lit(1)).cast("long").alias("reports"),
         F.call_function("shiftleft", F.lit(1).cast("long"), F.col("segment") - F.lit(first_segment)).alias(
             "segment_mask"
         ),
@@ -308,10 +325,11 @@ def avg_speed_fines_step(
         zone = batch.where(F.col("segment").between(first_segment, last_segment))
         previous = state.agg(F.max("frontier")).first()[0]
         previous = NO_FRONTIER if previous is None else int(previous)
-        rows, frontier_end = with_frontier(zone, previous)
-        late = rows.where(F.col("time") + F.lit(gap) <= F.col("frontier")).select(*batch.columns)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows, frontier_end = with_frontier(arrival_items(zone, partitions), previous)
+        late = expand_copies(rows.where(F.col("time") + F.lit(gap) <= F.col("frontier")), batch.columns)
         timely = rows.where(F.col("time") + F.lit(gap) > F.col("frontier")).select(
-            *TRIP_KEY, *ARRIVAL[:1], "time", "segment", "position", "_chunk", "frontier"
+            *TRIP_KEY, *ARRIVAL[:1], "time", "segment", "position", COPIES, "_chunk", "frontier"
         )
         open_before = state.where(F.col("vehicle_id").isNotNull())
         advanced = scan_sessions(timely, open_before, frontier_end, gap, first_segment).checkpoint(eager=True)

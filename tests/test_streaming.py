@@ -165,6 +165,15 @@ LATE_CASE = """
 """
 
 
+def test_late_copies_are_reported_once_each(spark):
+    # The late report at 115 arrives three times, identical (made-up retransmissions).
+    reports = reports_from_csv(spark, LATE_CASE)
+    copy = reports.where("time = 115")
+    reports = reports.unionByName(copy).unionByName(copy)
+    late = jobs.stream_late_zone_rows(spark, table_dir_of(spark, reports), slice_seconds=2)
+    assert sorted((r.vehicle_id, r.time) for r in late.collect()) == [(1, 115), (1, 115), (1, 115), (1, 180), (2, 50)]
+
+
 def test_late_rows_are_dropped(spark):
     reports = reports_from_csv(spark, LATE_CASE)
     folder = table_dir_of(spark, reports)
