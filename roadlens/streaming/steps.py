@@ -325,7 +325,8 @@ def avg_speed_fines_step(
         zone = batch.where(F.col("segment").between(first_segment, last_segment))
         previous = state.agg(F.max("frontier")).first()[0]
         previous = NO_FRONTIER if previous is None else int(previous)
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # One chunk of the arrival order per core of the cluster.
+        partitions = spark.sparkContext.defaultParallelism
         rows, frontier_end = with_frontier(arrival_items(zone, partitions), previous)
         late = expand_copies(rows.where(F.col("time") + F.lit(gap) <= F.col("frontier")), batch.columns)
         timely = rows.where(F.col("time") + F.lit(gap) > F.col("frontier")).select(
