@@ -151,7 +151,12 @@ def arrival_items(zone_rows: DataFrame, partitions: int) -> DataFrame:
     """
     items = zone_rows.groupBy(*zone_rows.columns).agg(F.count(F.lit(1)).alias(COPIES))
     ranged = items.repartitionByRange(partitions, *ARRIVAL)
-    return ranged.withColumn("_chunk", F.spark_partition_id().cast("long")).checkpoint(eager=True)
+    # Persisted first so that writing the checkpoint does not compute the plan again.
+    chunked = ranged.withColumn("_chunk", F.spark_partition_id().cast("long")).persist()
+    try:
+        return chunked.checkpoint(eager=True)
+    finally:
+        chunked.unpersist()
 
 
 def with_frontier(items: DataFrame, previous: int) -> tuple[DataFrame, int]:
