@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm import text as tx
-from roadlens.workspace import checkpoint_root
+from roadlens.llm.storage import saved
 
 LENGTH = 400
 
@@ -107,30 +107,35 @@ def _cut(length: int):
     return run
 
 
-def _round(pieces: DataFrame, anchor: int, length: int) -> tuple[DataFrame, DataFrame]:
-    """Stretches known to repeat, and the texts of those still open."""
-    named = pieces.mapInArrow(_name(anchor, length), _STRETCH)
+def _round(pieces: DataFrame, anchor: int, length: int) -> tuple[DataFrame, DataFrame | None]:
+    """Stretches known to repeat, and the texts of those still open; none are with an anchor of full length."""
+    named = saved(pieces.mapInArrow(_name(anchor, length), _STRETCH), "repeats")
+    end = (F.col("start") + F.col("n") - 1 + length).alias("end")
+    if anchor == length:
+        common = named.groupBy("anchor").agg(F.count("*").alias("copies")).where("copies > 1")
+        return saved(named.join(common, "anchor", "left_semi").select("row", "start", end), "repeats"), None
     kinds = named.groupBy("anchor", "whole").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "start")).alias("first")
     )
     rivals = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     known = kinds.join(rivals, "anchor", "left").where("copies > 1 or kinds is not null")
-    found = (
-        named.join(known, ["anchor", "whole"])
-        .select(
+    # One copy of each kind goes on, for the others to be compared with.
+    chosen = (F.col("copies") == 1) | (F.col("first") == F.struct("row", "start"))
+    found = saved(
+        named.join(known, ["anchor", "whole"]).select(
             "row",
             "piece",
             "start",
             "n",
             (F.col("copies") > 1).alias("repeats"),
-            (F.col("kinds").isNotNull() & ((F.col("copies") == 1) | (F.col("first") == F.struct("row", "start")))).alias("open"),
-        )
-        .checkpoint()
+            (F.col("kinds").isNotNull() & chosen).alias("open"),
+        ),
+        "repeats",
     )
-    repeated = found.where("repeats").select("row", "start", (F.col("start") + F.col("n") - 1 + length).alias("end"))
     opened = found.where("open").groupBy("row", "piece").agg(F.collect_set(F.struct("start", "n")).alias("open"))
     rest = pieces.join(opened, ["row", "piece"]).select("row", "piece", "body", "open")
-    return repeated, rest.mapInArrow(_cut(length), "row long, piece int, body binary")
+    rest = saved(rest.mapInArrow(_cut(length), "row long, piece int, body binary"), "repeats")
+    return found.where("repeats").select("row", "start", end), rest
 
 
 def _merge(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +176,6 @@ def cut_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     One row for each input row: null and empty texts keep nothing, repeated rows
     are copies of each other, null ids are kept, other columns are ignored.
     """
-    checkpoint_root(docs.sparkSession)
     texts = docs.select(
         F.col(id_col).alias("id"),
         F.col(text_col).alias("body"),
@@ -179,7 +183,7 @@ def cut_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     )
     pieces = texts.where(F.octet_length("body") >= length).select("row", F.lit(0).alias("piece"), "body")
     repeated = None
-    for anchor in (length // 2, length * 4 // 5, length):
+    for anchor in (length // 4, length * 7 // 10, length * 9 // 10, length):
         found, pieces = _round(pieces, max(anchor, 1), length)
         repeated = found if repeated is None else repeated.unionByName(found)
     spans = repeated.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("found"))
