@@ -39,9 +39,9 @@ class WaveletMatrix:
         values = values.astype(np.uint16 if bits <= 16 else np.uint32)
         planes = []
         for level in reversed(range(bits)):
-            ones = (values >> level) & 1 == 1
+            ones = (values & values.dtype.type(1 << level)) != 0
             planes.append(np.packbits(ones).tobytes())
-            values = np.concatenate([values[~ones], values[ones]])
+            values = values.take(np.concatenate([np.flatnonzero(~ones), np.flatnonzero(ones)]))
         return cls(len(values), bits, b"".join(planes))
 
     def to_bytes(self) -> bytes:
@@ -100,8 +100,8 @@ class WaveletMatrix:
             ones = np.unpackbits(self._planes[plane], count=self.size).view(bool)
             zeros = self.size - int(np.count_nonzero(ones))
             value = np.empty(self.size, kind)
-            value[~ones] = below[:zeros]
-            value[ones] = below[zeros:] | kind(1 << (self.bits - 1 - plane))
+            value[np.flatnonzero(~ones)] = below[:zeros]
+            value[np.flatnonzero(ones)] = below[zeros:] | kind(1 << (self.bits - 1 - plane))
             below = value
         return below
 

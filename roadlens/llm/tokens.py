@@ -7,6 +7,7 @@ Workers keep the ids of the words they met, and the library encodes each new one
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from array import array
@@ -15,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words that a worker remembers at least, and at most three times as many (about 200 bytes each).
+#: Words, and runs of letters, that a worker remembers; at most twice as many of each (about 200 bytes each).
 CACHE_WORDS = 300_000
 
 BATCH_TEXTS = 512
@@ -55,39 +56,62 @@ def encoder(path: str) -> Callable[[list[str | None]], list[bytes]]:
     recent: dict[str, bytes] = {}
     older: dict[str, bytes] = {}
     stems: dict[str, bytes] = {}
+    old_stems: dict[str, bytes] = {}
 
     def whole(texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def stem(letters: str) -> bytes:
+    def spell(letters: str, before: str = space) -> bytes:
+        spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(alphabet)
+        return array("I", [x.id for x in model.tokenize(before + spelled)]).tobytes()
+
+    def known(letters: str) -> bytes:
+        """Ids of a run of letters after a space."""
         ids = stems.get(letters)
         if ids is None:
-            spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(alphabet)
-            spelled = space + spelled
-            ids = stems[letters] = array("I", [x.id for x in model.tokenize(spelled)]).tobytes()
+            ids = stems[letters] = old_stems.get(letters) or spell(letters)
         return ids
 
-    marks = {x: y for x, y in zip((".", ","), whole([".", ","]))} | {"": b""}
+    marks = dict(zip((".", ","), whole([".", ","])))
+    full_stop = marks["."] + whole(["\n"])[0]
 
     def learn(words: set[str]) -> None:
         """Add the ids of ``words``, each with a space before it, to ``recent``."""
-        nonlocal recent, older
+        nonlocal recent, older, stems, old_stems
         if len(recent) > CACHE_WORDS:
             recent, older = {}, recent
-            stems.clear()
+        if len(stems) > CACHE_WORDS:
+            stems, old_stems = {}, stems
         rest = []
         for word in words.difference(recent):
             ids = older.get(word)
             if ids is None:
                 letters = word if word[-1] not in marks else word[:-1]
-                if not letters.isalpha():
-                    rest.append(word)
-                    continue
-                ids = stem(letters) + marks[word[len(letters) :]]
+                if letters.isalpha():
+                    ids = known(letters)
+                    if letters is not word:
+                        ids += marks[word[-1]]
+                else:
+                    # Often the end of a sentence, a line feed and the next word.
+                    end, _, begin = word.partition(".\n")
+                    if not (end.isalpha() and begin.isalpha()):
+                        rest.append(word)
+                        continue
+                    ids = known(end) + full_stop + spell(begin, "")
             recent[word] = ids
         recent.update(zip(rest, whole([" " + x for x in rest])))
 
     def encode(texts: list[str | None]) -> list[bytes]:
+        # The library makes many small objects, none in cycles: collecting garbage only costs time.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            return encode_all(texts)
+        finally:
+            if collecting:
+                gc.enable()
+
+    def encode_all(texts: list[str | None]) -> list[bytes]:
         out: list[bytes] = []
         for i in range(0, len(texts), BATCH_TEXTS):
             part = [x or "" for x in texts[i : i + BATCH_TEXTS]]
