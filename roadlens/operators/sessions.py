@@ -62,15 +62,14 @@ def maximum(name: str, column: str) -> Measure:
     return Measure(name, F.max(column), F.max)
 
 
-def segment_mask(name: str, offset: Column) -> Measure:
-    """Bit ``offset`` set for every segment seen; ``offset`` must lie in 0..62."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset)
-    return Measure(name, F.bit_or(bit), F.bit_or)
+def merged_sets(sets: Column) -> Column:
+    """Aggregate: the distinct elements of arrays of few values."""
+    return F.array_distinct(F.flatten(F.collect_set(sets)))
 
 
 def distinct_values(name: str, column: str) -> Measure:
     """The set of distinct values of a column; use only for columns of few values."""
-    return Measure(name, F.collect_set(column), lambda c: F.array_distinct(F.flatten(F.collect_list(c))))
+    return Measure(name, F.collect_set(column), merged_sets)
 
 
 def sessionize(
@@ -130,33 +129,23 @@ def zone_sessions(
     zone_rows = reports.where(_in_zone(first_segment, last_segment)).select(
         *TRIP_KEY, "time", "segment", "position"
     )
-    # Up to 63 segments are tracked as bits of a long, which keeps the
-    # aggregates in Spark's code-generated hash aggregation; wider zones
-    # collect the distinct segment values instead.
-    narrow = last_segment - first_segment + 1 <= 63
-    coverage = (
-        segment_mask("segment_set", F.col("segment") - F.lit(first_segment))
-        if narrow
-        else distinct_values("segment_set", "segment")
-    )
     sessions = sessionize(
         zone_rows,
         TRIP_KEY,
         [
             count_rows("reports"),
-            coverage,
+            distinct_values("segment_set", "segment"),
             minimum("min_position", "position"),
             maximum("max_position", "position"),
         ],
         gap=gap,
     )
-    segments = F.bit_count("segment_set") if narrow else F.size("segment_set")
     return sessions.select(
         *TRIP_KEY,
         "start_time",
         "end_time",
         F.col("reports").cast("long").alias("reports"),
-        segments.cast("int").alias("segments"),
+        F.size("segment_set").alias("segments"),
         "min_position",
         "max_position",
     )
@@ -228,6 +217,13 @@ def avg_speed_fines(
     return passes.where("fined").select(*AVG_SPEED_FINE_COLUMNS)
 
 
+def fines_of(sessions: DataFrame, segments_needed: int, avg_speed_limit: int) -> DataFrame:
+    """Average-speed fines among sessions that keep the set of their ``segments``."""
+    passes = complete_passes(sessions.withColumn("segments", F.size("segments")), segments_needed)
+    fined = with_average_speed(passes).where(F.col("avg_speed") > F.lit(avg_speed_limit))
+    return fined.select(*AVG_SPEED_FINE_COLUMNS)
+
+
 def trip_sessions(reports: DataFrame, *, gap: int = SESSION_GAP) -> DataFrame:
     """Trips: sessions of all reports per vehicle, highway and direction, over the whole road.
 

@@ -18,7 +18,6 @@ from roadlens.operators.sessions import (
     distinct_values,
     maximum,
     minimum,
-    segment_mask,
     sessionize,
 )
 from roadlens.schema import SESSION_GAP
@@ -38,7 +37,6 @@ def zone_rows(reports: DataFrame, zones: DataFrame) -> DataFrame:
         "highway_id",
         F.col("direction").alias("zone_direction"),
         (F.col("last_segment") - F.col("first_segment") + 1).alias("zone_segments"),
-        F.col("first_segment").alias("zone_first"),
         "avg_speed_limit",
         F.explode(F.sequence("first_segment", "last_segment")).alias("segment"),
     )
@@ -58,21 +56,12 @@ def zone_passes(reports: DataFrame, zones: DataFrame, *, gap: int = SESSION_GAP)
     end_time, metres, avg_speed, avg_speed_limit.
     """
     rows = zone_rows(reports, zones)
-    # Zones of up to 63 segments track coverage as bits of a long (a plain,
-    # code-generated aggregate); wider ones collect distinct segment values.
-    widest = zones.agg(F.max(F.col("last_segment") - F.col("first_segment") + 1)).first()[0]
-    narrow = widest is None or widest <= 63
-    coverage = (
-        segment_mask("segment_set", F.col("segment") - F.col("zone_first"))
-        if narrow
-        else distinct_values("segment_set", "segment")
-    )
     sessions = sessionize(
         rows,
         ZONE_KEY,
         [
             count_rows("reports"),
-            coverage,
+            distinct_values("segment_set", "segment"),
             minimum("min_position", "position"),
             maximum("max_position", "position"),
             maximum("zone_segments", "zone_segments"),
@@ -81,8 +70,7 @@ def zone_passes(reports: DataFrame, zones: DataFrame, *, gap: int = SESSION_GAP)
         gap=gap,
     )
     needed = F.col("zone_segments")
-    covered = F.bit_count("segment_set") if narrow else F.size("segment_set")
-    passes = sessions.where((F.col("reports") >= needed) & (covered >= needed))
+    passes = sessions.where((F.col("reports") >= needed) & (F.size("segment_set") >= needed))
     metres = F.col("max_position").cast("long") - F.col("min_position").cast("long")
     return passes.select(
         *ZONE_KEY,

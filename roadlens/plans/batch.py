@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import analytics, detectors, quality, sessions, tracks, zones
-from roadlens.sources import feed, tables
+from roadlens.sources import feed, sinks, tables
+from roadlens.workspace import run_folder
 
 
 def speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,9 +118,14 @@ def dedupe_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dedupe_reports(_reports(spark, tables_dir))
 
 
-def validate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reports failing a check, one row per report and failed check."""
-    return quality.validate_reports(_reports(spark, tables_dir))
+def validate_reports(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Writes reports failing a check to the table ``quarantine``; returns it, one row per report and failed check.
+
+    An earlier table in ``output_dir`` is replaced.
+    """
+    flagged = quality.validate_reports(_reports(spark, tables_dir))
+    path = sinks.write_table(flagged, output_dir or run_folder(spark, "validate_reports"), "quarantine")
+    return spark.read.schema(flagged.schema).parquet(path)
 
 
 def shared_transponder_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from roadlens import schema
-from roadlens.functions.expressions import average_speed
 from roadlens.operators import detectors
-from roadlens.operators.sessions import AVG_SPEED_FINE_COLUMNS, TRIP_KEY
+from roadlens.operators.sessions import AVG_SPEED_FINE_COLUMNS, TRIP_KEY, fines_of, merged_sets
 from roadlens.sources import tables
 from roadlens.workspace import run_folder
 
@@ -58,31 +58,28 @@ def done_batches(spark: SparkSession, folder: str) -> list[int]:
 
 # ---------------------------------------------------------------- speed fines
 
-SPEED_FINE_BATCH_COLUMNS = ["batch_start", *detectors.SPEED_FINE_COLUMNS]
+SPEED_FINE_BATCH = StructType([StructField("batch_start", TimestampType()), *schema.SPEED_FINE.fields])
+SPEED_FINE_BATCH_COLUMNS = SPEED_FINE_BATCH.fieldNames()
 
 
 def append_speed_fines(spark: SparkSession, reports: DataFrame, folder: str, hour: int) -> None:
     """Adds the speed fines of one hour's reports to the table, replacing that hour's earlier rows.
 
-    The table is partitioned by batch hour and written with dynamic partition
-    overwrite, so only the batch's own partition is replaced.
+    Every hour has a folder of its own that is overwritten whole, so a rerun
+    that finds no fines removes earlier ones.
     """
     fines = detectors.speed_fines(batch_of(reports, hour)).select(
-        F.timestamp_micros(F.lit(hour * _HOUR_MICROS)).alias("batch_start"),
-        *detectors.SPEED_FINE_COLUMNS,
-        F.lit(hour).alias("batch_hour"),
-    )
-    (
-        fines.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_hour")
-        .parquet(f"{folder}/fines")
+        F.timestamp_micros(F.lit(hour * _HOUR_MICROS)).alias("batch_start"), *detectors.SPEED_FINE_COLUMNS
     )
+    fines.write.mode("overwrite").parquet(f"{folder}/fines/batch_hour={hour}")
     _record(spark, folder, hour)
 
 
 def speed_fines_table(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/fines").select(*SPEED_FINE_BATCH_COLUMNS)
+    """Every speed fine of the hours done so far."""
+    if not done_batches(spark, folder):
+        return spark.createDataFrame([], SPEED_FINE_BATCH)
+    return spark.read.schema(SPEED_FINE_BATCH).parquet(f"{folder}/fines").select(*SPEED_FINE_BATCH_COLUMNS)
 
 
 def speed_fines_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,18 +94,16 @@ def speed_fines_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- average-speed fines
 
-SESSION_COLUMNS = [*TRIP_KEY, "start_time", "end_time", "reports", "segment_mask", "min_position", "max_position"]
+SESSION_COLUMNS = [*TRIP_KEY, "start_time", "end_time", "reports", "segments", "min_position", "max_position"]
 
 
-def _zone_items(rows: DataFrame, first_segment: int, gap: int) -> DataFrame:
+def _zone_items(rows: DataFrame, gap: int) -> DataFrame:
     """New zone reports summarised per key and bucket of ``gap + 1`` seconds (never split by a gap)."""
     return rows.groupBy(*TRIP_KEY, F.floor(F.col("time") / F.lit(gap + 1)).alias("_bucket")).agg(
         F.min("time").alias("start_time"),
         F.max("time").alias("end_time"),
         F.count(F.lit(1)).alias("reports"),
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("segment") - F.lit(first_segment))).alias(
-            "segment_mask"
-        ),
+        F.collect_set("segment").alias("segments"),
         F.min("position").alias("min_position"),
         F.max("position").alias("max_position"),
     ).drop("_bucket")
@@ -136,24 +131,13 @@ def merge_sessions(sessions: DataFrame, items: DataFrame, gap: int) -> DataFrame
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),
         F.sum("reports").alias("reports"),
-        F.bit_or("segment_mask").alias("segment_mask"),
+        merged_sets("segments").alias("segments"),
         F.min("min_position").alias("min_position"),
         F.max("max_position").alias("max_position"),
     ).select(*SESSION_COLUMNS)
     return untouched.select(*SESSION_COLUMNS).unionByName(merged)
 
 
-def fines_of(sessions: DataFrame, segments_needed: int, avg_speed_limit: int) -> DataFrame:
-    metres = F.col("max_position").cast("long") - F.col("min_position").cast("long")
-    complete = (F.col("reports") >= segments_needed) & (F.bit_count("segment_mask") >= segments_needed)
-    return (
-        sessions.where(complete)
-        .withColumn("avg_speed", average_speed(metres, F.col("start_time"), F.col("end_time")))
-        .where(F.col("avg_speed") > F.lit(avg_speed_limit))
-        .select(*AVG_SPEED_FINE_COLUMNS)
-    )
-
-
 def merge_avg_speed_fines(
     spark: SparkSession,
     reports: DataFrame,
@@ -171,18 +155,15 @@ def merge_avg_speed_fines(
     Only keys with new zone reports are recomputed: their fines are replaced
     by the fines of their merged sessions (a late report can extend, join or
     disqualify a session), and every other fine is carried over unchanged.
-    The zone must span at most 63 segments (one bit each).
     """
     n = last_segment - first_segment + 1
-    if n > 63:
-        raise ValueError("zone too wide for the segment bit mask")
     zone = batch_of(reports, hour).where(F.col("segment").between(first_segment, last_segment))
-    items = _zone_items(zone, first_segment, gap)
+    items = _zone_items(zone, gap)
     if previous is None:
         old_sessions = spark.createDataFrame([], items.schema)
         old_fines = spark.createDataFrame([], schema.AVG_SPEED_FINE)
     else:
-        old_sessions = spark.read.parquet(f"{folder}/v={previous}/sessions")
+        old_sessions = spark.read.schema(items.schema).parquet(f"{folder}/v={previous}/sessions")
         old_fines = spark.read.parquet(f"{folder}/v={previous}/fines")
     sessions = merge_sessions(old_sessions, items, gap)
     keys = items.select(*TRIP_KEY).distinct()

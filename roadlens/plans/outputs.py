@@ -144,23 +144,34 @@ def main(argv: list[str] | None = None) -> None:
 # Jobs over a folder of tables, writing to a fresh folder under the checkpoint folder.
 
 
-def export_speed_fines_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes speed fines as comma-separated text lines and returns the written lines."""
-    output_dir = run_folder(spark, "export_speed_fines_text")
+def export_speed_fines_text(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
+    """Writes speed fines as comma-separated text lines and returns the written lines.
+
+    A result already in ``output_dir`` is replaced.
+    """
+    output_dir = output_dir or run_folder(spark, "export_speed_fines_text")
     fines = detectors.speed_fines(tables.position_reports(spark, tables_dir))
-    path = sinks.write_csv(fines, output_dir, schema.SPEED_FINES_RESULT)
+    path = sinks.write_csv(fines, output_dir, schema.SPEED_FINES_RESULT, single_file=single_file)
     return spark.read.text(path)
 
 
-def export_results_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes accidents and average-speed fines as headerless CSV; returns the written lines."""
-    output_dir = run_folder(spark, "export_results_csv")
+def export_results_csv(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
+    """Writes accidents and average-speed fines as headerless CSV; returns the written lines.
+
+    Results already in ``output_dir`` are replaced; ``single_file`` writes one file for each.
+    """
+    output_dir = output_dir or run_folder(spark, "export_results_csv")
     reports = tables.position_reports(spark, tables_dir)
+    results = {
+        schema.ACCIDENTS_RESULT: detectors.accidents(reports),
+        schema.AVG_SPEED_FINES_RESULT: sessions.avg_speed_fines(reports),
+    }
     written = {
-        schema.ACCIDENTS_RESULT: sinks.write_csv(detectors.accidents(reports), output_dir, schema.ACCIDENTS_RESULT),
-        schema.AVG_SPEED_FINES_RESULT: sinks.write_csv(
-            sessions.avg_speed_fines(reports), output_dir, schema.AVG_SPEED_FINES_RESULT
-        ),
+        name: sinks.write_csv(rows, output_dir, name, single_file=single_file) for name, rows in results.items()
     }
     parts = [spark.read.text(path).select(F.lit(name).alias("output"), "value") for name, path in written.items()]
     return parts[0].unionByName(parts[1])

@@ -16,6 +16,7 @@ from typing import Callable, Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from roadlens import schema
 from roadlens.operators import detectors
@@ -259,7 +260,8 @@ def _ingest(spark: SparkSession, tables_dir: str, slice_seconds: int) -> str:
 def stream_ingest_lines(spark: SparkSession, tables_dir: str, *, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Feed files decoded continuously as they are delivered; returns the decoded reports."""
     out = _ingest(spark, tables_dir, slice_seconds)
-    return spark.read.parquet(out).where(F.col("result") == "decoded").select(*feed.DECODED_COLUMNS)
+    written = StructType([*schema.DECODED_REPORT.fields, StructField("result", StringType())])
+    return spark.read.schema(written).parquet(out).where(F.col("result") == "decoded").select(*feed.DECODED_COLUMNS)
 
 
 # ---------------------------------------------------------------- jobs with explicit state

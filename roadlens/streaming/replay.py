@@ -11,15 +11,12 @@ and resumes from its checkpoint every time.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 _MICROS = 1_000_000
-SLICE = "arrival_slice"
 
 
 def arrival_slice(arrival: Column, slice_seconds: int) -> Column:
@@ -29,36 +26,43 @@ def arrival_slice(arrival: Column, slice_seconds: int) -> Column:
 
 @dataclass
 class Replay:
-    """A table staged in arrival slices, ready to be published slice by slice."""
+    """A table cut into arrival slices, published slice by slice.
+
+    Rows without an arrival time form the last slice, ``None``.
+    """
 
     spark: SparkSession
-    staged: str
+    table: DataFrame
+    arrival: Column
+    slice_seconds: int
     source: str
-    schema: StructType
-    slices: list[int]
+    slices: list[int | None]
 
     def publish(self, index: int) -> None:
-        """Makes slice ``self.slices[index]`` visible in the source folder."""
+        """Writes slice ``self.slices[index]`` into the source folder."""
         value = self.slices[index]
-        part = self.spark.read.schema(self.schema).parquet(f"{self.staged}/{SLICE}={value}")
-        part.write.mode("overwrite").parquet(f"{self.source}/slice-{value:012d}")
+        if value is None:
+            part = self.table.where(self.arrival.isNull())
+        else:
+            # A range on the arrival time itself, which the scan can use to skip data.
+            start, end = (F.timestamp_micros(F.lit((value + i) * self.slice_seconds * _MICROS)) for i in (0, 1))
+            part = self.table.where((self.arrival >= start) & (self.arrival < end))
+        part.write.mode("overwrite").parquet(f"{self.source}/slice-{index:012d}")
 
     def read_stream(self) -> DataFrame:
         """The streaming DataFrame over the published slices."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.source}/slice-*")
+        return self.spark.readStream.schema(self.table.schema).parquet(f"{self.source}/slice-*")
 
 
 def stage(
     spark: SparkSession, table: DataFrame, arrival: Column, folder: str, *, slice_seconds: int = 3600
 ) -> Replay:
-    """Writes ``table`` into slices of ``arrival`` time under ``folder`` in one job.
+    """Prepares ``table`` for replay under ``folder``, in slices of ``arrival`` time.
 
-    The slice numbers are read from the written folder names; their count is
-    the covered arrival period divided by ``slice_seconds``.
+    There are at most as many slices as the covered arrival period has times
+    ``slice_seconds``. A table without rows has one empty slice.
     """
-    staged = f"{folder}/staged"
-    sliced = table.withColumn(SLICE, arrival_slice(arrival, slice_seconds))
-    sliced.write.mode("overwrite").partitionBy(SLICE).parquet(staged)
-    files = spark.read.parquet(staged).inputFiles()
-    slices = sorted({int(m.group(1)) for m in (re.search(rf"{SLICE}=(-?\d+)", f) for f in files) if m})
-    return Replay(spark, staged, f"{folder}/source", table.schema, slices)
+    found = table.select(arrival_slice(arrival, slice_seconds).alias("slice")).distinct().collect()
+    dated = sorted(r.slice for r in found if r.slice is not None)
+    slices = dated if len(dated) == len(found) and dated else [*dated, None]
+    return Replay(spark, table, arrival, slice_seconds, f"{folder}/source", slices)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     IntegerType,
     LongType,
     StructField,
@@ -17,9 +18,8 @@ from pyspark.sql.types import (
 )
 
 from roadlens import schema
-from roadlens.functions.expressions import average_speed
 from roadlens.operators import detectors
-from roadlens.operators.sessions import AVG_SPEED_FINE_COLUMNS, TRIP_KEY
+from roadlens.operators.sessions import TRIP_KEY, fines_of, merged_sets
 from roadlens.streaming.runner import Step
 
 ARRIVAL = ["received_at", "time", "highway_id", "segment"]
@@ -126,7 +126,7 @@ SESSION_STATE = StructType(
         StructField("start_time", LongType()),
         StructField("end_time", LongType()),
         StructField("reports", LongType()),
-        StructField("segment_mask", LongType()),
+        StructField("segments", ArrayType(IntegerType())),
         StructField("min_position", IntegerType()),
         StructField("max_position", IntegerType()),
         StructField("frontier", LongType()),
@@ -195,7 +195,7 @@ def expand_copies(items: DataFrame, columns: list[str], *, emit_chunk: int = 1_0
 
 
 def scan_sessions(
-    timely: DataFrame, open_before: DataFrame, frontier_end: int, gap: int, first_segment: int
+    timely: DataFrame, open_before: DataFrame, frontier_end: int, gap: int
 ) -> DataFrame:
     """Advances every key's sessions over the batch's timely rows; adds a ``closed`` flag.
 
@@ -260,21 +260,19 @@ def scan_sessions(
         F.col("time").alias("start_time"),
         F.col("time").alias("end_time"),
         (F.col(COPIES) if COPIES in timely.columns else F.lit(1)).cast("long").alias("reports"),
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.col("segment") - F.lit(first_segment)).alias(
-            "segment_mask"
-        ),
+        F.array(F.col("segment").cast("int")).alias("segments"),
         F.col("position").alias("min_position"),
         F.col("position").alias("max_position"),
     )
     carried = open_before.select(
         *key, F.lit(0).cast("long").alias("_run"), "start_time", "end_time", "reports",
-        "segment_mask", "min_position", "max_position",
+        "segments", "min_position", "max_position",
     )
     runs = items.unionByName(carried).groupBy(*key, "_run").agg(
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),
         F.sum("reports").alias("reports"),
-        F.bit_or("segment_mask").alias("segment_mask"),
+        merged_sets("segments").alias("segments"),
         F.min("min_position").alias("min_position"),
         F.max("max_position").alias("max_position"),
     )
@@ -287,23 +285,6 @@ def scan_sessions(
     )
 
 
-def judge_sessions(
-    sessions: DataFrame, segments_needed: int, avg_speed_limit: int
-) -> DataFrame:
-    """Average-speed fines among closed sessions."""
-    metres = F.col("max_position").cast("long") - F.col("min_position").cast("long")
-    complete = (F.col("reports") >= segments_needed) & (
-        F.bit_count("segment_mask") >= segments_needed
-    )
-    speed = average_speed(metres, F.col("start_time"), F.col("end_time"))
-    return (
-        sessions.where(complete)
-        .withColumn("avg_speed", speed)
-        .where(F.col("avg_speed") > F.lit(avg_speed_limit))
-        .select(*AVG_SPEED_FINE_COLUMNS)
-    )
-
-
 def avg_speed_fines_step(
     *,
     first_segment: int = schema.FIRST_SEGMENT,
@@ -338,8 +319,8 @@ def avg_speed_fines_step(
             *TRIP_KEY, *ARRIVAL[:1], "time", "segment", "position", COPIES, "_chunk", "frontier"
         )
         open_before = state.where(F.col("vehicle_id").isNotNull())
-        advanced = scan_sessions(timely, open_before, frontier_end, gap, first_segment).checkpoint(eager=True)
-        fines = judge_sessions(advanced.where("closed"), n, avg_speed_limit)
+        advanced = scan_sessions(timely, open_before, frontier_end, gap).checkpoint(eager=True)
+        fines = fines_of(advanced.where("closed"), n, avg_speed_limit)
         # The state always keeps the frontier, on a row of its own.
         frontier_row = spark.createDataFrame(
             [(None, None, None, None, None, None, None, None, None, frontier_end)], SESSION_STATE
@@ -349,7 +330,7 @@ def avg_speed_fines_step(
 
     def flush(state: DataFrame, spark: SparkSession) -> dict[str, DataFrame]:
         open_sessions = state.where(F.col("vehicle_id").isNotNull())
-        return {schema.AVG_SPEED_FINES_RESULT: judge_sessions(open_sessions, n, avg_speed_limit)}
+        return {schema.AVG_SPEED_FINES_RESULT: fines_of(open_sessions, n, avg_speed_limit)}
 
     in_zone = F.col("segment").between(F.lit(first_segment), F.lit(last_segment))
     return Step(schema.AVG_SPEED_FINES_RESULT, SESSION_STATE, run, flush, needs=in_zone)

@@ -57,7 +57,7 @@ def literal_rule(rows, sessions=None):
             sessions[key] = keep
         own = sessions.setdefault(k, [])
         touching = [s for s in own if s[0] - GAP <= t <= s[1] + GAP]
-        merged = (t, t, 1, 1 << (seg - 52), pos, pos, k)
+        merged = (t, t, 1, frozenset([seg]), pos, pos, k)
         for s in touching:
             merged = (min(merged[0], s[0]), max(merged[1], s[1]), merged[2] + s[2], merged[3] | s[3],
                       min(merged[4], s[4]), max(merged[5], s[5]), k)
@@ -76,12 +76,12 @@ def to_frame(spark, rows, first_arrival, chunk_every):
 
 
 def state_frame(spark, sessions, frontier):
-    data = [(k, 0, 0, s[0], s[1], s[2], s[3], s[4], s[5], frontier) for k, ss in sessions.items() for s in ss]
+    data = [(k, 0, 0, s[0], s[1], s[2], list(s[3]), s[4], s[5], frontier) for k, ss in sessions.items() for s in ss]
     return spark.createDataFrame(data, steps.SESSION_STATE)
 
 
 def as_tuples(rows):
-    return sorted((r.vehicle_id, r.start_time, r.end_time, r.reports, r.segment_mask, r.min_position, r.max_position) for r in rows)
+    return sorted((r.vehicle_id, r.start_time, r.end_time, r.reports, sorted(r.segments), r.min_position, r.max_position) for r in rows)
 
 
 def test_scan_follows_rule_over_two_batches(spark):
@@ -95,21 +95,21 @@ def test_scan_follows_rule_over_two_batches(spark):
 
         open_one, closed_one = literal_rule(first)
         open_two, closed_two = literal_rule(second, open_one)
-        expected = [(k, *s[:6]) for s in closed_one + closed_two for k in [s[6]]]
-        expected += [(k, *s[:6]) for k, ss in open_two.items() for s in ss]
+        expected = [(k, *s[:3], sorted(s[3]), *s[4:6]) for s in closed_one + closed_two for k in [s[6]]]
+        expected += [(k, *s[:3], sorted(s[3]), *s[4:6]) for k, ss in open_two.items() for s in ss]
 
         got_one = steps.scan_sessions(
-            to_frame(spark, first, 0, 3), state_frame(spark, {}, end_first), end_first, GAP, 52
+            to_frame(spark, first, 0, 3), state_frame(spark, {}, end_first), end_first, GAP
         ).collect()
         carried = {}
         for r in got_one:
             if not r.closed:
                 carried.setdefault(r.vehicle_id, []).append(
-                    (r.start_time, r.end_time, r.reports, r.segment_mask, r.min_position, r.max_position, r.vehicle_id)
+                    (r.start_time, r.end_time, r.reports, frozenset(r.segments), r.min_position, r.max_position, r.vehicle_id)
                 )
         assert all(len(v) == 1 for v in carried.values())
         got_two = steps.scan_sessions(
-            to_frame(spark, second, len(first), 4), state_frame(spark, carried, end_first), end_second, GAP, 52
+            to_frame(spark, second, len(first), 4), state_frame(spark, carried, end_first), end_second, GAP
         ).collect()
         got = [r for r in got_one if r.closed] + got_two
         assert as_tuples(got) == sorted(expected), case
