@@ -24,6 +24,8 @@ from roadlens.llm import text as tx
 EXACT_LANES = 4
 LIKE_LANES = 128
 SHINGLE_WORDS = 3
+#: Texts that a worker compares at a time.
+BATCH_TEXTS = 256
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
@@ -68,13 +70,8 @@ def likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.where((one == other).all(axis=1), 1.0, np.clip(cosine, 0.0, 1.0))
 
 
-def with_next_text(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", ranges: int | None = None) -> DataFrame:
-    """``id``, ``text`` and ``next_text``, the text of the next higher id; the last one's is the first.
-
-    Documents are dealt out by ranges of the id, and the first of each range goes to
-    the range before as well. Equal ids follow each other by text; rows whose id is
-    null are left out.
-    """
+def _ordered(docs: DataFrame, id_col: str, text_col: str, ranges: int | None) -> DataFrame:
+    """Texts sorted within ranges of the id; the first of each range is a guest at the end of the range before."""
     spark = docs.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
@@ -94,66 +91,75 @@ def with_next_text(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
 
     targets.__annotations__ = {"ids": pa.Array, "return": pa.Array}
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            own = [x.to_pylist() for x in batch.columns]
-            if last:
-                own = [[x, *column] for x, column in zip(last, own)]
-            part, guest, ids, texts = own
-            last = [x[-1] for x in own]
-            keep = [i for i in range(len(ids) - 1) if part[i] == part[i + 1] and not guest[i]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([ids[i] for i in keep], pa.int64()), *(pa.array([texts[i + k] for i in keep], pa.string()) for k in (0, 1))],
-                ["id", "text", "next_text"],
-            )
-
     return (
         rows.select("id", "text", F.posexplode(F.arrow_udf(targets, "array<int>")("id")).alias("guest", "part"))
         .repartition(ranges, "part")
         .sortWithinPartitions("part", "guest", "id", "text")
         .select("part", "guest", "id", "text")
-        .mapInArrow(pair, "id long, text string, next_text string")
     )
 
 
+def _paired(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[str | None], list[str | None]]]:
+    """Ids, texts and next texts, some rows at a time."""
+    last: list = []
+    for batch in batches:
+        for i in range(0, batch.num_rows, BATCH_TEXTS):
+            own = [x.to_pylist() for x in batch.slice(i, BATCH_TEXTS).columns]
+            if last:
+                own = [[x, *column] for x, column in zip(last, own)]
+            part, guest, ids, texts = own
+            last = [x[-1] for x in own]
+            keep = [i for i in range(len(ids) - 1) if part[i] == part[i + 1] and not guest[i]]
+            yield [ids[i] for i in keep], [texts[i] for i in keep], [texts[i + 1] for i in keep]
+
+
+def with_next_text(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", ranges: int | None = None) -> DataFrame:
+    """``id``, ``text`` and ``next_text``, the text of the next higher id; the last one's is the first.
+
+    Documents are dealt out by ranges of the id, and the first of each range goes to
+    the range before as well. Equal ids follow each other by text; rows whose id is
+    null are left out.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts, following in _paired(batches):
+            columns = [pa.array(ids, pa.int64()), pa.array(texts, pa.string()), pa.array(following, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "text", "next_text"])
+
+    return _ordered(docs, id_col, text_col, ranges).mapInArrow(run, "id long, text string, next_text string")
+
+
 def _edited(text: str, following: str) -> str:
     """The text with its last quarter replaced by as many characters from the start of the next text."""
     count = len(text) // 4
     return text[: len(text) - count] + following[:count]
 
 
-def compare_edited(pairs: DataFrame) -> DataFrame:
-    """Fingerprints of each ``text`` and its edited form, and how alike they are.
+def compare_edited(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", ranges: int | None = None) -> DataFrame:
+    """Fingerprints of each text and its edited form, and how alike they are.
 
-    ``pairs`` has ``id``, ``text`` and ``next_text``. The edited form ends with the
-    beginning of the next text instead of its own last quarter. Besides the two
-    fingerprints (in hex) there are ``n_chars``, the edited text's SHA-256, and the
-    likeness of the text to its edited form and to the next text.
+    The edited form ends with the beginning of the next text (see ``with_next_text``)
+    instead of its own last quarter. Besides ``id_col`` and the two fingerprints (in
+    hex) there are ``n_chars``, the edited text's SHA-256, and the likeness of the
+    text to its edited form and to the next text.
     """
 
-    def compute(texts: pa.Array, following: pa.Array) -> pa.Array:
-        size, digest, own, changed, near, after = ([] for _ in range(6))
-        for i in range(0, len(texts), 256):
-            a, b = ([x or "" for x in column.slice(i, 256).to_pylist()] for column in (texts, following))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts, following in _paired(batches):
+            a, b = ([x or "" for x in column] for column in (texts, following))
             edited = [_edited(x, y) for x, y in zip(a, b)]
             one, two, three = (fingerprints(pa.array(x, pa.string())) for x in (a, edited, b))
-            size += [len(x) for x in a]
-            digest += [hashlib.sha256(x.encode()).hexdigest() for x in edited]
-            own += [x.tobytes().hex() for x in one]
-            changed += [x.tobytes().hex() for x in two]
-            near += likeness(one, two).tolist()
-            after += likeness(one, three).tolist()
-        return pa.StructArray.from_arrays(
-            [
-                pa.array(size, pa.int64()),
-                *(pa.array(x, pa.string()) for x in (digest, own, changed)),
-                *(pa.array(x, pa.float64()) for x in (near, after)),
-            ],
-            ["n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
-        )
-
-    compute.__annotations__ = {"texts": pa.Array, "following": pa.Array, "return": pa.Array}
-    kind = "n_chars:bigint,edited_sha256:string,fingerprint:string,edited_fingerprint:string,near_edited:double,near_next:double"
-    found = F.arrow_udf(compute, f"struct<{kind}>").asNondeterministic()("text", "next_text")
-    return pairs.select("id", found.alias("f")).select("id", "f.*")
+            columns = [
+                pa.array(ids, pa.int64()),
+                pa.array([len(x) for x in a], pa.int64()),
+                pa.array([hashlib.sha256(x.encode()).hexdigest() for x in edited], pa.string()),
+                pa.array([x.tobytes().hex() for x in one], pa.string()),
+                pa.array([x.tobytes().hex() for x in two], pa.string()),
+                pa.array(likeness(one, two)),
+                pa.array(likeness(one, three)),
+            ]
+            names = ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    kind = "id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    return _ordered(docs, id_col, text_col, ranges).mapInArrow(run, kind).withColumnRenamed("id", id_col)

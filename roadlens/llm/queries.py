@@ -67,7 +67,7 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of each document and of a copy whose last quarter comes from the next document."""
-    return fingerprint.compare_edited(fingerprint.with_next_text(_texts(spark, tables_dir))).withColumnRenamed("id", "doc_id")
+    return fingerprint.compare_edited(_texts(spark, tables_dir))
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

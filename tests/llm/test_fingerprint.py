@@ -28,7 +28,7 @@ def test_paragraphs_are_added_and_taken_away():
 
 @pytest.mark.parametrize("ranges", [1, 7])
 def test_edited_texts(documents, texts, ranges):
-    found = {x.id: x for x in fp.compare_edited(fp.with_next_text(documents, ranges=ranges)).collect()}
+    found = {x.doc_id: x for x in fp.compare_edited(documents, ranges=ranges).collect()}
     ids = sorted(texts)
     assert sorted(found) == ids
     closer = 0
