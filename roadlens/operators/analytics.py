@@ -118,6 +118,26 @@ def segment_traffic_stats(reports: DataFrame) -> DataFrame:
     )
 
 
+def lane_traffic_stats(reports: DataFrame) -> DataFrame:
+    """Per highway, direction, segment, lane and minute: reports, vehicles and mean speed.
+
+    Reports without a lane form rows of their own; speeds that are NULL or
+    negative are left out of the mean.
+    """
+    key = [*SEGMENT_KEY, "lane", "minute"]
+    valid = F.when(F.col("speed") >= 0, F.col("speed").cast("long"))
+    per_vehicle = (
+        reports.withColumn("minute", minute_of(F.col("time")))
+        .groupBy(*key, "vehicle_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(valid).alias("speed_sum"), F.count(valid).alias("speed_n"))
+    )
+    return per_vehicle.groupBy(*key).agg(
+        F.sum("n").alias("reports"),
+        F.count(F.lit(1)).alias("vehicles"),
+        (F.sum("speed_sum").cast("double") / F.sum("speed_n")).alias("mean_speed"),
+    )
+
+
 def approx_distinct_vehicles(reports: DataFrame, *, lg_config_k: int = 14) -> DataFrame:
     """Per highway, direction and segment: exact report count and estimated distinct vehicles.
 
@@ -273,3 +293,11 @@ SELECT CAST(FLOOR(time / 900) * 900 AS BIGINT) AS window_start, highway_id,
 FROM position_reports WHERE speed > 90
 GROUP BY 1, 2
 """
+
+# Reference SQL: traffic per lane, segment and minute.
+LANE_TRAFFIC_STATS_SQL = """
+SELECT highway_id, direction, segment, lane, CAST(FLOOR(time / 60) AS BIGINT) AS minute,
+       COUNT(*) AS reports, COUNT(DISTINCT vehicle_id) AS vehicles,
+       AVG(speed) FILTER (WHERE speed >= 0) AS mean_speed
+FROM position_reports GROUP BY ALL
+"""

@@ -258,6 +258,19 @@ def trip_sessions(reports: DataFrame, *, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
+def trip_speed_fines(
+    reports: DataFrame, *, avg_speed_limit: int = AVG_SPEED_LIMIT, gap: int = SESSION_GAP
+) -> DataFrame:
+    """Trips over the whole road whose average speed exceeds ``avg_speed_limit``.
+
+    A trip of zero duration that covered distance is infinitely fast and fined.
+    """
+    trips = trip_sessions(reports, gap=gap).withColumn(
+        "avg_speed", average_speed(F.col("metres"), F.col("start_time"), F.col("end_time"))
+    )
+    return trips.where(F.col("avg_speed") > F.lit(avg_speed_limit)).select(*AVG_SPEED_FINE_COLUMNS)
+
+
 # Reference SQL over the position_reports table: sessions by a running count
 # of gaps, for testing the bucketed sessionization against another engine.
 ZONE_SESSIONS_SQL = """
@@ -326,3 +339,11 @@ SELECT vehicle_id, highway_id, direction, start_time, end_time, reports, metres,
        max_speed, stopped_reports
 FROM trips
 """
+
+# Reference SQL: trips above 60 mph on average; instant ones that covered distance count as infinitely fast.
+TRIP_SPEED_FINES_SQL = f"""
+SELECT start_time, end_time, vehicle_id, highway_id, direction,
+       COALESCE(avg_speed, CAST('Infinity' AS DOUBLE)) AS avg_speed
+FROM ({TRIP_SESSIONS_SQL}) trips
+WHERE avg_speed > 60 OR (avg_speed IS NULL AND metres > 0)
+"""

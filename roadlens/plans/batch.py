@@ -98,6 +98,16 @@ def segment_traffic_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.segment_traffic_stats(_reports(spark, tables_dir))
 
 
+def lane_traffic_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports, vehicles and mean speed per lane, segment and minute."""
+    return analytics.lane_traffic_stats(_reports(spark, tables_dir))
+
+
+def trip_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips whose average speed over the whole road exceeds the limit."""
+    return sessions.trip_speed_fines(_reports(spark, tables_dir))
+
+
 def approx_distinct_vehicles_per_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct vehicles per highway, direction and segment."""
     return analytics.approx_distinct_vehicles(_reports(spark, tables_dir))

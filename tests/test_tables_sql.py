@@ -24,6 +24,8 @@ CASES = [
     (batch.top_speeders, analytics.TOP_SPEEDERS_SQL),
     (batch.fines_per_vehicle, analytics.FINES_PER_VEHICLE_SQL),
     (batch.segment_traffic_stats, analytics.SEGMENT_TRAFFIC_STATS_SQL),
+    (batch.lane_traffic_stats, analytics.LANE_TRAFFIC_STATS_SQL),
+    (batch.trip_speed_fines, sessions.TRIP_SPEED_FINES_SQL),
     (batch.accident_episodes, analytics.ACCIDENT_EPISODES_SQL),
     (batch.dedupe_reports, quality.DEDUPE_REPORTS_SQL),
     (batch.validate_reports, quality.VALIDATE_REPORTS_SQL),
