@@ -89,8 +89,8 @@ def search(names: np.ndarray, rows: np.ndarray, p: Patterns) -> tuple[np.ndarray
     return starts[same], which[same]
 
 
-def _tables(texts: list[str], window: int) -> list[Patterns]:
-    """Pattern tables of some items; an item of fewer words than ``window`` is one pattern."""
+def _tables(texts: list[str], items: np.ndarray, window: int) -> list[Patterns]:
+    """Pattern tables of the texts of ``items``; a text of fewer words than ``window`` is one pattern."""
     by_length: dict[int, list] = {}
     for part in tx.slices(pa.array(texts, pa.string())):
         found = tx.words(part)
@@ -102,7 +102,7 @@ def _tables(texts: list[str], window: int) -> list[Patterns]:
             else:
                 first = first[rows[first] == rows[first + n - 1]]
             if len(first):
-                by_length.setdefault(n, []).append((found.names[first[:, None] + np.arange(n)], rows[first] + part.first))
+                by_length.setdefault(n, []).append((found.names[first[:, None] + np.arange(n)], items[rows[first] + part.first]))
     return [patterns(*(np.concatenate(x) for x in zip(*own))) for own in by_length.values()]
 
 
@@ -162,8 +162,8 @@ def with_overlap(
     ``hit_words`` are the positions of words inside an occurrence of ``window``
     consecutive words of an item (of the whole item if it is shorter), and
     ``item_ids`` the distinct items that occur, as sorted strings. Null and empty
-    texts have no words; items without words never occur, and those without an id
-    count for ``hit_words`` only. A column called ``name`` is replaced.
+    texts have no words; items without words never occur, those without an id count
+    for ``hit_words`` only, and rows that repeat an id are one item. A column called ``name`` is replaced.
 
     The benchmark is collected in parts of about ``pass_bytes``, and the documents
     are searched once for each part.
@@ -174,8 +174,11 @@ def with_overlap(
     parts = -(-volume // pass_bytes) or 1
     for i in range(parts):
         own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == i).orderBy("id").collect()
-        tables = spark.sparkContext.broadcast(_tables([x.text for x in own], window))
-        found = _overlap(tables, [x.id for x in own] or [None])(F.col(text_col))
+        ids = list(dict.fromkeys(x.id for x in own))
+        number = {x: i for i, x in enumerate(ids)}
+        numbers = np.array([number[x.id] for x in own], np.int64)
+        tables = spark.sparkContext.broadcast(_tables([x.text for x in own], numbers, window))
+        found = _overlap(tables, ids or [None])(F.col(text_col))
         if i:
             checkpoint_root(spark)
             merged = F.struct(

@@ -150,6 +150,7 @@ class Scanner:
         self.sizes = [len(x) for x in names]
         self.automaton = Automaton([np.searchsorted(self.words, x).tolist() for x in names])
         self.phrases = len(phrases)
+        self.shortest = min([RUN_WORDS, *self.sizes[: self.phrases]])
         #: For each state, the phrases that end its strings.
         self.final: list[list[int]] = [[] for _ in self.automaton.link]
         own: dict[int, list[int]] = {}
@@ -219,10 +220,10 @@ def licences(
             code = np.searchsorted(scanner.words, found.names)
             known = scanner.words[np.minimum(code, len(scanner.words) - 1)] == found.names
             at = np.flatnonzero(known)
-            # Consecutive known words of one text; a single one matches nothing.
+            # Consecutive known words of one text; fewer than any phrase has match nothing.
             new = np.flatnonzero((np.diff(at) != 1) | (np.diff(row[at]) != 0)) + 1
             begin, end = np.append(0, new), np.append(new, len(at))
-            long = end - begin > 1
+            long = end - begin >= scanner.shortest
             by_row: dict[int, tuple[list, list]] = {}
             for i, j in zip(begin[long].tolist(), end[long].tolist()):
                 own = int(row[at[i]])

@@ -38,7 +38,7 @@ def plain(texts, items, window):
 @pytest.mark.parametrize("pass_bytes", [8_000_000, 3_000])
 def test_equals_a_plain_search(spark, documents, texts, data_dir, pass_bytes):
     items = spark.read.parquet(f"{data_dir}/sf0.001/benchmark.parquet").select("item_id", "text")
-    own = [(900, "Two words"), (901, "one"), (902, None), (903, "..."), (None, "many words and"), (904, "one")]
+    own = [(900, "Two words"), (901, "one"), (902, None), (903, "..."), (None, "many words and"), (904, "one"), (904, "one"), (904, "Two words")]
     items = items.unionByName(spark.createDataFrame(own, "item_id long, text string"))
     found = with_overlap(documents, items, pass_bytes=pass_bytes, name="kept").select("doc_id", "kept.*").collect()
     got = {x.doc_id: (x.n_words, sorted(x.hit_words), x.item_ids) for x in found}

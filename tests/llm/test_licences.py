@@ -37,6 +37,12 @@ def test_notices_are_recognised_with_a_few_changes(spark):
         assert row.label in {x.label for x in row.f.spans}, row
 
 
+def test_phrases_of_one_word(spark):
+    rows = spark.createDataFrame([("Free, as in MIT or BSD.",)], "text string")
+    found = rows.select(licences(F.col("text"), phrases={"mit": "mit", "bsd": "bsd"}).alias("f")).first().f
+    assert [(x.word, x.label) for x in found.phrases] == [(3, "mit"), (5, "bsd")]
+
+
 def test_automaton_knows_every_run():
     sequences = [[1, 2, 3, 1, 2], [2, 3, 4], [1, 1, 1, 2]]
     runs = {tuple(s[i:j]) for s in sequences for i in range(len(s)) for j in range(i + 1, len(s) + 1)}
