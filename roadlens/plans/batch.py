@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadlens.operators import analytics, detectors, quality, sessions, tracks, zones
+from roadlens.operators import analytics, detectors, journeys, quality, sessions, tracks, zones
 from roadlens.sources import feed, sinks, tables
-from roadlens.workspace import run_folder
+from roadlens.workspace import checkpoint_root, run_folder
 
 
 def speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,6 +124,31 @@ def accident_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.accident_episodes(detectors.accidents(_reports(spark, tables_dir)))
 
 
+def accident_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Other vehicles' speed on the segment of each accident, before it and during it."""
+    checkpoint_root(spark)
+    return journeys.accident_impact(_reports(spark, tables_dir), accident_episodes(spark, tables_dir).checkpoint())
+
+
+def entry_exit_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips between every entry ramp and exit ramp, with their mean travel time."""
+    return journeys.entry_exit_flows(_reports(spark, tables_dir))
+
+
+def penalty_notices(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Writes the notices to send as ``issued`` and those of shared ids as ``held``; returns both.
+
+    Earlier results in ``output_dir`` are replaced.
+    """
+    output_dir = output_dir or run_folder(spark, "penalty_notices")
+    notices = journeys.penalty_notices(_reports(spark, tables_dir)).persist()
+    try:
+        paths = [sinks.write_table(notices.where(F.col("status") == x), output_dir, x) for x in ("issued", "held")]
+    finally:
+        notices.unpersist()
+    return spark.read.schema(notices.schema).parquet(*paths)
+
+
 def dedupe_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct report with its number of copies."""
     return quality.dedupe_reports(_reports(spark, tables_dir))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from roadlens.operators import analytics, detectors, quality, sessions, zones
+from roadlens.operators import analytics, detectors, journeys, quality, sessions, zones
 from roadlens.sources import feed
 from roadlens.plans import batch, outputs
 from tests.oracle import assert_same_rows
@@ -32,6 +32,9 @@ CASES = [
     (batch.shared_transponder_ids, quality.SHARED_TRANSPONDER_IDS_SQL),
     (batch.zone_avg_speed_fines, zones.ZONE_AVG_SPEED_FINES_SQL),
     (batch.zone_pass_stats, zones.ZONE_PASS_STATS_SQL),
+    (batch.entry_exit_flows, journeys.ENTRY_EXIT_FLOWS_SQL),
+    (batch.accident_impact, journeys.ACCIDENT_IMPACT_SQL),
+    (batch.penalty_notices, journeys.PENALTY_NOTICES_SQL),
     (outputs.export_speed_fines_text, outputs.EXPORT_SPEED_FINES_TEXT_SQL),
     (outputs.detect_all_reports, outputs.DETECT_ALL_REPORTS_SQL),
     (outputs.run_telematics_job, outputs.TELEMATICS_JOB_SQL),
