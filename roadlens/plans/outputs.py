@@ -82,6 +82,17 @@ def detect_all(
     return _counts(spark, paths, spark.read.parquet)
 
 
+def decoded_lines(lines: DataFrame) -> DataFrame:
+    """Malformed lines with their text and reason, and decoded reports that some detector looks at."""
+    where = [c for c in ("line_id", "file_id", "file_name", "line_no") if c in lines.columns]
+    malformed = F.col("reason").isNotNull()
+    return feed.keep_where(
+        feed.parse(lines),
+        malformed | _needed_by_detectors(decoded=True),
+        [*[F.col(c) for c in where], F.when(malformed, F.col("line")).alias("line"), F.col("reason"), *feed.decoded_values()],
+    )
+
+
 def telematics_job(
     spark: SparkSession,
     lines_path: str,
@@ -100,20 +111,11 @@ def telematics_job(
     earlier results of the same names.
     """
     lines = feed.read_text_lines(spark, lines_path) if text else spark.read.parquet(lines_path)
-    where = [c for c in ("file_id", "file_name", "line_no") if c in lines.columns]
-    parsed = feed.parse(lines)
     malformed = F.col("reason").isNotNull()
-    # Kept for the four writes: malformed lines with their text, and the
-    # decoded reports some detector looks at, without their text.
-    kept = feed.keep_where(
-        parsed,
-        malformed | _needed_by_detectors(decoded=True),
-        [F.col("line_id"), *[F.col(c) for c in where], F.when(malformed, F.col("line")).alias("line"),
-         F.col("reason"), *feed.decoded_values()],
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = decoded_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sinks.write_table(
-            kept.where(malformed).select("line_id", *where, "line", "reason"),
+            kept.where(malformed).drop(*DETECTOR_COLUMNS),
             output_dir,
             QUARANTINE_RESULT,
         )

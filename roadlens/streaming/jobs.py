@@ -22,10 +22,12 @@ from roadlens import schema
 from roadlens.operators import detectors
 from roadlens.sources import feed, tables
 from roadlens.streaming import replay, steps
+from roadlens.streaming.corrections import CorrectedResults
 from roadlens.streaming.runner import MicroBatchJob
 from roadlens.workspace import run_folder
 
 SLICE_SECONDS = 3600
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _run_slices(
@@ -59,21 +61,27 @@ def _run_slices(
 
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: Optional[int] = None):
-    """Sizes the state of streaming queries started inside the block.
+    """Sizes and places the state of streaming queries started inside the block.
 
     A stateful query fixes its number of state partitions from
     ``spark.sql.shuffle.partitions`` when it first starts and keeps it across
     restarts. The default here is the cluster's parallelism, so a small local
     session does not keep hundreds of nearly empty state stores and a large
-    cluster gets one per core.
+    cluster gets one per core. State is kept in RocksDB, on disk, because it
+    may outgrow the executors' memory.
     """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _starter(writer_factory, spark: SparkSession):
@@ -217,11 +225,12 @@ def ingest_stream(lines: DataFrame, output: str, checkpoint: str):
 
 
 def text_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw feed files dropped into ``folder`` as a stream of lines: ``file_name`` and ``line``.
+    """Raw feed files dropped anywhere under ``folder`` as a stream of lines: ``file_name`` and ``line``.
 
-    Lines end at ``\n`` only, so a carriage return stays in its line.
+    Lines end at ``\n`` only, so a carriage return stays in its line. A
+    byte-order mark at the start of a file is no part of its first line.
     """
-    return spark.readStream.option("lineSep", "\n").text(folder).select(
+    return spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", True).text(folder).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
     )
 
@@ -307,7 +316,7 @@ def stream_avg_speed_fines(spark: SparkSession, tables_dir: str, *, slice_second
 def stream_late_zone_rows(spark: SparkSession, tables_dir: str, *, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """The in-zone reports the streaming average-speed job drops as too late."""
     job = _micro_batch(
-        spark, tables_dir, "stream_late_zone_rows", [steps.avg_speed_fines_step()], slice_seconds=slice_seconds
+        spark, tables_dir, "stream_late_zone_rows", [steps.late_zone_rows_step()], slice_seconds=slice_seconds
     )
     return job.results(steps.LATE_ZONE_ROWS, schema.POSITION_REPORT)
 
@@ -372,3 +381,48 @@ def stream_restart_telematics_job(
         stop_after=lambda index: index % 2 == 0,
     )
     return _three_results(job)
+
+
+# ---------------------------------------------------------------- live text, corrected by late files
+
+
+def start_text_telematics(
+    spark: SparkSession, source: str, folder: str, *, trigger: Optional[dict] = None
+) -> tuple[StreamingQuery, CorrectedResults]:
+    """Starts the three detectors over raw text files arriving in ``source``.
+
+    The returned object reads the current results and the malformed lines.
+    Restarting with the same folder resumes where the last run stopped.
+    """
+    job = CorrectedResults(spark, f"{folder}/job")
+    lines = text_lines_stream(spark, source)
+    writer = lines.writeStream.foreachBatch(job.process).option("checkpointLocation", f"{folder}/checkpoint")
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start(), job
+
+
+def text_telematics(
+    spark: SparkSession, tables_dir: str, *, slice_seconds: int = SLICE_SECONDS, stop_after: Optional[Callable[[int], bool]] = None
+) -> CorrectedResults:
+    """Replays the feed's text files by delivery time through the live job."""
+    folder = run_folder(spark, "stream_text_telematics_job")
+    files = tables.feed_files(spark, tables_dir).select("file_id", "delivered_at")
+    lines = tables.report_lines(spark, tables_dir).join(files, "file_id", "left")
+    rep = replay.stage(
+        spark, lines, F.col("delivered_at"), f"{folder}/input", slice_seconds=slice_seconds, kind=replay.TextReplay
+    )
+
+    def start(interrupt: bool = False) -> StreamingQuery:
+        trigger = {"processingTime": "100 milliseconds"} if interrupt else {"availableNow": True}
+        return start_text_telematics(spark, rep.source, folder, trigger=trigger)[0]
+
+    _run_slices(rep, start, stop_after=stop_after)
+    return CorrectedResults(spark, f"{folder}/job")
+
+
+def stream_text_telematics_job(
+    spark: SparkSession, tables_dir: str, *, slice_seconds: int = SLICE_SECONDS
+) -> DataFrame:
+    """The three results of the live text feed, each row with its result's name."""
+    return text_telematics(spark, tables_dir, slice_seconds=slice_seconds).all_results()

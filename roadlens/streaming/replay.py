@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _MICROS = 1_000_000
@@ -38,24 +38,38 @@ class Replay:
     source: str
     slices: list[int | None]
 
-    def publish(self, index: int) -> None:
-        """Writes slice ``self.slices[index]`` into the source folder."""
+    def _part(self, index: int) -> DataFrame:
         value = self.slices[index]
         if value is None:
-            part = self.table.where(self.arrival.isNull())
-        else:
-            # A range on the arrival time itself, which the scan can use to skip data.
-            start, end = (F.timestamp_micros(F.lit((value + i) * self.slice_seconds * _MICROS)) for i in (0, 1))
-            part = self.table.where((self.arrival >= start) & (self.arrival < end))
-        part.write.mode("overwrite").parquet(f"{self.source}/slice-{index:012d}")
+            return self.table.where(self.arrival.isNull())
+        # A range on the arrival time itself, which the scan can use to skip data.
+        start, end = (F.timestamp_micros(F.lit((value + i) * self.slice_seconds * _MICROS)) for i in (0, 1))
+        return self.table.where((self.arrival >= start) & (self.arrival < end))
+
+    def publish(self, index: int) -> None:
+        """Writes slice ``self.slices[index]`` into the source folder."""
+        self._part(index).write.mode("overwrite").parquet(f"{self.source}/slice-{index:012d}")
 
     def read_stream(self) -> DataFrame:
         """The streaming DataFrame over the published slices."""
         return self.spark.readStream.schema(self.table.schema).parquet(f"{self.source}/slice-*")
 
 
+class TextReplay(Replay):
+    """Replays feed lines (``file_id``, ``line_no``, ``line``) as the text files that they came in.
+
+    Each file begins with a byte-order mark. Readers skip that one, and so keep
+    one that belongs to the first line.
+    """
+
+    def publish(self, index: int) -> None:
+        first = F.row_number().over(Window.partitionBy("file_id").orderBy("line_no")) == 1
+        marked = F.when(first, F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line"))
+        self._part(index).select("file_id", marked.alias("line")).write.mode("overwrite").partitionBy("file_id").text(f"{self.source}/slice-{index:012d}")
+
+
 def stage(
-    spark: SparkSession, table: DataFrame, arrival: Column, folder: str, *, slice_seconds: int = 3600
+    spark: SparkSession, table: DataFrame, arrival: Column, folder: str, *, slice_seconds: int = 3600, kind: type[Replay] = Replay
 ) -> Replay:
     """Prepares ``table`` for replay under ``folder``, in slices of ``arrival`` time.
 
@@ -65,4 +79,4 @@ def stage(
     found = table.select(arrival_slice(arrival, slice_seconds).alias("slice")).distinct().collect()
     dated = sorted(r.slice for r in found if r.slice is not None)
     slices = dated if len(dated) == len(found) and dated else [*dated, None]
-    return Replay(spark, table, arrival, slice_seconds, f"{folder}/source", slices)
+    return kind(spark, table, arrival, slice_seconds, f"{folder}/source", slices)

@@ -7,7 +7,7 @@ its state after the previous batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -133,6 +133,8 @@ SESSION_STATE = StructType(
     ]
 )
 
+FRONTIER_STATE = StructType([StructField("frontier", LongType())])
+
 NO_FRONTIER = -(2**62)
 LATE_ZONE_ROWS = "late_zone_rows"
 COPIES = "_copies"
@@ -285,6 +287,34 @@ def scan_sessions(
     )
 
 
+def _zone_rows(batch: DataFrame, state: DataFrame, spark: SparkSession, in_zone: Column) -> tuple[DataFrame, int]:
+    """The batch's zone rows with their frontier, and the frontier after the batch."""
+    previous = state.agg(F.max("frontier")).first()[0]
+    # One chunk of the arrival order per core of the cluster.
+    items = arrival_items(batch.where(in_zone), spark.sparkContext.defaultParallelism)
+    return with_frontier(items, NO_FRONTIER if previous is None else int(previous))
+
+
+def _late_rows(rows: DataFrame, gap: int, columns: list[str]) -> DataFrame:
+    return expand_copies(rows.where(F.col("time") + F.lit(gap) <= F.col("frontier")), columns)
+
+
+def late_zone_rows_step(
+    *,
+    first_segment: int = schema.FIRST_SEGMENT,
+    last_segment: int = schema.LAST_SEGMENT,
+    gap: int = schema.SESSION_GAP,
+) -> Step:
+    """The rows that the average-speed step drops as late; its state is the frontier alone."""
+    in_zone = F.col("segment").between(F.lit(first_segment), F.lit(last_segment))
+
+    def run(batch: DataFrame, state: DataFrame, spark: SparkSession):
+        rows, frontier_end = _zone_rows(batch, state, spark, in_zone)
+        return {LATE_ZONE_ROWS: _late_rows(rows, gap, batch.columns)}, spark.createDataFrame([(frontier_end,)], FRONTIER_STATE)
+
+    return Step(LATE_ZONE_ROWS, FRONTIER_STATE, run, needs=in_zone)
+
+
 def avg_speed_fines_step(
     *,
     first_segment: int = schema.FIRST_SEGMENT,
@@ -306,15 +336,11 @@ def avg_speed_fines_step(
     unchanged).
     """
     n = last_segment - first_segment + 1
+    in_zone = F.col("segment").between(F.lit(first_segment), F.lit(last_segment))
 
     def run(batch: DataFrame, state: DataFrame, spark: SparkSession):
-        zone = batch.where(F.col("segment").between(first_segment, last_segment))
-        previous = state.agg(F.max("frontier")).first()[0]
-        previous = NO_FRONTIER if previous is None else int(previous)
-        # One chunk of the arrival order per core of the cluster.
-        partitions = spark.sparkContext.defaultParallelism
-        rows, frontier_end = with_frontier(arrival_items(zone, partitions), previous)
-        late = expand_copies(rows.where(F.col("time") + F.lit(gap) <= F.col("frontier")), batch.columns)
+        rows, frontier_end = _zone_rows(batch, state, spark, in_zone)
+        late = _late_rows(rows, gap, batch.columns)
         timely = rows.where(F.col("time") + F.lit(gap) > F.col("frontier")).select(
             *TRIP_KEY, *ARRIVAL[:1], "time", "segment", "position", COPIES, "_chunk", "frontier"
         )
@@ -332,7 +358,6 @@ def avg_speed_fines_step(
         open_sessions = state.where(F.col("vehicle_id").isNotNull())
         return {schema.AVG_SPEED_FINES_RESULT: fines_of(open_sessions, n, avg_speed_limit)}
 
-    in_zone = F.col("segment").between(F.lit(first_segment), F.lit(last_segment))
     return Step(schema.AVG_SPEED_FINES_RESULT, SESSION_STATE, run, flush, needs=in_zone)
 
 
