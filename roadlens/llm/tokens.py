@@ -40,14 +40,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def encoder(path: str) -> Callable[[list[str | None]], list[bytes]]:
     """A function from texts to their ids as little-endian 32-bit integers; null counts as empty.
 
-    Special tokens are neither added nor recognised in the texts. The file must
-    exist on every machine that runs tasks.
+    No special tokens are added; those that a text spells out get their own id. The
+    file must exist on every machine that runs tasks.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     model = library.model
     # A model's alphabet: printable Latin-1 characters stand for their bytes, the next free ones for the rest.
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]

@@ -16,7 +16,6 @@ from roadlens.workspace import run_folder
 @pytest.fixture(scope="module")
 def ids_of(texts, tokenizer):
     library = Tokenizer.from_file(tokenizer)
-    library.encode_special_tokens = True
     return {k: library.encode(x or "", add_special_tokens=False).ids for k, x in texts.items()}
 
 
@@ -27,7 +26,6 @@ def crc(ids):
 def test_encoder_equals_the_library_on_odd_texts(tokenizer, monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_WORDS", 20)
     library = Tokenizer.from_file(tokenizer)
-    library.encode_special_tokens = True
     parts = ["a", "thing.", "don't", "x..", ".", ",", "é", "ßü,", "²", "1,0", "\n", "\t", " ", "", "\u3000", "A.\nB", "日本", "<|endoftext|>", "\x1c", "a\xa0b", "I'm,"]
     rng = random.Random(2)
     texts = [" ".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(5000)]
@@ -35,6 +33,11 @@ def test_encoder_equals_the_library_on_odd_texts(tokenizer, monkeypatch):
     assert got == [np.array(library.encode(x, add_special_tokens=False).ids, "<u4").tobytes() for x in [*texts, ""]]
 
 
+def test_special_tokens_in_a_text_have_their_own_id(tokenizer):
+    got = tokens.encoder(tokenizer)(["one <|endoftext|> two", "a<|endoftext|>"])
+    assert [np.frombuffer(x, "<u4").tolist() for x in got] == [[505, 220, 50256, 734], [64, 50256]]
+
+
 @pytest.mark.parametrize("group", [250_000, 60])
 def test_packing(documents, ids_of, tokenizer, group):
     rows = packing.pack_sequences(documents, tokenizer, capacity=1024, group_pieces=group).collect()
