@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from roadlens.llm import text as tx
 
-#: Lanes of 64 bits that identify the paragraphs, and lanes of 16 bits that measure likeness.
+#: Lanes of 64 bits that identify the paragraphs, and lanes of 32 bits that measure likeness.
 EXACT_LANES = 4
 LIKE_LANES = 128
 SHINGLE_WORDS = 3
@@ -30,7 +30,7 @@ BATCH_TEXTS = 256
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
     """A row of bytes for each text; null counts as empty, which is one empty paragraph."""
-    out = [np.empty((0, 8 * EXACT_LANES + 2 * LIKE_LANES), np.uint8)]
+    out = [np.empty((0, 8 * EXACT_LANES + 4 * LIKE_LANES), np.uint8)]
     for part in tx.slices(texts):
         ends = np.flatnonzero(part.data == 10)
         row = np.searchsorted(part.offsets, ends, "right") - 1
@@ -48,8 +48,8 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
         at = np.concatenate([row[paragraph[whole]], row[short]])
         lane = at * LIKE_LANES + (triple % np.uint64(LIKE_LANES)).astype(np.int64)
         sign = 1.0 - 2.0 * (triple >> np.uint64(63)).astype(np.float64)
-        like = np.bincount(lane, sign, part.rows * LIKE_LANES).astype(np.int64).astype(np.int16).reshape(part.rows, -1)
-        out.append(np.concatenate([exact.astype("<u8").view(np.uint8), like.astype("<i2").view(np.uint8)], axis=1))
+        like = np.bincount(lane, sign, part.rows * LIKE_LANES).astype(np.int64).astype(np.int32).reshape(part.rows, -1)
+        out.append(np.concatenate([exact.astype("<u8").view(np.uint8), like.astype("<i4").view(np.uint8)], axis=1))
     return np.concatenate(out)
 
 
@@ -57,14 +57,14 @@ def combine(one: bytes, other: bytes, sign: int = 1) -> bytes:
     """The fingerprint of both documents' paragraphs together, or with -1 of those left without the other's."""
     split = 8 * EXACT_LANES
     exact = (np.frombuffer(x[:split], "<u8") for x in (one, other))
-    like = (np.frombuffer(x[split:], "<u2") for x in (one, other))
+    like = (np.frombuffer(x[split:], "<u4") for x in (one, other))
     change = np.add if sign > 0 else np.subtract
     return change(*exact).tobytes() + change(*like).tobytes()
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """From 0 to 1 for each pair of rows: 1 for equal fingerprints, else the cosine of their counts."""
-    a, b = (np.ascontiguousarray(x[:, 8 * EXACT_LANES :]).view("<i2").astype(np.float64) for x in (one, other))
+    a, b = (np.ascontiguousarray(x[:, 8 * EXACT_LANES :]).view("<i4").astype(np.float64) for x in (one, other))
     size = np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
     cosine = np.divide((a * b).sum(axis=1), size, out=np.zeros(len(a)), where=size > 0)
     return np.where((one == other).all(axis=1), 1.0, np.clip(cosine, 0.0, 1.0))

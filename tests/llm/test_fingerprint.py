@@ -26,6 +26,14 @@ def test_paragraphs_are_added_and_taken_away():
     assert fp.combine(whole, first, -1) == rest
 
 
+def test_long_texts_of_one_word_are_alike():
+    found = fp.fingerprints(pa.array(["word " * 40_000, "word " * 30_000, "word " * 20_000 + "\n" + "word " * 20_000], pa.string()))
+    assert fp.likeness(found[:1], found[1:2])[0] > 0.99
+    assert fp.likeness(found[:1], found[2:])[0] > 0.99
+    half = prints("word " * 20_000)[0]
+    assert fp.combine(half, half) == found[2].tobytes()
+
+
 @pytest.mark.parametrize("ranges", [1, 7])
 def test_edited_texts(documents, texts, ranges):
     found = {x.doc_id: x for x in fp.compare_edited(documents, ranges=ranges).collect()}
