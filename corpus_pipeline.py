@@ -19,16 +19,16 @@ TOKENIZER = "byte_bpe_50k.json"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and those without letters.
+    """Name each document's language anew, and drop those in none: null texts and those without letters.
 
-    The language models are trained on the documents' own labels; without any
-    label, no document can be told and all go that have no letters only.
+    The language models are trained on the documents' own labels, and what they find
+    replaces missing and wrong ones. Without any label the languages stay unnamed.
     """
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language_id.detect(F.col("text"), model))
-    return found.where(F.col("_found.lang") != language_id.UNKNOWN).drop("_found")
+    return found.where(F.col("_found.lang") != language_id.UNKNOWN).withColumn("lang", F.col("_found.lang")).drop("_found")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

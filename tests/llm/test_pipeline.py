@@ -60,6 +60,20 @@ def test_texts_in_no_language_go(spark, folder, docs):
     assert dropped(unlabelled, STAGES["language"](spark, unlabelled, folder)) == {1}
 
 
+def test_missing_and_wrong_languages_are_replaced(spark, folder, data_dir):
+    """Some labels of the documents are taken away or swapped for the test."""
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").where("lang is not null and n_chars > 200")
+    right = {x.doc_id: x.lang for x in docs.collect()}
+    languages = sorted(set(right.values()))
+    label = {k: languages[languages.index(x) - 1] if k % 10 == 1 else x for k, x in right.items() if k % 5}
+    rows = [(x.doc_id, x.text, label.get(x.doc_id)) for x in docs.collect()]
+    found = STAGES["language"](spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), folder).collect()
+    spoiled = [x for x in found if label.get(x.doc_id) != right[x.doc_id]]
+    assert len(languages) > 1 and len(found) == len(rows)
+    assert sum(x.lang == right[x.doc_id] for x in found) > 0.95 * len(found)
+    assert sum(x.lang == right[x.doc_id] for x in spoiled) > 0.9 * len(spoiled)
+
+
 def test_one_document_of_each_group_stays(spark, folder, docs):
     found = STAGES["near duplicates"](spark, docs, folder)
     assert dropped(docs, found) == {5, 7, FIRST + 1, FIRST + 2}
