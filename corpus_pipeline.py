@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm import decontaminate, language_id, near_dedup, packing, pii
+from roadlens.llm.storage import saved
 from roadlens.llm.tokens import tokenizer_path
 from roadlens.sources.tables import read_table
 from roadlens.workspace import run_folder
@@ -34,15 +35,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Of rows that repeat an id one stays; all rows without an id stay.
+    Rows have numbers of their own here, as ids may be missing or repeated. They are
+    stored, since a second run of the same plan could number the rows differently.
     """
-    found = near_dedup.near_duplicates(docs)
-    kept = docs.join(found.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    again = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 and doc_id is not null").select("doc_id")
-    if again.isEmpty():
-        return kept
-    one = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(again, "doc_id", "left_anti").unionByName(one).select(docs.columns)
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = near_dedup.near_duplicates(rows, id_col="_row").select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = found.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    copies = found.join(first.select("first._row"), "_row", "left_anti")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

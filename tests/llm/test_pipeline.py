@@ -28,7 +28,7 @@ def folder(spark, data_dir):
         "Write to someone@example.org about the meeting in the town hall on monday.",
     ]
     rows = [(i, x, ("en", None)[i % 2], (None, "web")[i % 2], None, 5, "x", True) for i, x in enumerate(texts)]
-    rows += [rows[-1], (None, STORY, None, None, None, None, None, None)]
+    rows += [rows[-1], *((None, x, None, None, None, None, None, None) for x in (STORY, "Words that no other row has."))]
     kinds = "doc_id long, text string, lang string, source string, n_chars long, id int, overlap string, kept boolean"
     path = tempfile.mkdtemp(prefix="run-")
     spark.createDataFrame(rows, kinds).write.parquet(f"{path}/documents.parquet")
@@ -81,6 +81,13 @@ def test_one_document_of_each_group_stays(spark, folder, docs):
     assert None in ids(found)
 
 
+def test_rows_are_told_apart_by_more_than_their_ids(spark, folder):
+    one, two = "Nobody had seen the lighthouse keeper since spring.", "Seven boats left the harbour before the storm."
+    rows = [(3, STORY), (2, STORY), (2, one), (2, one), (None, STORY), (None, two), (None, two), (None, None)]
+    found = STAGES["near duplicates"](spark, spark.createDataFrame(rows, "doc_id long, text string"), folder).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(2, STORY), (2, one), (None, two), (None, None)], key=str)
+
+
 def test_leaks_go(spark, folder, docs):
     assert dropped(docs, STAGES["benchmark leaks"](spark, docs, folder)) == {FIRST + 3}
 
