@@ -1,10 +1,8 @@
-"""Passages that occur more than once in a corpus, found by sparse prefix doubling.
+"""Passages that occur more than once in a corpus, found by grouping stretches of positions.
 
-A suffix array that only has to tell repeats of ``length`` bytes apart need not
-rank every position down to the end: ranks of growing prefixes do, and positions
-whose prefix is unique drop out early. Sorting every byte position of a corpus
-would move many times its size, so positions are ranked in stretches. Within each
-window of ``length`` bytes the smallest fingerprint of a shorter string, the
+Sorting every byte position of a corpus by what follows it would move many times its
+size, so positions are compared in stretches. Within each window of ``length``
+bytes the smallest fingerprint of a shorter string, the
 window's anchor, stands for it; equal windows have equal anchors. Consecutive
 windows with one anchor form a stretch. A round groups the stretches by anchor:
 
