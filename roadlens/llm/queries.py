@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import decontaminate, fingerprint, language_id, licences, near_dedup, packing, pii, repeats, token_store, url_filter
+from roadlens.llm import bpe, decontaminate, fingerprint, language_id, licences, near_dedup, packing, pii, repeats, resample, token_store, url_filter
 from roadlens.llm.tokens import tokenizer_path
 from roadlens.sources.tables import read_table
 from roadlens.workspace import run_folder
@@ -116,3 +116,20 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_folder(spark, "tokens")
     token_store.write_tokens(_texts(spark, tables_dir), path, tokenizer_path(TOKENIZER), end_id=0)
     return token_store.read_tokens(spark, path, with_ids=False)
+
+
+def encoded_and_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of each document and the text that they decode to, as counts and hashes."""
+    path = tokenizer_path(TOKENIZER)
+    ids = _texts(spark, tables_dir).select("doc_id", bpe.encoded(F.col("text"), path).alias("ids"))
+    return ids.select("doc_id", "ids", bpe.decoded(F.col("ids"), path).alias("decoded")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of all documents for likeness to the benchmark's texts, and ranks of the 5 % drawn by them."""
+    return resample.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
