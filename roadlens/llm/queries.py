@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import bpe, decontaminate, fingerprint, language_id, licences, near_dedup, packing, pii, repeats, resample, token_store, url_filter
+from roadlens.llm import bpe, collocations, decontaminate, fingerprint, language_id, licences, near_dedup, packing, pii, repeats, resample, token_store, url_filter
 from roadlens.llm.tokens import tokenizer_path
 from roadlens.sources.tables import read_table
 from roadlens.workspace import run_folder
@@ -133,3 +133,8 @@ def encoded_and_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of all documents for likeness to the benchmark's texts, and ranks of the 5 % drawn by them."""
     return resample.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stick together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))

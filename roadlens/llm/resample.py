@@ -37,8 +37,6 @@ _P1, _P2, _P3, _P4, _P5 = (
     np.uint64(x)
     for x in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 )
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 
 
 def _turn(x: np.ndarray, bits: int) -> np.ndarray:
@@ -133,7 +131,7 @@ def _features(part: tx.Slice, longest: int, buckets: int) -> Iterator[tuple[np.n
     # Words one space apart, so that every run of words is a string of its own.
     keep = inside.copy()
     keep[1:] |= inside[:-1]
-    line = np.where(inside, _LOWER[part.data], np.uint8(32))[keep]
+    line = np.where(inside, tx.LOWER[part.data], np.uint8(32))[keep]
     ends = np.flatnonzero(line == 32)
     starts = np.concatenate([[0], ends[:-1] + 1]) if len(ends) else ends
     last_bytes = np.flatnonzero(inside[:-1] & ~inside[1:])

@@ -35,6 +35,8 @@ LOWER_VALUES = BYTE_VALUES.copy()
 LOWER_VALUES[ord("A") : ord("Z") + 1] = BYTE_VALUES[ord("a") : ord("z") + 1]
 
 _byte = np.arange(256)
+#: Each byte, with A-Z as a-z.
+LOWER = np.where((_byte >= 65) & (_byte <= 90), _byte + 32, _byte).astype(np.uint8)
 #: Bytes of words made of digits, letters and everything beyond ASCII.
 ALPHANUMERIC = ((_byte >= 48) & (_byte <= 57)) | ((_byte | 32) >= 97) & ((_byte | 32) <= 122) | (
     _byte >= 128
