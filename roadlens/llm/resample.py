@@ -31,7 +31,7 @@ from roadlens.llm.storage import saved
 BUCKETS = 10_000
 LONGEST = 3
 #: Words whose n-grams share one table.
-BLOCK_WORDS = 200_000
+BLOCK_WORDS = 50_000
 
 _P1, _P2, _P3, _P4, _P5 = (
     np.uint64(x)
@@ -103,7 +103,7 @@ def intern(strings: Strings, starts: np.ndarray, lengths: np.ndarray, buckets: i
     """Gives equal strings one slot. All occurrences probe the table together, step by step."""
     size = 1 << max(4, int(2 * len(starts)).bit_length())
     keys = strings.keys(starts, lengths)
-    owner = np.full(size, -1, np.int64)  # the occurrence that a slot was made for
+    owner = np.full(size, -1, np.int32)  # the occurrence that a slot was made for
     place = (keys & np.uint64(size - 1)).astype(np.int64)
     left = np.arange(len(starts))
     while len(left):
@@ -121,8 +121,9 @@ def intern(strings: Strings, starts: np.ndarray, lengths: np.ndarray, buckets: i
     number[used] = np.arange(len(used))
     slots = number[place]
     first = owner[used]
-    found = [crc32(strings.get(a, n)) % buckets for a, n in zip(starts[first].tolist(), lengths[first].tolist())]
-    return Table(slots, np.array(found, np.int64), np.bincount(slots, minlength=len(used)))
+    data, ends = strings.data.tobytes(), starts + lengths
+    found = [crc32(data[a:b]) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+    return Table(slots, np.array(found, np.int64) % buckets, np.bincount(slots, minlength=len(used)))
 
 
 def _features(part: tx.Slice, longest: int, buckets: int) -> Iterator[tuple[np.ndarray, int, Table]]:
