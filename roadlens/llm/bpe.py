@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -21,12 +22,14 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Words whose ids a worker remembers before it starts afresh (about 200 bytes each).
-CACHE_WORDS = 500_000
+#: Words, and strings between spaces, whose ids a worker remembers before it starts afresh (about 150 bytes each).
+CACHE_WORDS = 150_000
 #: Bytes from which a word counts as long.
 LONG_WORD = 100
 
 _NEVER = 1 << 40
+#: A space that does not stand between two other characters that are no white space.
+_ODD_SPACE = regex.compile(r" (?!\S)|(?<!\S) ")
 
 
 def _newer_characters(splits: Callable[[str], list]) -> str:
@@ -40,6 +43,17 @@ def _newer_characters(splits: Callable[[str], list]) -> str:
     return "".join(x for x in young if len(splits("a" + x)) > 1 and len(splits("1" + x)) > 1)
 
 
+def _word_pattern(others: str) -> regex.Pattern:
+    """Words of a text, with the letters and digits in ``others`` taken for neither."""
+    codes = np.array([ord(x) for x in others], np.int64)
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1) if len(codes) else []
+    less = "".join(f"{chr(x[0])}-{chr(x[-1])}" for x in runs)
+    less = f"--[{less}]" if less else ""
+    return regex.compile(
+        rf"(?V1)'(?:s|t|re|ve|m|ll|d)| ?[\p{{L}}{less}]+| ?[\p{{N}}{less}]+| ?[^\s[\p{{L}}\p{{N}}{less}]]+|\s+(?!\S)|\s+"
+    )
+
+
 class Vocabulary:
     """Merges, tokens and word pattern of a byte-level BPE file of the ``tokenizers`` library."""
 
@@ -62,47 +76,49 @@ class Vocabulary:
         for character, byte in byte_of.items():
             self.byte_ids[byte] = ids[character]
         merges = [x if isinstance(x, list) else x.split(" ") for x in model["merges"]]
-        #: The rank of a pair of ids, and the id that each rank makes.
-        self.ranks = {ids[a] << 32 | ids[b]: rank for rank, (a, b) in enumerate(merges)}
+        #: For each id, the rank of the pair that it makes with the next id; and the new id for each rank.
+        self.ranks: list[dict[int, int]] = [{} for _ in range(max(ids.values()) + 1)]
+        for rank, (a, b) in enumerate(merges):
+            self.ranks[ids[a]][ids[b]] = rank
         self.made = [ids[a + b] for a, b in merges]
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
         newer = _newer_characters(Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str)
-        newer = f"--[{newer}]" if newer else ""
-        letter, digit = rf"[\p{{L}}{newer}]", rf"[\p{{N}}{newer}]"
-        self._words = regex.compile(
-            rf"(?V1)'(?:s|t|re|ve|m|ll|d)| ?{letter}+| ?{digit}+| ?(?:(?!{letter}|{digit})\S)+|\s+(?!\S)|\s+"
-        )
+        self._newer = frozenset(newer)
+        self._words = _word_pattern("")
+        #: The same for texts with newer characters; it is slower.
+        self._careful_words = _word_pattern(newer)
         longest_first = sorted(self.special, key=len, reverse=True)
         self._split = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.special else None
-        self._known: dict[str, list[int]] = {}
+        self._known_words: dict[str, bytes] = {}
+        self._known_strings: dict[str, bytes] = {}
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of one word."""
         parts = [self.byte_ids[x] for x in word]
         if len(parts) >= LONG_WORD:
             return self._merge_long(parts)
-        rank_of, made = self.ranks.get, self.made
-        ranks = [rank_of(a << 32 | b, _NEVER) for a, b in zip(parts, parts[1:])]
+        rank_of, made = self.ranks, self.made
+        ranks = [rank_of[a].get(b, _NEVER) for a, b in zip(parts, parts[1:])]
         while ranks and (lowest := min(ranks)) < _NEVER:
             at = ranks.index(lowest)
-            parts[at] = made[lowest]
+            parts[at] = new = made[lowest]
             del parts[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rank_of(parts[at - 1] << 32 | parts[at], _NEVER)
+                ranks[at - 1] = rank_of[parts[at - 1]].get(new, _NEVER)
             if at < len(ranks):
-                ranks[at] = rank_of(parts[at] << 32 | parts[at + 1], _NEVER)
+                ranks[at] = rank_of[new].get(parts[at + 1], _NEVER)
         return parts
 
     def _merge_long(self, parts: list[int]) -> list[int]:
         """The same from a heap of pairs and links between the parts that are left."""
-        rank_of, end = self.ranks.get, len(parts)
+        rank_of, end = self.ranks, len(parts)
         after, before = [*range(1, end + 1)], [*range(-1, end - 1)]
         heap: list[tuple[int, int]] = []
 
         def offer(at: int) -> None:
             if at >= 0 and after[at] < end:
-                rank = rank_of(parts[at] << 32 | parts[after[at]])
+                rank = rank_of[parts[at]].get(parts[after[at]])
                 if rank is not None:
                     heapq.heappush(heap, (rank, at))
 
@@ -111,7 +127,7 @@ class Vocabulary:
         while heap:
             rank, at = heapq.heappop(heap)
             gone = after[at]
-            if parts[at] < 0 or gone >= end or rank_of(parts[at] << 32 | parts[gone]) != rank:
+            if parts[at] < 0 or gone >= end or rank_of[parts[at]].get(parts[gone]) != rank:
                 continue  # one of the two has been merged since
             parts[at], parts[gone], after[at] = self.made[rank], -1, after[gone]
             if after[at] < end:
@@ -120,23 +136,43 @@ class Vocabulary:
             offer(before[at])
         return [x for x in parts if x >= 0]
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text; special tokens that it spells out get their own id, none are added."""
-        known, ids = self._known, []
+    def _encode_words(self, text: str) -> bytes:
+        known, out = self._known_words, []
+        words = self._words if self._newer.isdisjoint(text) else self._careful_words
+        for word in words.findall(text):
+            own = known.get(word)
+            if own is None:
+                own = array("i", self.merge(word.encode())).tobytes()
+                if len(word) < LONG_WORD:
+                    if len(known) >= CACHE_WORDS:
+                        known.clear()
+                    known[word] = own
+            out.append(own)
+        return b"".join(out)
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as 32-bit integers; special tokens that it spells out get their own id, none are added."""
+        known, out = self._known_strings, []
         for piece in self._split.split(text) if self._split else [text]:
             if piece in self.special:
-                ids.append(self.special[piece])
+                out.append(array("i", [self.special[piece]]).tobytes())
+                continue
+            if _ODD_SPACE.search(piece):
+                out.append(self._encode_words(piece))
                 continue
-            for word in self._words.findall(piece):
-                own = known.get(word)
+            # A word always begins at a single space, so what lies between two is encoded by itself.
+            first, *strings = piece.split(" ")
+            out.append(self._encode_words(first))
+            for string in strings:
+                own = known.get(string)
                 if own is None:
-                    own = self.merge(word.encode())
-                    if len(own) < LONG_WORD:
+                    own = self._encode_words(" " + string)
+                    if len(string) < LONG_WORD:
                         if len(known) >= CACHE_WORDS:
                             known.clear()
-                        known[word] = own
-                ids += own
-        return ids
+                        known[string] = own
+                out.append(own)
+        return b"".join(out)
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids, special tokens included; bytes that are no UTF-8 show as U+FFFD."""
@@ -153,16 +189,17 @@ def encoded(text: Column, path: str) -> Column:
     """Token ids of a text column as ``array<int>``; null and empty texts have none.
 
     ``path`` is a tokenizer file that exists on every machine that runs tasks. A row
-    depends on its own text alone. A text needs about 40 bytes of memory a character
+    depends on its own text alone. A text needs about 60 bytes of memory a character
     while it is encoded.
     """
 
     def run(texts: pa.Array) -> pa.Array:
         own = vocabulary(path)
-        ids = [np.array(own.encode(x or ""), np.int32) for x in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int64)
-        # Spark takes lists with 32-bit offsets; a batch is far below that.
-        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        ids, offsets = bytearray(), [0]
+        for text in texts:
+            ids += own.encode(text.as_py() or "")
+            offsets.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(run, "array<int>").asNondeterministic()(text)
@@ -173,7 +210,8 @@ def decoded(ids: Column, path: str) -> Column:
 
     def run(lists: pa.Array) -> pa.Array:
         own = vocabulary(path)
-        return pa.array((None if x is None else own.decode(x) for x in lists.to_pylist()), pa.string())
+        # One row at a time, as Python's integers take much more memory than Arrow's.
+        return pa.array([own.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in lists], pa.string())
 
     run.__annotations__ = {"lists": pa.Array, "return": pa.Array}
     return F.arrow_udf(run, "string").asNondeterministic()(ids)

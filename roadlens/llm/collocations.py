@@ -34,7 +34,7 @@ SLACK = 0.5
 
 BITS = 1 << 27
 #: Occurrences that a worker sorts at a time.
-BUFFER = 4_000_000
+BUFFER = 3_000_000
 _BITMAP_BITS = 8 * 4096  # of Spark's bitmap functions
 
 _byte = np.arange(256)
@@ -101,25 +101,69 @@ def _lang_names(langs: pa.Array) -> np.ndarray:
     return names[coded.indices.to_numpy()]
 
 
-def _tally(docs: DataFrame, longest: int, pick: Callable[[_Phrases], Iterable[np.ndarray]]) -> DataFrame:
-    """``name`` and ``n``: how often the phrases that ``pick`` gives for a slice occur."""
+def _counted(names: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each name once, in order, and how often it comes up, or the sum of its counts."""
+    if counts is None:
+        names.sort()
+    else:
+        order = np.argsort(names)
+        names, counts = names[order], counts[order]
+    new = np.ones(len(names), bool)
+    new[1:] = names[1:] != names[:-1]
+    first = np.flatnonzero(new)
+    if counts is None:
+        return names[first], np.diff(first, append=len(names))
+    return names[first], np.add.reduceat(counts, first) if len(first) else counts
 
-    def combined(held: list[np.ndarray]) -> pa.RecordBatch:
-        names, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *held]), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(counts)], ["name", "n"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally(docs: DataFrame, longest: int, least: int, pick: Callable[[_Phrases], Iterable[np.ndarray]]) -> DataFrame:
+    """The ``name`` of each phrase that ``pick`` gives at least ``least`` times for the slices of all texts.
+
+    Nearly every name is a rare one, so names travel in arrays, one row for each part of
+    their range, rather than in rows of their own.
+    """
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = max(8, (16 * partitions).bit_length())
+
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        names, counts = _counted(np.concatenate([np.empty(0, np.uint64), *held]))
+        part = names >> np.uint64(64 - bits)
+        first = np.flatnonzero(np.diff(part, prepend=np.uint64(1 << bits)))
+        offsets = np.append(first, len(names)).astype(np.int32)
+        columns = [
+            pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets * x.itemsize), pa.py_buffer(x)])
+            for x in (names, counts.astype(np.int32))
+        ]
+        return pa.RecordBatch.from_arrays([pa.array(part[first].astype(np.int32)), *columns], ["part", "names", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
             langs = _lang_names(batch.column(0))
             for part in tx.slices(batch.column(1)):
                 held += pick(_Phrases(part, langs, longest))
                 if sum(map(len, held)) >= BUFFER:
-                    yield combined(held)
+                    yield packed(held)
                     held = []
-        yield combined(held)
+        yield packed(held)
+
+    def frequent(names: list[bytes], counts: list[bytes]) -> pa.RecordBatch:
+        found, total = _counted(np.frombuffer(b"".join(names), np.uint64), np.frombuffer(b"".join(counts), np.int32).astype(np.int64))
+        return pa.RecordBatch.from_arrays([pa.array(found[total >= least].view(np.int64))], ["name"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, names, counts = None, [], []
+        for batch in batches:
+            for part, *own in zip(*(x.to_pylist() for x in batch.columns)):
+                if part != now:
+                    yield frequent(names, counts)
+                    now, names, counts = part, [], []
+                names.append(own[0])
+                counts.append(own[1])
+        yield frequent(names, counts)
 
-    return docs.mapInArrow(run, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
+    parts = docs.mapInArrow(count, "part int, names binary, counts binary")
+    return parts.repartition("part").sortWithinPartitions("part").mapInArrow(merge, "name long")
 
 
 def _frequent_names(docs: DataFrame, min_count: int, longest: int, sample: float) -> DataFrame:
@@ -131,7 +175,7 @@ def _frequent_names(docs: DataFrame, min_count: int, longest: int, sample: float
             yield found.names(n)[found.whole(n)]
 
     least = max(2, int(min_count * sample * SLACK))
-    known = Bitmap.of(_tally(docs.sample(sample, 42), longest, short).where(F.col("n") >= least))
+    known = Bitmap.of(_tally(docs.sample(sample, 42), longest, least, short))
     before, found = None, None
     while True:
         now = context.broadcast(known)
@@ -141,7 +185,7 @@ def _frequent_names(docs: DataFrame, min_count: int, longest: int, sample: float
             for n, here in slice_.possible(now.value):
                 yield slice_.names(n)[here & ~next(counted)[1] if counted else here]
 
-        frequent = saved(_tally(docs, longest, possible).where(F.col("n") >= min_count).select("name"), "frequent")
+        frequent = saved(_tally(docs, longest, min_count, possible), "frequent")
         found = frequent if found is None else found.unionByName(frequent)
         # The longest phrases, whose names are negative, lead to no others.
         grown = Bitmap(known.data | Bitmap.of(frequent.where("name >= 0")).data)
@@ -183,7 +227,7 @@ def phrase_counts(
         for batch in batches:
             langs = batch.column(0)
             names_of_langs = _lang_names(langs)
-            for part in tx.slices(batch.column(1), 8 * tx.SLICE_BYTES):
+            for part in tx.slices(batch.column(1), 2 * tx.SLICE_BYTES):
                 found = _Phrases(part, names_of_langs, longest)
                 rows = found.words.rows() + part.first
                 yield row(langs, part.first + np.arange(part.rows), pa.nulls(part.rows, pa.string()), 0, np.diff(found.words.first))

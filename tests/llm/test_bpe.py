@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,15 +18,19 @@ def library(tokenizer):
     return Tokenizer.from_file(tokenizer)
 
 
+def ids_of(vocabulary, text):
+    return np.frombuffer(vocabulary.encode(text), np.int32).tolist()
+
+
 def test_ids_equal_the_library_on_random_texts(tokenizer, library, monkeypatch):
     monkeypatch.setattr(bpe, "CACHE_WORDS", 50)
     own = bpe.Vocabulary(tokenizer)
     rng = random.Random(4)
-    parts = ["the ", "don't", "I'LL", "'s", "  ", "\n", "\t ", "é", "ß", "²", "Ⅷ", "12", "٣", "日本", "　", "!?", "<|endoftext|>", "<|endof", "\x1c", "\xa0", "՘", "Ᲊ", "\U000105c0", "👍🏽", "a"]
+    parts = ["the ", " ", " ", "don't", "I'LL", "'s", "  ", "\n", "\t ", "é", "ß", "²", "Ⅷ", "12", "٣", "日本", "　", "!?", "<|endoftext|>", "<|endof", "\x1c", "\xa0", "՘", "Ᲊ", "\U000105c0", "👍🏽", "a"]
     for _ in range(3000):
         text = "".join(rng.choices(parts, k=rng.randrange(12)))
         ids = library.encode(text, add_special_tokens=False).ids
-        assert own.encode(text) == ids, text
+        assert ids_of(own, text) == ids, text
         assert own.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
@@ -34,7 +39,7 @@ def test_long_words_have_the_same_ids(tokenizer, library, length):
     rng = random.Random(length)
     for letters in ("ab", "thesandier", "a", "=-"):
         text = "".join(rng.choices(letters, k=length))
-        assert bpe.vocabulary(tokenizer).encode(text) == library.encode(text, add_special_tokens=False).ids
+        assert ids_of(bpe.vocabulary(tokenizer), text) == library.encode(text, add_special_tokens=False).ids
 
 
 def test_half_a_character_decodes_as_in_the_library(tokenizer, library):
