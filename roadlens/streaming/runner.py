@@ -2,13 +2,17 @@
 
 Some detectors need state that Spark's built-in stateful operators cannot
 express, such as a frontier shared by all keys. They run as *steps* inside
-``foreachBatch``. A step turns one micro-batch and its state after the
-previous batch into result rows and its new state. The runner stores both
-under the job folder, keyed by the batch id Spark assigns:
+``foreachBatch``. A step turns one micro-batch and what it remembers of the
+earlier ones into result rows and the changes of its state. The runner stores
+them under the job folder, keyed by the batch id Spark assigns:
 
-    <folder>/results/<name>/batch=<id>   rows of a result emitted by that batch
-    <folder>/state/<step>/batch=<id>     the step's state after that batch
-    <folder>/ledger/batch=<id>           one row once the batch is complete
+    <folder>/results/<name>/batch=<id>    rows of a result emitted by that batch
+    <folder>/state/<step>/batch=<id>      state of the keys that the batch changed
+    <folder>/progress/<step>/batch=<id>   one row once the step has done the batch
+
+A key's state is its latest row. So a batch writes as much as it changes, however
+many keys there are; every ``WHOLE_EVERY`` batches a step writes the state of all
+keys, and earlier changes are no longer read.
 
 Spark re-runs a batch that did not commit with the same id and the same
 input, and the runner overwrites that batch's folders, so every result row
@@ -20,33 +24,68 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from functools import reduce
-from typing import Callable, Optional
+from typing import Callable, NamedTuple, Optional
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from roadlens.workspace import checkpoint_root
 
 FINAL = "final"
+#: Batches after which a step writes the state of all its keys.
+WHOLE_EVERY = 16
+#: A finished batch, the batch that last wrote all keys, and the step's number.
+PROGRESS = StructType([StructField(name, LongType()) for name in ("batch_id", "first", "number")])
+
+
+class State(NamedTuple):
+    """What a step remembers: the changes since all keys were last written, and one number.
+
+    ``changes`` has the state's columns and the ``batch`` that wrote each row. If
+    ``whole``, the step has to return the state of all keys and not of changed ones only.
+    """
+
+    changes: DataFrame
+    number: Optional[int]
+    whole: bool = False
+
+    def latest(self, key: list[str], wanted: Optional[Column] = None) -> DataFrame:
+        """The current row of each key; ``wanted`` filters the changes where they are read.
+
+        It must keep a key's latest row if it keeps an earlier one.
+        """
+        rows = self.changes if wanted is None else self.changes.where(wanted)
+        columns = [c for c in rows.columns if c != "batch"]
+        newest = rows.groupBy(*key).agg(F.max_by(F.struct(*columns), "batch").alias("row"))
+        return newest.select("row.*")
+
+
+class Done(NamedTuple):
+    """What a step made of a batch: rows by result name, state of changed keys, and its number."""
+
+    results: dict[str, DataFrame]
+    changes: Optional[DataFrame] = None
+    number: Optional[int] = None
 
 
 @dataclass
 class Step:
     """One stateful stage of a micro-batch job.
 
-    ``run(batch, state, spark) -> (results, new_state)`` where ``results`` maps
-    result names to DataFrames; ``flush(state, spark) -> results`` at the end
-    of input. ``state_schema`` describes the state, which is empty before the
-    first batch. ``needs`` selects the input rows the step looks at (all when
-    None); a job reads only the rows some step needs.
+    ``run(batch, state, spark)`` returns what is ``Done``; ``flush(state, spark)``
+    returns final results at the end of input. ``state_schema`` describes the rows of
+    the state, or is None for a step that keeps a number at most. ``needs`` selects
+    the input rows the step looks at (all when None); a job reads only the rows some
+    step needs.
     """
 
     name: str
-    state_schema: StructType
-    run: Callable[[DataFrame, DataFrame, SparkSession], tuple[dict[str, DataFrame], DataFrame]]
-    flush: Optional[Callable[[DataFrame, SparkSession], dict[str, DataFrame]]] = None
+    state_schema: Optional[StructType]
+    run: Callable[[DataFrame, State, SparkSession], Done]
+    flush: Optional[Callable[[State, SparkSession], dict[str, DataFrame]]] = None
     needs: Optional[Column] = None
 
 
@@ -55,6 +94,7 @@ class MicroBatchJob:
     spark: SparkSession
     folder: str
     steps: list[Step] = field(default_factory=list)
+    _last: dict[str, Row] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         checkpoint_root(self.spark)
@@ -74,44 +114,62 @@ class MicroBatchJob:
     def _path(self, kind: str, step: str, batch) -> str:
         return f"{self.folder}/{kind}/{step}/batch={batch}"
 
-    def state(self, step: Step, batch_id: int) -> DataFrame:
-        if batch_id < 0:
-            return self.spark.createDataFrame([], step.state_schema)
-        return self.spark.read.schema(step.state_schema).parquet(self._path("state", step.name, batch_id))
+    def _progress(self, step: Step, batch_id: int) -> Row:
+        """The row of a finished batch; the last one is remembered."""
+        known = self._last.get(step.name)
+        if known is None or known.batch_id != batch_id:
+            known = self.spark.read.schema(PROGRESS).parquet(self._path("progress", step.name, batch_id)).first()
+        return known
+
+    def state(self, step: Step, batch_id: int) -> State:
+        """The step's state after a batch; empty before the first one, -1."""
+        last = self._progress(step, batch_id) if batch_id >= 0 else Row(first=0, number=None)
+        shape = StructType([*(step.state_schema or StructType()).fields, StructField("batch", LongType())])
+        if batch_id < 0 or step.state_schema is None:
+            changes = self.spark.createDataFrame([], shape)
+        else:
+            paths = [self._path("state", step.name, i) for i in range(last["first"], batch_id + 1)]
+            root = f"{self.folder}/state/{step.name}"
+            changes = self.spark.read.schema(shape).option("basePath", root).parquet(*paths)
+        return State(changes, last.number, batch_id + 1 - last["first"] >= WHOLE_EVERY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` function."""
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for step in self.steps:
-                results, new_state = step.run(batch, self.state(step, batch_id - 1), self.spark)
-                for name, rows in results.items():
+                state = self.state(step, batch_id - 1)
+                done = step.run(batch, state, self.spark)
+                for name, rows in done.results.items():
                     rows.write.mode("overwrite").parquet(self._path("results", name, batch_id))
-                new_state.write.mode("overwrite").parquet(self._path("state", step.name, batch_id))
-            self.spark.range(1).select(F.lit(batch_id).alias("batch_id")).write.mode("overwrite").parquet(
-                f"{self.folder}/ledger/batch={batch_id}"
-            )
+                if done.changes is not None:
+                    done.changes.write.mode("overwrite").parquet(self._path("state", step.name, batch_id))
+                first = batch_id if state.whole or batch_id == 0 else self._progress(step, batch_id - 1)["first"]
+                row = Row(batch_id=batch_id, first=first, number=done.number)
+                self.spark.createDataFrame([row], PROGRESS).coalesce(1).write.mode("overwrite").parquet(
+                    self._path("progress", step.name, batch_id)
+                )
+                self._last[step.name] = row
         finally:
             batch.unpersist()
 
-    def last_batch(self) -> Optional[int]:
-        ledger = f"{self.folder}/ledger"
+    def last_batch(self, step: Step) -> int:
+        """The last batch that a step has finished, or -1."""
+        if step.name in self._last:
+            return self._last[step.name].batch_id
         try:
-            row = self.spark.read.parquet(ledger).agg(F.max("batch_id")).first()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
+            return self.spark.read.schema(PROGRESS).parquet(f"{self.folder}/progress/{step.name}").agg(F.max("batch_id")).first()[0]
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return -1
             raise
-        return row[0]
 
     def flush(self) -> None:
         """Closes the input: each step turns its last state into final results."""
-        last = self.last_batch()
         for step in self.steps:
             if step.flush is None:
                 continue
-            state = self.state(step, -1 if last is None else last)
-            for name, rows in step.flush(state, self.spark).items():
+            for name, rows in step.flush(self.state(step, self.last_batch(step)), self.spark).items():
                 rows.write.mode("overwrite").parquet(self._path("results", name, FINAL))
 
     def results(self, name: str, schema: StructType) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Arrival order is ``received_at, time, highway_id, segment``. Each step takes
 one micro-batch (rows that arrived after every row of earlier batches) and
-its state after the previous batch.
+what it remembers of the earlier ones.
 """
 
 from __future__ import annotations
@@ -20,10 +20,9 @@ from pyspark.sql.types import (
 from roadlens import schema
 from roadlens.operators import detectors
 from roadlens.operators.sessions import TRIP_KEY, fines_of, merged_sets
-from roadlens.streaming.runner import Step
+from roadlens.streaming.runner import Done, State, Step
 
 ARRIVAL = ["received_at", "time", "highway_id", "segment"]
-EMPTY_STATE = StructType([StructField("unused", IntegerType())])
 
 # ---------------------------------------------------------------- speed fines
 
@@ -31,23 +30,24 @@ EMPTY_STATE = StructType([StructField("unused", IntegerType())])
 def speed_fines_step(speed_limit: int = schema.SPEED_LIMIT) -> Step:
     """Speed fines need no state: each report is judged alone."""
 
-    def run(batch: DataFrame, state: DataFrame, spark: SparkSession):
-        return {schema.SPEED_FINES_RESULT: detectors.speed_fines(batch, speed_limit=speed_limit)}, state
+    def run(batch: DataFrame, state: State, spark: SparkSession) -> Done:
+        return Done({schema.SPEED_FINES_RESULT: detectors.speed_fines(batch, speed_limit=speed_limit)})
 
-    return Step(schema.SPEED_FINES_RESULT, EMPTY_STATE, run, needs=F.col("speed") > F.lit(speed_limit))
+    return Step(schema.SPEED_FINES_RESULT, None, run, needs=F.col("speed") > F.lit(speed_limit))
 
 
 # ---------------------------------------------------------------- accidents
 
+#: Parts that stopping places are dealt into by their key, so that a batch reads only those it has reports of.
+PARTS = 256
+_STOP = StructType([StructField("time", LongType()), StructField("highway_id", IntegerType()), StructField("segment", IntegerType())])
 STOPPED_STATE = StructType(
     [
+        StructField("part", IntegerType()),
         StructField("vehicle_id", LongType()),
         StructField("direction", IntegerType()),
         StructField("position", IntegerType()),
-        StructField("seq", IntegerType()),
-        StructField("time", LongType()),
-        StructField("highway_id", IntegerType()),
-        StructField("segment", IntegerType()),
+        StructField("stops", ArrayType(_STOP)),
     ]
 )
 
@@ -58,41 +58,36 @@ def accidents_step(
     """Accident alerts judged in arrival order, however late a report comes.
 
     The state holds, per stopping place, its last ``stopped_reports - 1``
-    stopped reports in arrival order (``seq`` 1 is the oldest). A batch's
-    stopped reports are appended after them and every run of
-    ``stopped_reports`` ending in a new report is tested with a window
-    function, so the work is a shuffle on the place key, not a Python loop.
+    stopped reports, the oldest first. A batch's stopped reports are appended
+    after them and every run of ``stopped_reports`` ending in a new report is
+    tested with a window function, so the work is a shuffle on the place key,
+    not a Python loop. Only places that the batch has reports of are written
+    anew, and only parts of the state that hold such places are read.
     """
     back = stopped_reports - 1
-    key = detectors.PLACE_KEY
+    key = ["part", *detectors.PLACE_KEY]
+    stop = [f.name for f in _STOP.fields]
 
-    def run(batch: DataFrame, state: DataFrame, spark: SparkSession):
+    def run(batch: DataFrame, state: State, spark: SparkSession) -> Done:
+        part = F.pmod(F.hash(*detectors.PLACE_KEY), F.lit(PARTS)).alias("part")
         new = batch.where(F.col("speed") == 0).select(
-            *key,
-            F.lit(1).alias("_new"),
-            F.lit(0).alias("seq"),
-            *[F.col(c).alias(f"_a{i}") for i, c in enumerate(ARRIVAL)],
-            "time",
-            "highway_id",
-            "segment",
+            part, *detectors.PLACE_KEY, F.lit(1).alias("_new"), F.struct(F.lit(0).alias("seq"), *ARRIVAL).alias("_order"), *stop
         )
-        old = state.select(
+        wanted = None
+        if not state.whole:
+            # At most one row for each part.
+            wanted = F.col("part").isin([r.part for r in new.select("part").distinct().collect()])
+        old = state.latest(key, wanted).select(*key, F.posexplode("stops").alias("seq", "stop"))
+        old = old.select(
             *key,
             F.lit(0).alias("_new"),
-            "seq",
-            *[F.lit(None).cast(new.schema[f"_a{i}"].dataType).alias(f"_a{i}") for i in range(len(ARRIVAL))],
-            "time",
-            "highway_id",
-            "segment",
+            F.struct("seq", *[F.lit(None).cast(batch.schema[c].dataType).alias(c) for c in ARRIVAL]).alias("_order"),
+            "stop.*",
         )
-        order = ["_new", "seq"] + [f"_a{i}" for i in range(len(ARRIVAL))]
         rows = old.unionByName(new)
-        ordered = Window.partitionBy(*key).orderBy(*order)
-        first = F.lag(F.struct("time", "highway_id", "segment"), back).over(ordered)
-        marked = rows.withColumn("_first", first).withColumn(
-            "_rank", F.row_number().over(Window.partitionBy(*key).orderBy(*[F.desc(c) for c in order]))
-        )
-        marked = marked.checkpoint(eager=True)
+        first = F.lag(F.struct(*stop), back).over(Window.partitionBy(*key).orderBy("_new", "_order"))
+        rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_new"), F.desc("_order")))
+        marked = rows.withColumn("_first", first).withColumn("_rank", rank).checkpoint(eager=True)
         alerts = marked.where(
             (F.col("_new") == 1) & (F.col("time") - F.col("_first.time") == F.lit(stopped_span))
         ).select(
@@ -104,14 +99,12 @@ def accidents_step(
             "direction",
             "position",
         )
-        new_state = marked.where(F.col("_rank") <= back).select(
-            *key,
-            (F.lit(back + 1) - F.col("_rank")).cast("int").alias("seq"),
-            "time",
-            "highway_id",
-            "segment",
+        last = F.array_sort(F.collect_list(F.struct((-F.col("_rank")).alias("seq"), F.struct(*stop).alias("stop"))))
+        places = marked.where(F.col("_rank") <= back).groupBy(*key).agg(
+            F.transform(last, lambda x: x["stop"]).alias("stops"), F.max("_new").alias("_new")
         )
-        return {schema.ACCIDENTS_RESULT: alerts}, new_state
+        changed = places if state.whole else places.where("_new = 1")
+        return Done({schema.ACCIDENTS_RESULT: alerts}, changed.drop("_new"))
 
     return Step(schema.ACCIDENTS_RESULT, STOPPED_STATE, run, needs=F.col("speed") == 0)
 
@@ -133,8 +126,6 @@ SESSION_STATE = StructType(
     ]
 )
 
-FRONTIER_STATE = StructType([StructField("frontier", LongType())])
-
 NO_FRONTIER = -(2**62)
 LATE_ZONE_ROWS = "late_zone_rows"
 COPIES = "_copies"
@@ -199,7 +190,7 @@ def expand_copies(items: DataFrame, columns: list[str], *, emit_chunk: int = 1_0
 def scan_sessions(
     timely: DataFrame, open_before: DataFrame, frontier_end: int, gap: int
 ) -> DataFrame:
-    """Advances every key's sessions over the batch's timely rows; adds a ``closed`` flag.
+    """Advances every key's sessions over the batch's timely rows; adds flags ``closed`` and ``changed``.
 
     A key never has two sessions open at a batch boundary: a second one
     starts only with a row more than ``gap`` after the first's latest time,
@@ -265,10 +256,11 @@ def scan_sessions(
         F.array(F.col("segment").cast("int")).alias("segments"),
         F.col("position").alias("min_position"),
         F.col("position").alias("max_position"),
+        F.lit(True).alias("_new"),
     )
     carried = open_before.select(
         *key, F.lit(0).cast("long").alias("_run"), "start_time", "end_time", "reports",
-        "segments", "min_position", "max_position",
+        "segments", "min_position", "max_position", F.lit(False).alias("_new"),
     )
     runs = items.unionByName(carried).groupBy(*key, "_run").agg(
         F.min("start_time").alias("start_time"),
@@ -277,6 +269,7 @@ def scan_sessions(
         merged_sets("segments").alias("segments"),
         F.min("min_position").alias("min_position"),
         F.max("max_position").alias("max_position"),
+        F.max("_new").alias("changed"),
     )
     last = F.max("_run").over(Window.partitionBy(*key))
     closed = (F.col("_run") < last) | (F.col("end_time") + F.lit(gap) <= F.lit(frontier_end))
@@ -284,15 +277,15 @@ def scan_sessions(
         *[F.col(f.name) for f in SESSION_STATE.fields if f.name != "frontier"],
         F.lit(frontier_end).cast("long").alias("frontier"),
         closed.alias("closed"),
+        "changed",
     )
 
 
-def _zone_rows(batch: DataFrame, state: DataFrame, spark: SparkSession, in_zone: Column) -> tuple[DataFrame, int]:
+def _zone_rows(batch: DataFrame, state: State, spark: SparkSession, in_zone: Column) -> tuple[DataFrame, int]:
     """The batch's zone rows with their frontier, and the frontier after the batch."""
-    previous = state.agg(F.max("frontier")).first()[0]
     # One chunk of the arrival order per core of the cluster.
     items = arrival_items(batch.where(in_zone), spark.sparkContext.defaultParallelism)
-    return with_frontier(items, NO_FRONTIER if previous is None else int(previous))
+    return with_frontier(items, NO_FRONTIER if state.number is None else state.number)
 
 
 def _late_rows(rows: DataFrame, gap: int, columns: list[str]) -> DataFrame:
@@ -308,11 +301,20 @@ def late_zone_rows_step(
     """The rows that the average-speed step drops as late; its state is the frontier alone."""
     in_zone = F.col("segment").between(F.lit(first_segment), F.lit(last_segment))
 
-    def run(batch: DataFrame, state: DataFrame, spark: SparkSession):
+    def run(batch: DataFrame, state: State, spark: SparkSession) -> Done:
         rows, frontier_end = _zone_rows(batch, state, spark, in_zone)
-        return {LATE_ZONE_ROWS: _late_rows(rows, gap, batch.columns)}, spark.createDataFrame([(frontier_end,)], FRONTIER_STATE)
+        return Done({LATE_ZONE_ROWS: _late_rows(rows, gap, batch.columns)}, number=frontier_end)
 
-    return Step(LATE_ZONE_ROWS, FRONTIER_STATE, run, needs=in_zone)
+    return Step(LATE_ZONE_ROWS, None, run, needs=in_zone)
+
+
+def open_sessions(state: State, gap: int = schema.SESSION_GAP) -> DataFrame:
+    """Sessions that the frontier has not passed yet.
+
+    A key's later state never ends earlier, so older changes are skipped where they are read.
+    """
+    passed = NO_FRONTIER if state.number is None else state.number
+    return state.latest(TRIP_KEY, F.col("end_time") + F.lit(gap) > F.lit(passed))
 
 
 def avg_speed_fines_step(
@@ -329,8 +331,9 @@ def avg_speed_fines_step(
     When a row arrives, every open session whose latest time + ``gap`` <= M
     closes; the row is then dropped as late if its time + ``gap`` <= M, and
     otherwise joins (and merges) every open session of its key holding a
-    time within ``gap`` of it, or opens a new one. The state is the open
-    sessions and the frontier. At the end of input every session closes.
+    time within ``gap`` of it, or opens a new one. At the end of input every
+    session closes. The state is the open sessions, of which a batch writes
+    those it has reports of, and the frontier; the others close by it alone.
 
     Results: ``avgspeedfines`` and ``late_zone_rows`` (the dropped rows,
     unchanged).
@@ -338,25 +341,20 @@ def avg_speed_fines_step(
     n = last_segment - first_segment + 1
     in_zone = F.col("segment").between(F.lit(first_segment), F.lit(last_segment))
 
-    def run(batch: DataFrame, state: DataFrame, spark: SparkSession):
+    def run(batch: DataFrame, state: State, spark: SparkSession) -> Done:
         rows, frontier_end = _zone_rows(batch, state, spark, in_zone)
         late = _late_rows(rows, gap, batch.columns)
         timely = rows.where(F.col("time") + F.lit(gap) > F.col("frontier")).select(
             *TRIP_KEY, *ARRIVAL[:1], "time", "segment", "position", COPIES, "_chunk", "frontier"
         )
-        open_before = state.where(F.col("vehicle_id").isNotNull())
-        advanced = scan_sessions(timely, open_before, frontier_end, gap).checkpoint(eager=True)
+        advanced = scan_sessions(timely, open_sessions(state, gap), frontier_end, gap).checkpoint(eager=True)
         fines = fines_of(advanced.where("closed"), n, avg_speed_limit)
-        # The state always keeps the frontier, on a row of its own.
-        frontier_row = spark.createDataFrame(
-            [(None, None, None, None, None, None, None, None, None, frontier_end)], SESSION_STATE
-        )
-        open_sessions = advanced.where(~F.col("closed")).drop("closed").unionByName(frontier_row)
-        return {schema.AVG_SPEED_FINES_RESULT: fines, LATE_ZONE_ROWS: late}, open_sessions
+        still_open = advanced.where("not closed" if state.whole else "not closed and changed")
+        results = {schema.AVG_SPEED_FINES_RESULT: fines, LATE_ZONE_ROWS: late}
+        return Done(results, still_open.drop("closed", "changed"), frontier_end)
 
-    def flush(state: DataFrame, spark: SparkSession) -> dict[str, DataFrame]:
-        open_sessions = state.where(F.col("vehicle_id").isNotNull())
-        return {schema.AVG_SPEED_FINES_RESULT: fines_of(open_sessions, n, avg_speed_limit)}
+    def flush(state: State, spark: SparkSession) -> dict[str, DataFrame]:
+        return {schema.AVG_SPEED_FINES_RESULT: fines_of(open_sessions(state, gap), n, avg_speed_limit)}
 
     return Step(schema.AVG_SPEED_FINES_RESULT, SESSION_STATE, run, flush, needs=in_zone)
 

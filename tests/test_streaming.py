@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadlens import schema
 from roadlens.plans import batch
-from roadlens.streaming import jobs, steps
+from roadlens.streaming import jobs, runner, steps
 from tests.conftest import reports_from_csv
 from tests.oracle import as_multiset, assert_same_rows
 
@@ -196,7 +196,8 @@ def test_frontier_closes_sessions_of_other_vehicles(spark):
     job = jobs._micro_batch(
         spark, table_dir_of(spark, reports), "test_frontier", [steps.avg_speed_fines_step()], slice_seconds=1
     )
-    state_rows = job.state(job.steps[0], job.last_batch()).where("vehicle_id = 1").collect()
+    step = job.steps[0]
+    state_rows = steps.open_sessions(job.state(step, job.last_batch(step))).where("vehicle_id = 1").collect()
     assert sorted((r.start_time, r.end_time) for r in state_rows) == [(130, 130)]
     _, late = brute_avg_speed(in_arrival_order(reports))
     assert not late
@@ -259,3 +260,27 @@ def test_live_telematics_stream_and_slicing(spark, small):
         (schema.ACCIDENTS_RESULT, schema.ACCIDENT),
     ):
         assert multiset(job.results(name, shape)) == multiset(coarse.results(name, shape))
+
+
+def test_a_batch_writes_only_what_it_changes(spark, data_dir, monkeypatch):
+    # Each hour's reports in many small batches, with all keys written every third one.
+    monkeypatch.setattr(runner, "WHOLE_EVERY", 3)
+    reports = spark.read.parquet(os.path.join(data_dir, "sf0.001", "position_reports.parquet"))
+    job = runner.MicroBatchJob(spark, tempfile.mkdtemp(prefix="run-"), jobs.telematics_steps())
+    arrival = reports.selectExpr("percentile_approx(received_at, array(0.2, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)) as cuts").first().cuts
+    stops, zone = job.steps[1:]
+    for i, (start, end) in enumerate(zip([None, *arrival], [*arrival, None])):
+        rows = reports if start is None else reports.where(F.col("received_at") >= F.lit(start))
+        rows = rows if end is None else rows.where(F.col("received_at") < F.lit(end))
+        # A new job object for every batch, as after a restart; the last one runs twice.
+        for _ in range(2 if end is None else 1):
+            job = runner.MicroBatchJob(spark, job.folder, jobs.telematics_steps())
+            job.process(rows, i)
+        written = spark.read.parquet(f"{job.folder}/state/{stops.name}/batch={i}")
+        places = lambda x: {tuple(r) for r in x.select("vehicle_id", "direction", "position").distinct().collect()}
+        before = reports if end is None else reports.where(F.col("received_at") < F.lit(end))
+        assert places(written) == places((before if i and i % 3 == 0 else rows).where("speed = 0"))
+    job.flush()
+    ordered = in_arrival_order(reports)
+    assert multiset(job.results(schema.ACCIDENTS_RESULT, schema.ACCIDENT)) == brute_accidents(ordered)
+    assert multiset(job.results(schema.AVG_SPEED_FINES_RESULT, schema.AVG_SPEED_FINE)) == brute_avg_speed(ordered)[0]
