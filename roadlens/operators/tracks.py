@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators.quality import shared_transponder_ids
 from roadlens.schema import MPS_TO_MPH, REPORT_COLUMNS
-from roadlens.workspace import checkpoint_root
+from roadlens.workspace import checkpoint_root, stored
 
 POINT = ["vehicle_id", "highway_id", "direction", "time", "position"]
 
@@ -142,3 +142,98 @@ def split_shared_transponder_tracks(reports: DataFrame, *, step: int = 30, toler
     """Tracks of every id that reports from two places at one time; other ids are left out."""
     shared = shared_transponder_ids(reports).select("vehicle_id")
     return split_tracks(reports.join(shared, "vehicle_id", "left_semi"), step=step, tolerance=tolerance)
+
+
+PLACE = ["vehicle_id", "highway_id", "direction"]
+
+
+def _successors(earlier: DataFrame, later: DataFrame, gap: int, tolerance: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of points ``gap`` seconds apart that fit each other better than any other point.
+
+    ``b`` lies within ``tolerance`` of where ``a`` would be at its speed. Positions are
+    cut into bands, and a point meets only those in its one or two bands.
+    """
+    moved = F.col("speed") * F.lit(gap) / F.lit(MPS_TO_MPH)
+    expected = F.col("position") + F.when(F.col("direction") == 1, -moved).otherwise(moved)
+    band = lambda position: F.floor(position / F.lit(2 * tolerance))
+    a = earlier.withColumn("_expected", expected).select(
+        *PLACE,
+        (F.col("time") + gap).alias("_time"),
+        F.col("point").alias("a"),
+        "_expected",
+        F.explode(F.sequence(band(F.col("_expected") - tolerance), band(F.col("_expected") + tolerance))).alias("_band"),
+    )
+    b = later.select(*PLACE, F.col("time").alias("_time"), F.col("point").alias("b"), band(F.col("position")).alias("_band"))
+    error = F.abs(F.col("b.position") - F.col("_expected"))
+    pairs = a.join(b, [*PLACE, "_time", "_band"]).withColumn("error", error).where(F.col("error") <= tolerance)
+    for side in ("a", "b"):
+        order = Window.partitionBy(side).orderBy("error")
+        alone = F.lead("error").over(order).isNull() | (F.lead("error").over(order) > F.col("error"))
+        pairs = pairs.withColumn(f"_best_{side}", (F.row_number().over(order) == 1) & alone)
+    return pairs.where("_best_a and _best_b").select("a", "b")
+
+
+def _joined_tracks(points: DataFrame, links: DataFrame, step: int) -> DataFrame:
+    """Chains of linked points, one row each.
+
+    Time is halved again and again: a link belongs to the smallest block of time, of
+    one, two, four, ... steps, that holds both its points. Levels are joined from the
+    smallest blocks up, so each link is used once, two pieces of track become one, and
+    pieces without open links take no further part.
+    """
+    slot = lambda point: F.floor(F.col(f"{point}.time") / F.lit(step))
+    level = F.length(F.bin(slot("a").bitwiseXOR(slot("b"))))
+    links = stored(links.select("a", "b", level.alias("level"), (F.col("b.time") - F.col("a.time") > step).cast("long").alias("gap")), "links")
+    levels = sorted(r.level for r in links.select("level").distinct().collect())
+    pieces = points.select(F.col("point").alias("head"), F.col("point").alias("tail"), F.lit(1).cast("long").alias("points"), F.lit(0).cast("long").alias("bridged_gaps"))
+    pieces = pieces.join(links.select(F.col("a").alias("tail"), F.col("b").alias("next"), F.col("level").alias("after"), "gap"), "tail", "left")
+    pieces = stored(pieces.join(links.select(F.col("b").alias("head"), F.col("level").alias("before")), "head", "left"), "pieces")
+    ended = []
+    for now in levels:
+        ended.append(pieces.where("after is null and before is null"))
+        left = pieces.where(F.col("after") == now).select("head", "before", "next", *[F.col(c).alias(f"_{c}") for c in ("points", "bridged_gaps", "gap")])
+        right = pieces.where(F.col("before") == now).withColumnRenamed("head", "_head").drop("before").withColumnRenamed("next", "_next")
+        joined = left.join(right, F.col("next") == F.col("_head")).select(
+            "head",
+            "tail",
+            (F.col("_points") + F.col("points")).alias("points"),
+            (F.col("_bridged_gaps") + F.col("_gap") + F.col("bridged_gaps")).alias("bridged_gaps"),
+            F.col("_next").alias("next"),
+            "after",
+            "gap",
+            "before",
+        )
+        # The least open level, or the other one where a piece has none on one side.
+        waits = F.least("after", "before") > now
+        pieces = stored(pieces.where(waits).unionByName(joined), "pieces")
+    for rows in ended:
+        pieces = pieces.unionByName(rows)
+    return pieces
+
+
+def stitched_tracks(
+    reports: DataFrame, *, step: int = 30, tolerance: float = 10.0, gap_tolerance: float = 300.0
+) -> DataFrame:
+    """Tracks of the vehicles behind each id, one row each, across single missing reports.
+
+    A vehicle reports every ``step`` seconds, so its next report lies where its speed
+    takes it. Two reports are linked if they fit each other better than any third one;
+    equally good ones link nothing. Where a track ends, it goes on at one that begins
+    two steps later, within ``gap_tolerance``. Reports without a valid speed count as missing.
+    """
+    key = ["time", "position"]
+    points = reports.where("speed >= 0").groupBy(*PLACE, *key).agg(F.max("speed").alias("speed"))
+    points = stored(points.withColumn("point", F.struct(*PLACE, *key)), "points")
+    links = stored(_successors(points, points, step, tolerance), "links")
+    ends = points.join(links.select(F.col("a").alias("point")), "point", "left_anti")
+    begins = points.join(links.select(F.col("b").alias("point")), "point", "left_anti")
+    tracks = _joined_tracks(points, links.unionByName(_successors(ends, begins, 2 * step, gap_tolerance)), step)
+    return tracks.select(
+        *[F.col(f"head.{c}").alias(c) for c in PLACE],
+        F.col("head.time").alias("start_time"),
+        F.col("head.position").alias("start_position"),
+        F.col("tail.time").alias("end_time"),
+        F.col("tail.position").alias("end_position"),
+        "points",
+        "bridged_gaps",
+    )

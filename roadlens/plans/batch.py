@@ -184,3 +184,8 @@ def zone_pass_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_shared_transponder_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports of shared transponder ids, each labelled with its reconstructed vehicle track."""
     return tracks.split_shared_transponder_tracks(_reports(spark, tables_dir))
+
+
+def track_gap_stitching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracks of the vehicles behind each transponder id, joined across single missing reports."""
+    return tracks.stitched_tracks(_reports(spark, tables_dir))

@@ -22,7 +22,7 @@ from roadlens import schema
 from roadlens.operators import detectors
 from roadlens.sources import feed, tables
 from roadlens.streaming import replay, steps
-from roadlens.streaming.corrections import CorrectedResults
+from roadlens.streaming.corrections import RESULT_COLUMNS, CorrectedResults
 from roadlens.streaming.runner import MicroBatchJob
 from roadlens.workspace import run_folder
 
@@ -284,10 +284,11 @@ def _micro_batch(
     *,
     slice_seconds: int,
     stop_after: Optional[Callable[[int], bool]] = None,
+    text: tuple[str, ...] = (),
 ) -> MicroBatchJob:
     folder = run_folder(spark, label)
     rep = _report_replay(spark, tables_dir, folder, slice_seconds)
-    job = MicroBatchJob(spark, f"{folder}/job", job_steps)
+    job = MicroBatchJob(spark, f"{folder}/job", job_steps, text)
 
     def writer():
         return job.read(rep.read_stream()).writeStream.foreachBatch(job.process).option(
@@ -321,15 +322,17 @@ def stream_late_zone_rows(spark: SparkSession, tables_dir: str, *, slice_seconds
     return job.results(steps.LATE_ZONE_ROWS, schema.POSITION_REPORT)
 
 
+THREE_RESULTS = {
+    schema.SPEED_FINES_RESULT: schema.SPEED_FINE,
+    schema.ACCIDENTS_RESULT: schema.ACCIDENT,
+    schema.AVG_SPEED_FINES_RESULT: schema.AVG_SPEED_FINE,
+}
+
+
 def _three_results(job: MicroBatchJob) -> DataFrame:
-    shapes = {
-        schema.SPEED_FINES_RESULT: schema.SPEED_FINE,
-        schema.ACCIDENTS_RESULT: schema.ACCIDENT,
-        schema.AVG_SPEED_FINES_RESULT: schema.AVG_SPEED_FINE,
-    }
     parts = [
         job.results(name, shape).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
-        for name, shape in shapes.items()
+        for name, shape in THREE_RESULTS.items()
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -339,17 +342,19 @@ def telematics_steps() -> list:
 
 
 def start_telematics(
-    spark: SparkSession, source: str, folder: str, *, trigger: Optional[dict] = None
+    spark: SparkSession, source: str, folder: str, *, trigger: Optional[dict] = None, text: bool = False
 ) -> tuple[StreamingQuery, MicroBatchJob]:
     """Starts the three detectors over report files arriving in ``source``.
 
+    With ``text`` the results are headerless comma-separated lines instead of Parquet.
+
     ``source`` is a folder that receives Parquet files of position reports.
     Results, state and the checkpoint go under ``folder``; the returned job
     reads results (``job.results``) and, once the input has ended, closes the
     sessions still open (``job.flush()``). Restarting with the same folder
     resumes where the last run stopped.
     """
-    job = MicroBatchJob(spark, f"{folder}/job", telematics_steps())
+    job = MicroBatchJob(spark, f"{folder}/job", telematics_steps(), tuple(THREE_RESULTS) if text else ())
     stream = job.read(spark.readStream.schema(schema.POSITION_REPORT).parquet(source))
     writer = stream.writeStream.foreachBatch(job.process).option("checkpointLocation", f"{folder}/checkpoint")
     if trigger:
@@ -383,6 +388,24 @@ def stream_restart_telematics_job(
     return _three_results(job)
 
 
+def text_results(
+    spark: SparkSession, tables_dir: str, *, slice_seconds: int = SLICE_SECONDS, stop_after: Optional[Callable[[int], bool]] = None
+) -> MicroBatchJob:
+    """Replays the reports through the three detectors, which write their results as text."""
+    return _micro_batch(
+        spark, tables_dir, "stream_export_text", telematics_steps(), slice_seconds=slice_seconds, stop_after=stop_after, text=tuple(THREE_RESULTS)
+    )
+
+
+def stream_export_text(spark: SparkSession, tables_dir: str, *, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """The three results of the report stream as text lines, read back with their result's name."""
+    job = text_results(spark, tables_dir, slice_seconds=slice_seconds)
+    rows = spark.createDataFrame([], "output string")
+    for name, shape in THREE_RESULTS.items():
+        rows = rows.unionByName(job.results(name, shape).withColumn("output", F.lit(name)), allowMissingColumns=True)
+    return rows.select(RESULT_COLUMNS)
+
+
 # ---------------------------------------------------------------- live text, corrected by late files
 
 

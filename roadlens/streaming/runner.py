@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from roadlens.sources.sinks import csv_lines, read_csv
 from roadlens.workspace import checkpoint_root
 
 FINAL = "final"
@@ -91,9 +92,12 @@ class Step:
 
 @dataclass
 class MicroBatchJob:
+    """The steps of one streaming job; results named in ``text`` are comma-separated text, the others Parquet."""
+
     spark: SparkSession
     folder: str
     steps: list[Step] = field(default_factory=list)
+    text: tuple[str, ...] = ()
     _last: dict[str, Row] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
@@ -114,6 +118,13 @@ class MicroBatchJob:
     def _path(self, kind: str, step: str, batch) -> str:
         return f"{self.folder}/{kind}/{step}/batch={batch}"
 
+    def _write_result(self, name: str, rows: DataFrame, batch) -> None:
+        path = self._path("results", name, batch)
+        if name in self.text:
+            csv_lines(rows).write.mode("overwrite").text(path)
+        else:
+            rows.write.mode("overwrite").parquet(path)
+
     def _progress(self, step: Step, batch_id: int) -> Row:
         """The row of a finished batch; the last one is remembered."""
         known = self._last.get(step.name)
@@ -141,7 +152,7 @@ class MicroBatchJob:
                 state = self.state(step, batch_id - 1)
                 done = step.run(batch, state, self.spark)
                 for name, rows in done.results.items():
-                    rows.write.mode("overwrite").parquet(self._path("results", name, batch_id))
+                    self._write_result(name, rows, batch_id)
                 if done.changes is not None:
                     done.changes.write.mode("overwrite").parquet(self._path("state", step.name, batch_id))
                 first = batch_id if state.whole or batch_id == 0 else self._progress(step, batch_id - 1)["first"]
@@ -170,12 +181,14 @@ class MicroBatchJob:
             if step.flush is None:
                 continue
             for name, rows in step.flush(self.state(step, self.last_batch(step)), self.spark).items():
-                rows.write.mode("overwrite").parquet(self._path("results", name, FINAL))
+                self._write_result(name, rows, FINAL)
 
     def results(self, name: str, schema: StructType) -> DataFrame:
         """Every row of a result emitted so far, without the batch column."""
         path = f"{self.folder}/results/{name}"
         try:
+            if name in self.text:
+                return read_csv(self.spark, path, schema).select(*schema.fieldNames())
             return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):

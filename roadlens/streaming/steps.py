@@ -21,6 +21,7 @@ from roadlens import schema
 from roadlens.operators import detectors
 from roadlens.operators.sessions import TRIP_KEY, fines_of, merged_sets
 from roadlens.streaming.runner import Done, State, Step
+from roadlens.workspace import stored
 
 ARRIVAL = ["received_at", "time", "highway_id", "segment"]
 
@@ -87,7 +88,7 @@ def accidents_step(
         rows = old.unionByName(new)
         first = F.lag(F.struct(*stop), back).over(Window.partitionBy(*key).orderBy("_new", "_order"))
         rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_new"), F.desc("_order")))
-        marked = rows.withColumn("_first", first).withColumn("_rank", rank).checkpoint(eager=True)
+        marked = stored(rows.withColumn("_first", first).withColumn("_rank", rank), "stops")
         alerts = marked.where(
             (F.col("_new") == 1) & (F.col("time") - F.col("_first.time") == F.lit(stopped_span))
         ).select(
@@ -139,17 +140,12 @@ def arrival_items(zone_rows: DataFrame, partitions: int) -> DataFrame:
     there are. Items are then range-partitioned on the arrival order; each
     partition is a chunk, a contiguous and sample-balanced range of it, so
     neither a busy vehicle nor a burst of arrivals at one instant lands in
-    one task. The chunk numbers are checkpointed so that every later use
+    one task. The chunk numbers are stored so that every later use
     sees the same ones.
     """
     items = zone_rows.groupBy(*zone_rows.columns).agg(F.count(F.lit(1)).alias(COPIES))
     ranged = items.repartitionByRange(partitions, *ARRIVAL)
-    # Persisted first so that writing the checkpoint does not compute the plan again.
-    chunked = ranged.withColumn("_chunk", F.spark_partition_id().cast("long")).persist()
-    try:
-        return chunked.checkpoint(eager=True)
-    finally:
-        chunked.unpersist()
+    return stored(ranged.withColumn("_chunk", F.spark_partition_id().cast("long")), "arrivals")
 
 
 def with_frontier(items: DataFrame, previous: int) -> tuple[DataFrame, int]:
@@ -347,7 +343,7 @@ def avg_speed_fines_step(
         timely = rows.where(F.col("time") + F.lit(gap) > F.col("frontier")).select(
             *TRIP_KEY, *ARRIVAL[:1], "time", "segment", "position", COPIES, "_chunk", "frontier"
         )
-        advanced = scan_sessions(timely, open_sessions(state, gap), frontier_end, gap).checkpoint(eager=True)
+        advanced = stored(scan_sessions(timely, open_sessions(state, gap), frontier_end, gap), "sessions")
         fines = fines_of(advanced.where("closed"), n, avg_speed_limit)
         still_open = advanced.where("not closed" if state.whole else "not closed and changed")
         results = {schema.AVG_SPEED_FINES_RESULT: fines, LATE_ZONE_ROWS: late}
@@ -426,3 +422,13 @@ STREAM_TELEMATICS_JOB_SQL = (
     "UNION ALL SELECT 'accidents', COUNT(*) FROM (" + STREAM_ACCIDENTS_SQL + ") a\n"
     "UNION ALL SELECT 'avgspeedfines', COUNT(*) FROM (" + STREAM_AVG_SPEED_FINES_SQL + ") b\n"
 )
+
+STREAM_EXPORT_TEXT_SQL = (
+    "SELECT 'speedfines' AS output, time, NULL::BIGINT AS start_time, NULL::BIGINT AS end_time, vehicle_id, highway_id,\n"
+    "       segment, direction, NULL::INT AS position, speed, NULL::DOUBLE AS avg_speed\n"
+    "FROM position_reports WHERE speed > 90\n"
+    "UNION ALL SELECT 'accidents', NULL, start_time, end_time, vehicle_id, highway_id, segment, direction, position, NULL, NULL\n"
+    "FROM (" + STREAM_ACCIDENTS_SQL + ") a\n"
+    "UNION ALL SELECT 'avgspeedfines', NULL, start_time, end_time, vehicle_id, highway_id, NULL, direction, NULL, NULL, avg_speed\n"
+    "FROM (" + STREAM_AVG_SPEED_FINES_SQL + ") b\n"
+)

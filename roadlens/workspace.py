@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class NoCheckpointDirError(RuntimeError):
@@ -42,3 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder name for one run of a job, under the checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(table: DataFrame, label: str) -> DataFrame:
+    """``table`` written once under the checkpoint folder and read back.
+
+    Unlike an eager checkpoint, which runs the plan again to write it, this computes
+    the rows once. They survive the loss of executors.
+    """
+    path = run_folder(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -284,3 +284,12 @@ def test_a_batch_writes_only_what_it_changes(spark, data_dir, monkeypatch):
     ordered = in_arrival_order(reports)
     assert multiset(job.results(schema.ACCIDENTS_RESULT, schema.ACCIDENT)) == brute_accidents(ordered)
     assert multiset(job.results(schema.AVG_SPEED_FINES_RESULT, schema.AVG_SPEED_FINE)) == brute_avg_speed(ordered)[0]
+
+
+def test_text_results_survive_interruptions(spark, data_dir):
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    assert assert_same_rows(jobs.stream_export_text(spark, tables_dir), tables_dir, steps.STREAM_EXPORT_TEXT_SQL) > 0
+    job = jobs.text_results(spark, tables_dir, stop_after=lambda index: True)
+    lines = spark.read.text(f"{job.folder}/results/{schema.SPEED_FINES_RESULT}").select("value")
+    fines = batch.speed_fines(spark, tables_dir).collect()
+    assert multiset(lines) == Counter((",".join(map(str, r)),) for r in fines)

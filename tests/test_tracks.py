@@ -3,9 +3,11 @@
 import os
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadlens.operators import tracks
+from roadlens.plans import batch
 from tests.conftest import reports_from_csv
 
 SHARED_ID = 4294967295
@@ -60,3 +62,55 @@ def test_hidden_vehicles_are_recovered(spark, data_dir):
         tracks_per_vehicle[c.most_common(1)[0][0]] += 1
     trips = real.select("vehicle_id", "highway_id", "direction").distinct().count()
     assert len(per_track) <= 2 * trips
+
+
+def tracks_by_hand(rows, per_metre=2.23693629):
+    """Chains of points linked pair by pair in plain Python."""
+    points = {}
+    for r in rows:
+        if r.speed is not None and r.speed >= 0:
+            key = (r.vehicle_id, r.highway_id, r.direction, r.time, r.position)
+            points[key] = max(points.get(key, 0), r.speed)
+
+    def links(earlier, later, gap, tolerance):
+        at, pairs = defaultdict(list), []
+        for b in later:
+            at[b[:4]].append(b)
+        for a in earlier:
+            moved = points[a] * gap / per_metre
+            expected = a[4] - moved if a[2] == 1 else a[4] + moved
+            pairs += [(abs(b[4] - expected), a, b) for b in at[(*a[:3], a[3] + gap)] if abs(b[4] - expected) <= tolerance]
+        best = defaultdict(list)
+        for error, a, b in pairs:
+            best["a", a].append(error)
+            best["b", b].append(error)
+        alone = lambda error, own: min(own) == error and own.count(error) == 1
+        return {a: b for error, a, b in pairs if alone(error, best["a", a]) and alone(error, best["b", b])}
+
+    near = links(points, points, 30, 10)
+    far = links([p for p in points if p not in near], points.keys() - near.values(), 60, 300)
+    follower, out = near | far, Counter()
+    for head in points.keys() - follower.values():
+        tail, n, gaps = head, 1, 0
+        while tail in follower:
+            gaps += tail in far
+            tail, n = follower[tail], n + 1
+        out[(*head[:4], head[4], tail[3], tail[4], n, gaps)] += 1
+    return out
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_stitched_tracks_equal_plain_python(spark, data_dir, name):
+    tables_dir = os.path.join(data_dir, name)
+    got = batch.track_gap_stitching(spark, tables_dir).collect()
+    assert all(r.end_time - r.start_time == 30 * (r.points - 1 + r.bridged_gaps) for r in got)
+    assert any(r.bridged_gaps for r in got)
+    reports = spark.read.parquet(f"{tables_dir}/position_reports.parquet").collect()
+    assert Counter(map(tuple, got)) == tracks_by_hand(reports)
+
+
+def test_equally_good_followers_link_nothing(spark):
+    # Made-up reports: two places equally far from where the first vehicle should be.
+    reports = reports_from_csv(spark, "0,9,0,0,1,0,1,1000\n30,9,0,0,1,0,1,995\n30,9,0,0,1,0,1,1005")
+    assert [r.points for r in tracks.stitched_tracks(reports).collect()] == [1, 1, 1]
+    assert tracks.stitched_tracks(reports.limit(0)).collect() == []
