@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.operators import analytics, detectors, journeys, quality, sessions, tracks, zones
+from roadlens.operators import analytics, detectors, journeys, quality, sessions, tracks, traffic, zones
 from roadlens.sources import feed, sinks, tables
 from roadlens.workspace import checkpoint_root, run_folder
 
@@ -189,3 +189,13 @@ def split_shared_transponder_tracks(spark: SparkSession, tables_dir: str) -> Dat
 def track_gap_stitching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracks of the vehicles behind each transponder id, joined across single missing reports."""
     return tracks.stitched_tracks(_reports(spark, tables_dir))
+
+
+def traffic_before_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each speed fine with how fast other vehicles last drove on its segment before it."""
+    return traffic.traffic_before_fines(_reports(spark, tables_dir))
+
+
+def segment_speed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The moment at which each segment's traffic speed changed most."""
+    return traffic.segment_speed_changes(_reports(spark, tables_dir))
