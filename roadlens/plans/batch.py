@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.operators import analytics, detectors, journeys, quality, sessions, tracks, traffic, zones
+from roadlens.operators import analytics, congestion, detectors, journeys, quality, sessions, tracks, traffic, zones
 from roadlens.sources import feed, sinks, tables
 from roadlens.workspace import checkpoint_root, run_folder
 
@@ -199,3 +199,18 @@ def traffic_before_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_speed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The moment at which each segment's traffic speed changed most."""
     return traffic.segment_speed_changes(_reports(spark, tables_dir))
+
+
+def congestion_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic jams as connected areas of slow traffic in road and time."""
+    return congestion.congestion_areas(_reports(spark, tables_dir))
+
+
+def rolling_speed_percentiles(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Stores a speed summary per segment and quarter hour as ``speed_summaries``; returns each past hour's percentiles.
+
+    An earlier table in ``output_dir`` is replaced.
+    """
+    found = congestion.speed_summaries(_reports(spark, tables_dir))
+    path = sinks.write_table(found, output_dir or run_folder(spark, "rolling_speed_percentiles"), "speed_summaries")
+    return congestion.rolling_speed_percentiles(spark.read.schema(found.schema).parquet(path))
