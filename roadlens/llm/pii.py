@@ -30,6 +30,19 @@ CONTEXT_WORDS = {
     "iban": ("iban", "account", "bank", "konto", "cuenta", "compte"),
 }
 
+#: Letters and digits of an IBAN by country, as registered under ISO 13616.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27,
+    "BR": 29, "BY": 28, "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28,
+    "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FK": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23,
+    "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26, "IT": 27,
+    "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "LY": 25,
+    "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MN": 20, "MR": 27, "MT": 31, "MU": 30, "NI": 28, "NL": 18,
+    "NO": 15, "OM": 23, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22, "RU": 33,
+    "SA": 24, "SC": 31, "SD": 18, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "SO": 23, "ST": 25, "SV": 28,
+    "TL": 23, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20, "YE": 30,
+}
+
 # The possessive runs that start only where a run of digits starts match what the
 # plain patterns match, in linear time.
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -37,7 +50,8 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
+_IBAN_REST = {n: re.compile(rf"(?: ?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])") for n in {*IBAN_LENGTHS.values()}}
 _NO_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -89,8 +103,10 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
             if 10 <= len(_NO_DIGIT.sub("", found[0])) <= 15:
                 yield "phone", *found.span()
     for found in _IBAN.finditer(text):
-        if mod97(found[0].replace(" ", "")):
-            yield "iban", *found.span()
+        length = IBAN_LENGTHS.get(found[1])
+        rest = length and _IBAN_REST[length].match(text, found.end())
+        if rest and mod97((found[0] + rest[0]).replace(" ", "")):
+            yield "iban", found.start(), rest.end()
 
 
 def find_spans(text: str | None) -> list[Span]:
@@ -118,11 +134,7 @@ def _spans(texts: pa.Array) -> pa.Array:
     return pa.array([[x._asdict() for x in find_spans(t)] for t in texts.to_pylist()], pa.list_(kind))
 
 
-def _masked(texts: pa.Array) -> pa.Array:
-    return pa.array([mask(x) for x in texts.to_pylist()], pa.string())
-
-
-_spans.__annotations__ = _masked.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+_spans.__annotations__ = {"texts": pa.Array, "return": pa.Array}
 
 
 def personal_spans(text: Column) -> Column:
@@ -130,6 +142,11 @@ def personal_spans(text: Column) -> Column:
     return F.arrow_udf(_spans, "array<struct<start:int,end:int,kind:string,score:double>>").asNondeterministic()(text)
 
 
-def masked(text: Column) -> Column:
-    """Each text with its personal data masked; null stays null."""
-    return F.arrow_udf(_masked, "string").asNondeterministic()(text)
+def masked(text: Column, min_score: float = 0.0) -> Column:
+    """Each text with its personal data of at least ``min_score`` masked; null stays null."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([mask(x, min_score) for x in texts.to_pylist()], pa.string())
+
+    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, "string").asNondeterministic()(text)

@@ -88,7 +88,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts and places of personal data in each document."""
+    """Counts and places of personal data in each document, and the score of the surest."""
     spans = _texts(spark, tables_dir).select("doc_id", pii.personal_spans(F.col("text")).alias("spans"))
     base = F.filter("spans", lambda x: x["kind"] != "iban")
     listed = lambda x: F.concat_ws(",", F.transform(x, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
@@ -98,6 +98,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         *(count(x) for x in ("email", "ip", "card", "phone")),
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.array_max("spans.score").alias("score"),
     )
 
 

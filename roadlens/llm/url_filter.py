@@ -86,9 +86,13 @@ def judge_urls(
     else:
         hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_ngrams", outputCol="_features")
         ngrams = _ngrams(F.col("host"), F.col("path"))
-        train = hashing.transform(pages.sparkSession.createDataFrame(sample).coalesce(2).withColumn("_ngrams", ngrams))
+        # Both labels weigh the same in all, so the model does not just take sides with the more frequent one.
+        blocking = sum(sample["label"].to_pylist()) / len(sample)
+        weight = F.when(F.col("label") == 1, 0.5 / blocking).otherwise(0.5 / (1 - blocking))
+        train = pages.sparkSession.createDataFrame(sample).coalesce(2).withColumn("_weight", weight)
+        train = hashing.transform(train.withColumn("_ngrams", ngrams))
         model = LogisticRegression(
-            featuresCol="_features", labelCol="label", predictionCol="_blocked", regParam=0.01, maxIter=30, standardization=False
+            featuresCol="_features", labelCol="label", weightCol="_weight", predictionCol="_blocked", regParam=0.01, maxIter=30, standardization=False
         ).fit(train)
         judged = model.transform(hashing.transform(rows.withColumn("_ngrams", ngrams)))
         by_model = F.when(F.col("_blocked") == 1, F.lit(BLOCK)).otherwise(F.lit(ALLOW))

@@ -55,3 +55,19 @@ def test_iban_context_and_masks():
     assert [(x.kind, x.score) for x in pii.find_spans(text)] == [("iban", 1.0), ("email", 1.0)]
     assert pii.mask(text) == "My IBAN is [iban], mail [email], not GB83 WEST 1234 5698 7654 32"
     assert pii.mask(None) is None and pii.mask("") == ""
+
+
+def test_ibans_end_where_their_country_says():
+    # Published example numbers, and one with a wrong digit.
+    for iban in ("AT61 1904 3002 3457 3201", "AT611904300234573201", "NO93 8601 1117 947", "DE89 3704 0044 0532 0130 00", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"):
+        for text in (iban, f"{iban} BIC BKAUATWW", f"pay {iban}, {iban}", f"AB12 {iban} AB12"):
+            ends = {text[x.start : x.end] for x in pii.find_spans(text) if x.kind == "iban"}
+            assert ends == {iban}, text
+        wrong = iban[:4] + ("1" if iban[4] != "1" else "2") + iban[5:]
+        assert not [x for x in pii.find_spans(f"{wrong} BIC {iban}9") if x.kind == "iban"]
+
+
+def test_masks_by_score(spark):
+    rows = spark.createDataFrame([("mail a@b.org or see 10.0.0.1 " + "x " * 40,), (None,)], "text string")
+    got = [x[0] for x in rows.select(pii.masked(F.col("text"), min_score=0.9)).collect()]
+    assert got[0].startswith("mail [email] or see 10.0.0.1") and got[1] is None

@@ -51,3 +51,15 @@ def test_rules_of_one_kind_and_no_rows(spark):
     rows = spark.createDataFrame([(1, "http://a.net/es/1"), (2, "http://b.org/")], "page_id long, url string")
     assert [x.verdict for x in judge_urls(rows).orderBy("page_id").collect()] == ["block", "block"]
     assert judge_urls(rows.limit(0)).count() == 0
+
+
+def test_held_out_hosts_get_both_verdicts(spark):
+    # Made-up hosts: nine in ten rules block, and hosts that no rule names resemble either kind.
+    kinds = {"block": "cheap-pills", "allow": "city-school"}
+    rules = {f"{kinds['block']}{i}.com/": "block" for i in range(45)} | {f"{kinds['allow']}{i}.com/": "allow" for i in range(5)}
+    unseen = {f"{name}-{i}.org": verdict for verdict, name in kinds.items() for i in range(20)}
+    urls = [f"http://{x.rstrip('/')}/a" for x in rules] + [f"http://{x}/b" for x in unseen]
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {x.host: x.verdict for x in judge_urls(rows, rules=rules).collect() if not x.rule}
+    right = sum(found[host] == verdict for host, verdict in unseen.items())
+    assert right >= 36 and set(found.values()) == {"allow", "block"}
