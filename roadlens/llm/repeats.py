@@ -1,15 +1,22 @@
-"""Passages that occur more than once in a corpus, found by grouping stretches of positions.
+"""Passages that occur more than once in a corpus, found by prefix doubling.
 
-Sorting every byte position of a corpus by what follows it would move many times its
-size, so positions are compared in stretches. Within each window of ``length``
-bytes the smallest fingerprint of a shorter string, the
-window's anchor, stands for it; equal windows have equal anchors. Consecutive
-windows with one anchor form a stretch. A round groups the stretches by anchor:
+A suffix array would sort every byte position by what follows it and move many times
+the size of the corpus. Only some positions are ranked here: the anchors, which start
+the smallest fingerprint among their neighbours, so that equal passages have equal
+anchors. The first rank of an anchor names the text up to the next one. Each round
+pairs an anchor's rank with the rank that lies as many anchors on as a rank spans,
+sorts the pairs and ranks them anew, which doubles the text compared. Anchors drop out
+once their rank is unique, and are done when twice the text might pass the end of an
+equal passage.
 
-* an anchor found once rules out its whole stretch;
+What is left is checked to the byte. Within each window of ``length`` bytes the
+smallest fingerprint of a shorter string stands for it; consecutive windows with one
+such key form a stretch. A round groups the stretches by key:
+
+* a key found once rules out its whole stretch;
 * stretches that are equal as a whole repeat as a whole;
-* the others go to the next round, with longer anchors and so shorter stretches,
-  until an anchor is as long as the window and equality is exact.
+* the others go to the next round, with longer keys and so shorter stretches,
+  until a key is as long as the window and equality is exact.
 """
 
 from __future__ import annotations
@@ -26,9 +33,10 @@ from roadlens.llm.storage import saved
 
 LENGTH = 400
 
-_STRETCH = "row long, piece int, start int, n int, anchor long, whole long"
+_ANCHOR = "row long, place int, start int, n int, doublings int, rank long"
+_STRETCH = "row long, piece int, start int, n int, key long, whole long"
 _SPANS = "array<struct<start:int,end:int>>"
-#: Bits of the fingerprint that order anchors; the rest holds the position.
+#: Bits of the fingerprint that order positions; the rest holds the position.
 _ORDER = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -41,18 +49,62 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:count], values[width - span : width - span + count])
 
 
-def stretches(part: tx.Slice, anchor: int, length: int) -> tuple[np.ndarray, ...]:
-    """Row, first and last window, anchor name and whole name of each stretch."""
+def anchors(part: tx.Slice, length: int) -> tuple[np.ndarray, ...]:
+    """Row, number in its row, first window, number of windows, doublings and first rank of each anchor.
+
+    A window belongs to the first anchor that its own bytes alone determine.
+    """
+    width, gram = max(length // 8, 1), max(length // 16, 1)
+    reach = length - gram - 3 * width + 3  # as far as equal windows surely share the anchors after their first
+    names = tx.Names(part.data)
+    sizes = np.diff(part.offsets) - 1  # the line feed is no part of the text
+    rows, starts = _positions(part, np.where(sizes < length, 0, sizes - gram - width + 2))
+    if not len(rows):
+        return (np.empty(0, np.int64),) * 6
+    grams = names.of_length(gram)
+    ranked = (grams & _ORDER) | np.arange(len(grams), dtype=np.uint64)
+    at = (_least(ranked, width)[starts] & ~_ORDER).astype(np.int64)
+    new = np.ones(len(at), bool)
+    new[1:] = (at[1:] != at[:-1]) | (rows[1:] != rows[:-1])
+    at, rows = at[new], rows[new]
+
+    def near(step: int) -> np.ndarray:
+        """Whether the anchor ``step`` places on is in the same text and within reach."""
+        found = np.zeros(len(at), bool)
+        found[:-step] = (rows[step:] == rows[:-step]) & (at[step:] - at[:-step] <= reach)
+        return found
+
+    ends = at + gram
+    ends[:-1] = np.where(near(1)[:-1], ends[1:], ends[:-1])
+    doublings, step = np.zeros(len(at), np.int64), 2
+    while step < len(at) and (more := near(step)).any():
+        doublings += more
+        step *= 2
+    first = np.searchsorted(rows, rows)
+    own = at - part.offsets[rows]
+    last = np.minimum(own - width + 1, sizes[rows] - length)
+    start = np.zeros(len(at), np.int64)
+    start[1:] = np.where(rows[1:] == rows[:-1], np.maximum(own[:-1] - width + 2, 0), 0)
+    return rows, np.arange(len(at)) - first, start, np.maximum(last - start + 1, 0), doublings, names.of(at, ends)
+
+
+def _positions(part: tx.Slice, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and place in the slice of the first ``sizes`` positions of each text."""
+    rows = np.repeat(np.arange(part.rows), sizes)
+    return rows, np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + part.offsets[rows]
+
+
+def stretches(part: tx.Slice, size: int, length: int) -> tuple[np.ndarray, ...]:
+    """Row, first window, number of windows, key and whole name of each stretch."""
     names = tx.Names(part.data)
-    size = np.maximum(np.diff(part.offsets) - length, 0)  # the line feed is no part of the text
-    rows = np.repeat(np.arange(part.rows), size)
+    count = np.maximum(np.diff(part.offsets) - length, 0)  # the line feed is no part of the text
+    rows, starts = _positions(part, count)
     if not len(rows):
         none = np.empty(0, np.int64)
         return none, none, none, none, none
-    starts = np.arange(len(rows)) - np.repeat(np.cumsum(size) - size, size) + part.offsets[rows]
-    grams = names.of_length(anchor)
+    grams = names.of_length(size)
     ranked = (grams & _ORDER) | np.arange(len(grams), dtype=np.uint64)
-    at = (_least(ranked, length - anchor + 1)[starts] & ~_ORDER).astype(np.int64)
+    at = (_least(ranked, length - size + 1)[starts] & ~_ORDER).astype(np.int64)
     new = np.ones(len(at), bool)
     new[1:] = (at[1:] != at[:-1]) | (rows[1:] != rows[:-1])
     first = np.flatnonzero(new)
@@ -63,12 +115,52 @@ def stretches(part: tx.Slice, anchor: int, length: int) -> tuple[np.ndarray, ...
     return rows[first], low - part.offsets[rows[first]], high - low + 1, grams[at], whole
 
 
-def _name(anchor: int, length: int):
+def _anchor(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = batch.column(0).to_numpy(zero_copy_only=False)
+            for part in tx.slices(batch.column(1)):
+                own, *numbers, rank = anchors(part, length)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(row[own + part.first]),
+                        *(pa.array(x.astype(np.int32)) for x in numbers),
+                        pa.array(rank.view(np.int64)),
+                    ],
+                    ["row", "place", "start", "n", "doublings", "rank"],
+                )
+
+    return run
+
+
+def _reranked(table: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose ``keys`` others have too, with the place of these keys in sorted order as ``rank``."""
+    shared = saved(table.groupBy(keys).agg(F.count("*").alias("copies")).where("copies > 1").drop("copies"), "repeats")
+    ranks = shared.orderBy(keys).withColumn("new", F.monotonically_increasing_id())
+    kept = table.join(ranks, keys).select("row", "place", "start", "n", "doublings", F.col("new").alias("rank"))
+    return saved(kept, "repeats")
+
+
+def _doubled(texts: DataFrame, length: int) -> DataFrame:
+    """Windows (``row``, ``start``, ``n``) whose anchor still shares its rank after all its doublings."""
+    named = texts.select("row", "body").mapInArrow(_anchor(length), _ANCHOR)
+    ranked = _reranked(saved(named, "repeats"), ["rank"])
+    done, level = ranked.where("doublings = 0"), 1
+    while not (active := ranked.where(F.col("doublings") >= level)).isEmpty():
+        # Repeated input rows have the same places and ranks.
+        later = ranked.groupBy("row", (F.col("place") - 2 ** (level - 1)).alias("place")).agg(F.min("rank").alias("next"))
+        ranked = _reranked(active.join(later, ["row", "place"]), ["rank", "next"])
+        done = done.unionByName(ranked.where(F.col("doublings") == level))
+        level += 1
+    return done.where("n > 0").select("row", "start", "n")
+
+
+def _name(size: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, piece = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             for part in tx.slices(batch.column(2)):
-                own, start, n, key, whole = stretches(part, anchor, length)
+                own, start, n, key, whole = stretches(part, size, length)
                 own = own + part.first
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -79,23 +171,23 @@ def _name(anchor: int, length: int):
                         pa.array(key.view(np.int64)),
                         pa.array(whole.view(np.int64)),
                     ],
-                    ["row", "piece", "start", "n", "anchor", "whole"],
+                    ["row", "piece", "start", "n", "key", "whole"],
                 )
 
     return run
 
 
 def _cut(length: int):
-    """The texts of the stretches that stay open."""
+    """The texts of the windows that stay open, adjoining ones together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, pieces, bodies, opened = (batch.column(i) for i in range(4))
             out = [], [], []
-            for row, piece, body, own in zip(rows.to_pylist(), pieces.to_pylist(), bodies.cast(pa.binary()).to_pylist(), opened.to_pylist()):
-                for x in own:
-                    at = x["start"] - piece
-                    for column, value in zip(out, (row, x["start"], body[at : at + x["n"] - 1 + length])):
+            for row, piece, body, own in zip(rows.to_pylist(), pieces.to_pylist(), bodies.cast(pa.binary()).to_pylist(), opened):
+                starts, n = (own.values.field(i).to_numpy() for i in (0, 1))
+                for start, end in zip(*(x.tolist() for x in _merge(starts, starts + n))):
+                    for column, value in zip(out, (row, start, body[start - piece : end - piece - 1 + length])):
                         column.append(value)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32()), pa.array(out[2], pa.binary())],
@@ -105,22 +197,29 @@ def _cut(length: int):
     return run
 
 
-def _round(pieces: DataFrame, anchor: int, length: int) -> tuple[DataFrame, DataFrame | None]:
-    """Stretches known to repeat, and the texts of those still open; none are with an anchor of full length."""
-    named = saved(pieces.mapInArrow(_name(anchor, length), _STRETCH), "repeats")
+def _opened(pieces: DataFrame, windows: DataFrame, length: int) -> DataFrame:
+    """The parts of ``pieces`` that hold ``windows``."""
+    opened = windows.groupBy("row", "piece").agg(F.collect_set(F.struct("start", "n")).alias("open"))
+    rest = pieces.join(opened, ["row", "piece"]).select("row", "piece", "body", "open")
+    return saved(rest.mapInArrow(_cut(length), "row long, piece int, body binary"), "repeats")
+
+
+def _round(pieces: DataFrame, size: int, length: int) -> tuple[DataFrame, DataFrame | None]:
+    """Stretches known to repeat, and the texts of those still open; none are with keys of full length."""
+    named = saved(pieces.mapInArrow(_name(size, length), _STRETCH), "repeats")
     end = (F.col("start") + F.col("n") - 1 + length).alias("end")
-    if anchor == length:
-        common = named.groupBy("anchor").agg(F.count("*").alias("copies")).where("copies > 1")
-        return saved(named.join(common, "anchor", "left_semi").select("row", "start", end), "repeats"), None
-    kinds = named.groupBy("anchor", "whole").agg(
+    if size == length:
+        common = named.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1")
+        return saved(named.join(common, "key", "left_semi").select("row", "start", end), "repeats"), None
+    kinds = named.groupBy("key", "whole").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "start")).alias("first")
     )
-    rivals = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    known = kinds.join(rivals, "anchor", "left").where("copies > 1 or kinds is not null")
+    rivals = kinds.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    known = kinds.join(rivals, "key", "left").where("copies > 1 or kinds is not null")
     # One copy of each kind goes on, for the others to be compared with.
     chosen = (F.col("copies") == 1) | (F.col("first") == F.struct("row", "start"))
     found = saved(
-        named.join(known, ["anchor", "whole"]).select(
+        named.join(known, ["key", "whole"]).select(
             "row",
             "piece",
             "start",
@@ -130,10 +229,7 @@ def _round(pieces: DataFrame, anchor: int, length: int) -> tuple[DataFrame, Data
         ),
         "repeats",
     )
-    opened = found.where("open").groupBy("row", "piece").agg(F.collect_set(F.struct("start", "n")).alias("open"))
-    rest = pieces.join(opened, ["row", "piece"]).select("row", "piece", "body", "open")
-    rest = saved(rest.mapInArrow(_cut(length), "row long, piece int, body binary"), "repeats")
-    return found.where("repeats").select("row", "start", end), rest
+    return found.where("repeats").select("row", "start", end), _opened(pieces, found.where("open"), length)
 
 
 def _merge(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -180,9 +276,10 @@ def cut_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
         F.xxhash64(F.lit(1), F.col(id_col), F.col(text_col)).alias("row"),
     )
     pieces = texts.where(F.octet_length("body") >= length).select("row", F.lit(0).alias("piece"), "body")
+    pieces = _opened(pieces, _doubled(pieces, length).withColumn("piece", F.lit(0)), length)
     repeated = None
-    for anchor in (length // 4, length * 7 // 10, length * 9 // 10, length):
-        found, pieces = _round(pieces, max(anchor, 1), length)
+    for size in (length * 7 // 10, length * 9 // 10, length):
+        found, pieces = _round(pieces, max(size, 1), length)
         repeated = found if repeated is None else repeated.unionByName(found)
     spans = repeated.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("found"))
     remove = F.arrow_udf(_remove, f"struct<spans:{_SPANS},kept:binary>").asNondeterministic()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
@@ -36,6 +37,27 @@ def test_equals_a_count_of_all_windows(documents, length):
     assert found == plain(texts, length)
 
 
+def test_passages_in_any_surroundings(spark):
+    """Made-up texts of few letters, so that anchors are close, tied or at the edges of passages."""
+    draw = random.Random(5)
+    passages = ["".join(draw.choices("abé", k=k)) for k in (23, 24, 25, 40, 90)] + ["ab" * 40, "a" * 70]
+    texts = {
+        i: "".join(draw.choice(passages) if draw.random() < 0.3 else draw.choice("abcdefgh") * draw.randint(1, 9) for _ in range(12))
+        for i in range(150)
+    }
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {x.doc_id: ([tuple(s) for s in x.spans], bytes(x.kept)) for x in cut_repeats(rows, length=25).collect()}
+    assert found == plain(texts, 25)
+
+
+def test_one_very_long_text(spark):
+    """A made-up text of 8 MB that holds one passage twice."""
+    draw = random.Random(6)
+    passage, text = draw.randbytes(300).hex(), draw.randbytes(4_000_000).hex()
+    rows = spark.createDataFrame([(1, text[:5000] + passage + text[5000:] + passage)], "doc_id long, text string")
+    assert [x.kept.decode() == text for x in cut_repeats(rows).collect()] == [True]
+
+
 def test_repeated_rows_and_null_ids(spark):
     text = "0123456789" * 3 + "abc"
     rows = spark.createDataFrame([(1, text), (1, text), (None, "xyz"), (2, "z" * 9)], "doc_id long, text string")
