@@ -21,7 +21,7 @@ such key form a stretch. A round groups the stretches by key:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm import text as tx
-from roadlens.llm.storage import saved
+from roadlens.llm.storage import passing, saved
 
 LENGTH = 400
 
@@ -54,7 +54,7 @@ def anchors(part: tx.Slice, length: int) -> tuple[np.ndarray, ...]:
 
     A window belongs to the first anchor that its own bytes alone determine.
     """
-    width, gram = max(length // 8, 1), max(length // 16, 1)
+    width, gram = max(length // 5, 1), max(length // 10, 1)
     reach = length - gram - 3 * width + 3  # as far as equal windows surely share the anchors after their first
     names = tx.Names(part.data)
     sizes = np.diff(part.offsets) - 1  # the line feed is no part of the text
@@ -133,26 +133,27 @@ def _anchor(length: int):
     return run
 
 
-def _reranked(table: DataFrame, keys: list[str]) -> DataFrame:
+def _reranked(table: DataFrame, keys: list[str], write: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Rows whose ``keys`` others have too, with the place of these keys in sorted order as ``rank``."""
-    shared = saved(table.groupBy(keys).agg(F.count("*").alias("copies")).where("copies > 1").drop("copies"), "repeats")
+    shared = write(table.groupBy(keys).agg(F.count("*").alias("copies")).where("copies > 1").select(keys))
     ranks = shared.orderBy(keys).withColumn("new", F.monotonically_increasing_id())
-    kept = table.join(ranks, keys).select("row", "place", "start", "n", "doublings", F.col("new").alias("rank"))
-    return saved(kept, "repeats")
+    return write(table.join(ranks, keys).select("row", "place", "start", "n", "doublings", F.col("new").alias("rank")))
 
 
 def _doubled(texts: DataFrame, length: int) -> DataFrame:
     """Windows (``row``, ``start``, ``n``) whose anchor still shares its rank after all its doublings."""
-    named = texts.select("row", "body").mapInArrow(_anchor(length), _ANCHOR)
-    ranked = _reranked(saved(named, "repeats"), ["rank"])
-    done, level = ranked.where("doublings = 0"), 1
-    while not (active := ranked.where(F.col("doublings") >= level)).isEmpty():
-        # Repeated input rows have the same places and ranks.
-        later = ranked.groupBy("row", (F.col("place") - 2 ** (level - 1)).alias("place")).agg(F.min("rank").alias("next"))
-        ranked = _reranked(active.join(later, ["row", "place"]), ["rank", "next"])
-        done = done.unionByName(ranked.where(F.col("doublings") == level))
-        level += 1
-    return done.where("n > 0").select("row", "start", "n")
+    with passing(texts.sparkSession, "ranks") as write:
+        named = write(texts.select("row", "body").mapInArrow(_anchor(length), _ANCHOR))
+        ranked = _reranked(named, ["rank"], write)
+        done, level = ranked.where("doublings = 0"), 1
+        while not (active := ranked.where(F.col("doublings") >= level)).isEmpty():
+            # Repeated input rows have the same places and ranks.
+            place = (F.col("place") - 2 ** (level - 1)).alias("place")
+            later = ranked.groupBy("row", place).agg(F.min("rank").alias("next"))
+            ranked = _reranked(write(active.join(later, ["row", "place"])), ["rank", "next"], write)
+            done = done.unionByName(ranked.where(F.col("doublings") == level))
+            level += 1
+        return saved(done.where("n > 0").select("row", "start", "n"), "repeats")
 
 
 def _name(size: int, length: int):
