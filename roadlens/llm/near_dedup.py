@@ -13,17 +13,14 @@ other chunks as well, so that no link between two chunks is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm import text as tx
-from roadlens.workspace import checkpoint_root
+from roadlens.workspace import checkpoint_root, stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -198,47 +195,63 @@ def _compare(length: int, percent: int):
 
 
 def _compare_across(length: int, percent: int):
-    """Links from the open texts of one chunk to the texts of another."""
+    """Links from the open texts of one chunk to the texts of another.
+
+    Each linked text names the smallest text that it is joined to, so there are never
+    more links than texts.
+    """
 
     def run(texts: pa.Table) -> pa.Table:
         opened, others = texts.filter(texts["open"]), texts.filter(pc.invert(texts["open"]))
-        found_a, found_b = [], []
+        linked, roots = np.empty(0, np.int64), np.empty(0, np.int64)
         if opened.num_rows and others.num_rows:
             mine, my_sizes, my_names, my_owners = _gather(opened, length)
             ids, sizes, names, owners = _gather(others, length)
             own = my_names[np.argsort(my_owners, kind="stable")]
             end = np.cumsum(my_sizes)
-            for i in range(len(mine)):
-                for j in _linked(own[end[i] - my_sizes[i] : end[i]], names, owners, sizes, percent).tolist():
-                    found_a.append(mine[i])
-                    found_b.append(ids[j])
-        return pa.table({"id": pa.array(found_a, pa.int64()), "root": pa.array(found_b, pa.int64())})
+            every = np.unique(np.concatenate([mine, ids]))
+            at_mine, at_ids = np.searchsorted(every, mine).tolist(), np.searchsorted(every, ids)
+            forest = _Forest(len(every))
+            for i, at in enumerate(at_mine):
+                for j in at_ids[_linked(own[end[i] - my_sizes[i] : end[i]], names, owners, sizes, percent)].tolist():
+                    forest.join(at, j)
+            root = np.array([forest.root(i) for i in range(len(every))])
+            joined = np.flatnonzero(root != np.arange(len(every)))
+            linked, roots = every[joined], every[root[joined]]
+        return pa.table({"id": pa.array(linked, pa.int64()), "root": pa.array(roots, pa.int64())})
 
     return run
 
 
-def components(spark: SparkSession, links: DataFrame) -> DataFrame:
+def _look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns that ``table`` has for their ``key``, or nulls.
+
+    A third of all rows may share one key. They are dealt out by their ids as well, and
+    the key's row in ``table`` goes once to each part that asks for it. ``rows`` are
+    read twice, so pass a stored table.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64("id"), F.lit(parts)))
+    asked = dealt.select(key, "_part").distinct().join(table, key)
+    return dealt.join(asked, [key, "_part"], "left").drop("_part")
+
+
+def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id reachable, of every id in ``links`` (id, root).
 
     Each round gives every id the smallest label next to it, then that label's own
-    label, so that long chains shrink geometrically. Rounds are cut by checkpoints.
+    label, so that long chains shrink geometrically. Rounds are stored tables.
     """
-    checkpoint_root(spark)
     both = links.where("id <> root").select("id", F.col("root").alias("other"))
-    both = both.unionByName(both.select(F.col("other").alias("id"), F.col("id").alias("other"))).distinct().checkpoint()
-    labels = both.groupBy("id").agg(F.least("id", F.min("other")).alias("component")).checkpoint()
+    both = stored(both.unionByName(both.select(F.col("other").alias("id"), F.col("id").alias("other"))).distinct(), "links")
+    labels = stored(both.groupBy("id").agg(F.least("id", F.min("other")).alias("component")), "labels")
     while True:
-        near = (
-            both.join(labels.withColumnRenamed("id", "other"), "other")
-            .groupBy("id")
-            .agg(F.min("component").alias("near"))
-        )
-        step = labels.join(near, "id").select("id", "component", F.least("component", "near").alias("next"))
+        near = _look_up(both, labels.withColumnRenamed("id", "other"), "other").groupBy("id").agg(F.min("component").alias("near"))
+        step = stored(labels.join(near, "id").select("id", "component", F.least("component", "near").alias("next")), "labels")
         jump = labels.select(F.col("id").alias("next"), F.col("component").alias("far"))
-        moved = (
-            step.join(jump, "next", "left")
-            .select("id", "component", F.least("next", F.coalesce("far", "next")).alias("next"))
-            .checkpoint()
+        moved = stored(
+            _look_up(step, jump, "next").select("id", "component", F.least("next", F.coalesce("far", "next")).alias("next")),
+            "labels",
         )
         labels = moved.select("id", F.col("next").alias("component"))
         if moved.where("next <> component").isEmpty():
@@ -263,15 +276,11 @@ def near_duplicates(
     become one, linked by what any of its texts links to; rows whose id is null are left out. Other
     columns are ignored. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(docs.sparkSession)
     percent = round(100 * min_similarity)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    sketched = (
-        rows.select("id", sketch(shingle_words)("text").alias("s"))
-        .select("id", "s.*")
-        .persist(StorageLevel.DISK_ONLY)
-    )
+    sketched = stored(rows.select("id", sketch(shingle_words)("text").alias("s")).select("id", "s.*"), "sketches")
+    named = sketched.where("name is not null").select("id", "name")
     classes = sketched.where("name is not null").groupBy("name").agg(
         F.min("id").alias("first"), F.min_by(F.struct("size", "bands"), "id").alias("s")
     )
@@ -314,9 +323,15 @@ def near_duplicates(
     links = compared.select("id", "root")
     if not placed.where("chunks > 1").isEmpty():
         links = links.unionByName(_across(grouped, compared, shingle_words, percent))
-    same = sketched.where("name is not null").join(classes.select("name", "first"), "name").select("id", F.col("first").alias("root"))
-    labels = components(spark, links.unionByName(same))
-    result = sketched.groupBy("id").agg(F.max("size").alias("n_shingles")).join(labels, "id", "left")
+    # Rows that repeat an id with other words join the classes of all these rows.
+    repeated = named.groupBy("id").agg(F.min("name").alias("one"), F.max("name").alias("other")).where("one <> other")
+    firsts = classes.select("name", "first")
+    several = named.join(repeated.select("id"), "id").join(firsts, "name").select("id", F.col("first").alias("root"))
+    labels = components(links.unionByName(several))
+    found = firsts.join(labels.withColumnRenamed("id", "first"), "first", "left")
+    found = found.select("name", F.coalesce("component", "first").alias("component"))
+    labelled = _look_up(sketched.select("id", "size", "name"), found, "name")
+    result = labelled.groupBy("id").agg(F.max("size").alias("n_shingles"), F.min("component").alias("component"))
     component = F.coalesce("component", "id")
     return result.select(
         F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept")

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from roadlens.llm import near_dedup as nd
@@ -74,7 +75,21 @@ def test_repeated_rows_null_ids_and_chains(spark):
     found = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=3)
     assert result(found) == {3: (2, 3, True), 5: (2, 3, False), 8: (0, 8, True), 9: (0, 9, True)}
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)], "id long, root long")
-    assert {x.component for x in nd.components(spark, chain).collect()} == {0}
+    assert {x.component for x in nd.components(chain).collect()} == {0}
+
+
+def test_links_between_chunks_grow_with_the_texts():
+    words = [f"w{i}" for i in range(40)]
+    texts = [(i, i % 2 == 0, " ".join(words[:-1] + [f"end{i}"])) for i in range(60)]
+    rows = pa.table({"id": [x[0] for x in texts], "text": [x[2] for x in texts], "open": [x[1] for x in texts]})
+    links = nd._compare_across(3, 85)(rows).to_pylist()
+    assert sorted(x["id"] for x in links) == list(range(1, 60)) and {x["root"] for x in links} == {0}
+
+
+def test_an_id_with_several_texts_joins_their_groups(spark):
+    rows = [(1, "a b c d"), (7, "a b c d"), (7, "e f g h"), (4, "e f g h"), (7, None), (9, "i j k l")]
+    found = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=3)
+    assert result(found) == {1: (2, 1, True), 4: (2, 1, False), 7: (2, 1, False), 9: (2, 9, True)}
 
 
 def test_no_rows(no_documents):
