@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.operators import analytics, congestion, detectors, journeys, quality, sessions, tracks, traffic, zones
+from roadlens.operators import analytics, congestion, detectors, journeys, quality, sessions, tolls, tracks, traffic, zones
 from roadlens.sources import feed, sinks, tables
 from roadlens.workspace import checkpoint_root, run_folder
 
@@ -201,6 +201,11 @@ def segment_speed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.segment_speed_changes(_reports(spark, tables_dir))
 
 
+def congestion_tolls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toll of each trip for each segment it entered, by the traffic there just before."""
+    return tolls.congestion_tolls(_reports(spark, tables_dir))
+
+
 def congestion_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic jams as connected areas of slow traffic in road and time."""
     return congestion.congestion_areas(_reports(spark, tables_dir))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from roadlens.operators import analytics, detectors, journeys, quality, sessions, traffic, zones
+from roadlens.operators import analytics, detectors, journeys, quality, sessions, tolls, traffic, zones
 from roadlens.sources import feed
 from roadlens.plans import batch, outputs
 from tests.oracle import assert_same_rows
@@ -36,6 +36,7 @@ CASES = [
     (batch.accident_impact, journeys.ACCIDENT_IMPACT_SQL),
     (batch.traffic_before_fines, traffic.TRAFFIC_BEFORE_FINES_SQL),
     (batch.segment_speed_changes, traffic.SEGMENT_SPEED_CHANGES_SQL),
+    (batch.congestion_tolls, tolls.CONGESTION_TOLLS_SQL),
     (batch.penalty_notices, journeys.PENALTY_NOTICES_SQL),
     (outputs.export_speed_fines_text, outputs.EXPORT_SPEED_FINES_TEXT_SQL),
     (outputs.detect_all_reports, outputs.DETECT_ALL_REPORTS_SQL),
