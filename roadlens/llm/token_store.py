@@ -22,6 +22,9 @@ from roadlens.llm.tokens import encoder
 #: Tokens after which a shard is closed; a document is never split.
 SHARD_TOKENS = 2_000_000
 
+#: Values that are split at a time, so that they stay in a processor's cache.
+_BLOCK = 1 << 17
+
 _SHARD = "part int, shard int, ids array<bigint>, lengths array<bigint>, n_tokens long, bits int, planes binary"
 
 
@@ -37,11 +40,19 @@ class WaveletMatrix:
     def build(cls, values: np.ndarray) -> WaveletMatrix:
         bits = max(1, int(values.max(initial=0)).bit_length())
         values = values.astype(np.uint16 if bits <= 16 else np.uint32)
-        planes = []
+        planes, split = [], np.empty_like(values)
         for level in reversed(range(bits)):
             ones = (values & values.dtype.type(1 << level)) != 0
             planes.append(np.packbits(ones).tobytes())
-            values = values.take(np.concatenate([np.flatnonzero(~ones), np.flatnonzero(ones)]))
+            zero, one = 0, len(values) - int(np.count_nonzero(ones))
+            for i in range(0, len(values), _BLOCK):
+                block, high = values[i : i + _BLOCK], ones[i : i + _BLOCK]
+                low, high = np.flatnonzero(~high), np.flatnonzero(high)
+                # clip spares numpy a copy of the output; all places are valid
+                np.take(block, low, out=split[zero : zero + len(low)], mode="clip")
+                np.take(block, high, out=split[one : one + len(high)], mode="clip")
+                zero, one = zero + len(low), one + len(high)
+            values, split = split, values
         return cls(len(values), bits, b"".join(planes))
 
     def to_bytes(self) -> bytes:
