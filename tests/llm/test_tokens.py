@@ -33,6 +33,14 @@ def test_encoder_equals_the_library_on_odd_texts(tokenizer, monkeypatch):
     assert got == [np.array(library.encode(x, add_special_tokens=False).ids, "<u4").tobytes() for x in [*texts, ""]]
 
 
+def test_encoder_equals_the_library_on_punctuation_after_words(tokenizer):
+    # Made-up words with runs of marks after them.
+    library = Tokenizer.from_file(tokenizer)
+    marks = [".", ",###", "!!", "%%%", ".***", "|>", '"', "...", "'", "'.", "_"]
+    texts = [f"Zu qwertig{x} qwertig.\nZu{x} é{x} end" for x in marks]
+    assert tokens.encoder(tokenizer)(texts) == [np.array(library.encode(x, add_special_tokens=False).ids, "<u4").tobytes() for x in texts]
+
+
 def test_special_tokens_in_a_text_have_their_own_id(tokenizer):
     got = tokens.encoder(tokenizer)(["one <|endoftext|> two", "a<|endoftext|>"])
     assert [np.frombuffer(x, "<u4").tolist() for x in got] == [[505, 220, 50256, 734], [64, 50256]]
