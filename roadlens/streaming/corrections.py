@@ -68,7 +68,8 @@ class CorrectedResults:
         finally:
             kept.unpersist()
         reports = self._stored("reports")
-        touched = reports.where(F.col("batch") == batch_id).select("vehicle_id").distinct()
+        # Merge joins: the vehicles of a batch may be too many to gather in one place.
+        touched = reports.where(F.col("batch") == batch_id).select("vehicle_id").distinct().hint("merge")
         known = reports.join(touched, "vehicle_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._write(detectors.accidents(known), schema.ACCIDENTS_RESULT, batch_id)
@@ -81,7 +82,7 @@ class CorrectedResults:
         rows = self._stored(name)
         if name in CORRECTED:
             latest = self._stored("reports").groupBy("vehicle_id").agg(F.max("batch").alias("batch"))
-            rows = rows.join(latest, ["vehicle_id", "batch"], "left_semi")
+            rows = rows.join(latest.hint("merge"), ["vehicle_id", "batch"], "left_semi")
         return rows.select(TABLES[name].fieldNames())
 
     def quarantined(self) -> DataFrame:

@@ -38,3 +38,9 @@ def test_late_lines_withdraw_an_alert(spark, tmp_path):
     for _ in range(2):  # a batch that is run again changes nothing
         job.process(table.where(F.col("line").startswith("45,")), 1)
         assert job.results(schema.ACCIDENTS_RESULT).count() == 0
+
+
+def test_vehicles_are_not_gathered_in_one_place(spark, tmp_path):
+    job = CorrectedResults(spark, f"{tmp_path}/job")
+    plan = job.results(schema.ACCIDENTS_RESULT)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
