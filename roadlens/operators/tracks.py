@@ -1,140 +1,196 @@
-"""Splitting the reports of a shared transponder id into vehicle tracks.
+"""Rebuilding the tracks of vehicles that report under one transponder id.
 
 Unprovisioned transponders share one id, so many vehicles report under it
 at once. A vehicle reports every ``step`` seconds and moves by its reported
 speed in between, so the report that follows one at ``(time, position)`` lies
-at ``time + step`` and ``position + sign * speed * step / 2.23693629`` (the
-sign follows the direction of travel). Tracks are rebuilt by linking each
-report to the report that best fits that prediction:
-
-1. Candidates come from an equi-join on ``(vehicle_id, highway_id,
-   direction, time + step, position band)``. Bands are twice the tolerance
-   wide and each later report is entered in the (at most two) bands its
-   tolerance interval touches, so every candidate within tolerance is found
-   and a report meets only the few reports physically near the predicted
-   spot, never a whole group.
-2. A link is kept when each end is the other's closest candidate.
-3. Links form chains; every report learns its chain's first report by
-   pointer jumping, doubling the jump each round, so a chain of n reports is
-   labelled in about log2(n) self-joins. Each round's table is checkpointed
-   to cut the lineage.
-
-A report with no usable speed (NULL or negative) cannot predict its
-successor, and a missing report leaves a gap; either ends a track there.
-Exact copies of a report belong to the same track.
+at ``time + step`` and ``position + speed * step / 2.23693629`` (minus in
+direction 1). Tracks are chains of reports that fit each other best:
+
+1. Reports are dealt by id, highway, direction and block of time. A block also gets the
+   first two steps of the next one, which is all that its links depend on. So one
+   sorted pass links all reports, and a shared id is spread over many blocks.
+2. The pass joins each block's links to pieces of track. Only pieces that go on in
+   another block meet again: each learns its track's first report by pointer
+   jumping, in about log2(blocks) rounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.operators.quality import shared_transponder_ids
 from roadlens.schema import MPS_TO_MPH, REPORT_COLUMNS
-from roadlens.workspace import checkpoint_root, stored
-
-POINT = ["vehicle_id", "highway_id", "direction", "time", "position"]
-
-
-def _points(reports: DataFrame) -> DataFrame:
-    """Distinct report places in time, each with the speed used to predict its successor."""
-    return reports.groupBy(*POINT).agg(
-        F.max(F.when(F.col("speed") >= 0, F.col("speed"))).alias("speed")
-    )
-
+from roadlens.workspace import stored
 
-def link_reports(reports: DataFrame, *, step: int = 30, tolerance: float = 3.0) -> DataFrame:
-    """Links between consecutive reports of one vehicle: columns ``from_*`` and ``to_*`` of POINT."""
-    width = 2 * tolerance
-    points = _points(reports)
-    sign = F.when(F.col("direction") == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-    predicted = F.col("position") + sign * F.col("speed") * F.lit(step) / F.lit(MPS_TO_MPH)
-    sources = points.where(F.col("speed").isNotNull()).select(
-        *[F.col(c).alias(f"from_{c}") for c in POINT],
-        predicted.alias("predicted"),
-        F.floor(predicted / F.lit(width)).alias("band"),
-    )
-    targets = points.select(
-        *[F.col(c).alias(f"to_{c}") for c in POINT],
-        F.explode(
-            F.array_distinct(
-                F.array(
-                    F.floor((F.col("position") - F.lit(tolerance)) / F.lit(width)),
-                    F.floor((F.col("position") + F.lit(tolerance)) / F.lit(width)),
-                )
-            )
-        ).alias("band"),
-    )
-    on = [
-        F.col("from_vehicle_id") == F.col("to_vehicle_id"),
-        F.col("from_highway_id") == F.col("to_highway_id"),
-        F.col("from_direction") == F.col("to_direction"),
-        F.col("from_time") + F.lit(step) == F.col("to_time"),
-        sources["band"] == targets["band"],
-    ]
-    pairs = sources.join(targets, on).withColumn(
-        "deviation", F.abs(F.col("to_position") - F.col("predicted"))
-    ).where(F.col("deviation") <= F.lit(tolerance))
-    from_key = [f"from_{c}" for c in POINT]
-    to_key = [f"to_{c}" for c in POINT]
-    best_to = Window.partitionBy(*from_key).orderBy("deviation", *to_key)
-    best_from = Window.partitionBy(*to_key).orderBy("deviation", *from_key)
-    return (
-        pairs.withColumn("_r1", F.row_number().over(best_to))
-        .withColumn("_r2", F.row_number().over(best_from))
-        .where((F.col("_r1") == 1) & (F.col("_r2") == 1))
-        .select(*from_key, *to_key)
-    )
-
-
-def label_chains(points: DataFrame, links: DataFrame) -> DataFrame:
-    """Each point with the POINT columns of its chain's first point, as ``head_*``."""
-    checkpoint_root(points.sparkSession)
-    head = [f"head_{c}" for c in POINT]
-    # ptr: the farthest known predecessor; done once it has no predecessor.
-    state = points.join(
-        links.select(*[F.col(f"to_{c}").alias(c) for c in POINT], *[F.col(f"from_{c}").alias(f"head_{c}") for c in POINT]),
-        POINT,
-        "left",
+PLACE = ["vehicle_id", "highway_id", "direction"]
+POINT = [*PLACE, "time", "position"]
+HEAD = ["head_time", "head_position"]
+
+#: Steps in a block of time: an hour of reports.
+BLOCK_STEPS = 120
+
+_LINKED = "vehicle_id long, highway_id int, direction int, time long, position int, head_time long, head_position int, next_time long, next_position int, bridged boolean"
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Sorted rows, cut so that rows with equal keys stay together."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = [batch[key].fill_null(0).to_numpy() for key in keys]
+        other = np.flatnonzero(np.any([x != x[-1] for x in values], axis=0))
+        if len(other):
+            cut = int(other[-1]) + 1
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = [batch.slice(cut)]
+        else:
+            held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _closest(slot, position, expected, sources, targets, ahead: int, tolerance: float, ties: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Sources and targets, ``ahead`` steps apart, that are each other's closest.
+
+    Both are row numbers in the order of slot and position. Among equally close
+    rows, the one with the smallest position counts if ``ties``, or else none.
+    """
+    if not len(sources) or not len(targets):
+        return sources[:0], targets[:0]
+    # One whole number orders rows by slot, then by whole metres; no position is near the bounds.
+    key = lambda slots, metres: (slots << 34) + np.floor(np.clip(metres, -(2.0**32), 2.0**32)).astype(np.int64) + 2**32
+
+    def best(own, others, at, offsets, error, steps):
+        found, least, alone = np.zeros(len(own), np.int64), np.full(len(own), np.inf), np.zeros(len(own), bool)
+        for offset in offsets:
+            place = at + offset
+            other = others[np.clip(place, 0, len(others) - 1)]
+            fits = (place >= 0) & (place < len(others)) & (slot[other] == slot[own] + steps)
+            off = np.where(fits, error(own, other), np.inf)
+            nearer = (off < least) | ((off == least) & (position[other] < position[found]))
+            alone = (off != least) & ((off < least) | alone)
+            found, least = np.where(nearer, other, found), np.minimum(off, least)
+        return found, (least <= tolerance) & (alone | ties)
+
+    goals = key(slot[targets], position[targets])
+    at = np.searchsorted(goals, key(slot[sources] + ahead, expected[sources]), "right")
+    to, fit = best(sources, targets, at, (-1, 0), lambda a, b: np.abs(position[b] - expected[a]), ahead)
+    ordered = sources[np.lexsort((expected[sources], slot[sources]))]
+    at = np.searchsorted(key(slot[ordered] + ahead, expected[ordered]), goals, "left")
+    back, wanted = best(targets, ordered, at, (-2, -1, 0, 1), lambda b, a: np.abs(position[b] - expected[a]), -ahead)
+    chosen = np.full(len(slot), -1)
+    chosen[targets[wanted]] = back[wanted]
+    mutual = fit & (chosen[to] == sources)
+    return sources[mutual], to[mutual]
+
+
+def _linked(points: DataFrame, step: int, tolerance: float, gap_tolerance: float | None = None, *, ties: bool = False) -> DataFrame:
+    """Each point with the first one of its piece of track, ``head_*``.
+
+    ``next_*`` is the point in a later block that follows it, and ``bridged`` tells
+    whether the following one is two steps away. Points with a null in their place or
+    time are linked with nothing; those without a speed only follow others.
+    """
+    part = lambda time: F.floor(time / F.lit(step * BLOCK_STEPS)) * step + F.pmod(time, F.lit(step))
+    parts = F.array_distinct(F.array(part(F.col("time")), part(F.col("time") - 2 * step)))
+    keys = [*PLACE, "part"]
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_blocks(batches, keys):
+            table = table.combine_chunks()
+            known = np.all([table[c].is_valid().to_numpy() for c in POINT], axis=0)
+            value = {c: table[c].fill_null(-1).to_numpy().astype(np.int64) for c in table.column_names}
+            time, position, speed = value["time"], value["position"], value["speed"]
+            begins = np.any([np.diff(value[c], prepend=value[c][0]) != 0 for c in keys], axis=0)
+            nth = time // step - value["part"] // step * BLOCK_STEPS
+            slot = np.cumsum(begins) * (BLOCK_STEPS + 4) + nth
+            forward = np.where(value["direction"] == 1, -1, 1)
+
+            follower = np.full(len(time), -1)
+            sources, targets = np.flatnonzero(known & (speed >= 0)), np.flatnonzero(known)
+            a, b = _closest(slot, position, position + forward * (speed * step / MPS_TO_MPH), sources, targets, 1, tolerance, ties)
+            follower[a] = b
+            bridged = np.zeros(len(time), bool)
+            if gap_tolerance is not None:
+                sources, targets = sources[follower[sources] < 0], np.setdiff1d(targets, b, assume_unique=True)
+                expected = position + forward * (speed * (2 * step) / MPS_TO_MPH)
+                a, b = _closest(slot, position, expected, sources, targets, 2, gap_tolerance, ties)
+                follower[a], bridged[a] = b, True
+
+            own = ~known | (nth < BLOCK_STEPS)
+            inside = np.flatnonzero(own & (follower >= 0) & own[follower])
+            head = np.arange(len(time))
+            head[follower[inside]] = inside
+            while not np.array_equal(head, head[head]):
+                head = head[head]
+            follower[inside] = -1
+            rows = np.flatnonzero(own)
+            after = pa.array(follower[rows], mask=follower[rows] < 0)
+            columns = [table[c].take(rows) for c in POINT]
+            columns += [table[c].take(x) for x in (pa.array(head[rows]), after) for c in ("time", "position")]
+            names = [*POINT, *HEAD, "next_time", "next_position", "bridged"]
+            yield from pa.table([*columns, pa.array(bridged[rows])], names).to_batches()
+
+    dealt = points.select(*POINT, "speed", F.explode(parts).alias("part")).repartition(*keys)
+    return dealt.sortWithinPartitions(*keys, "time", "position").mapInArrow(link, _LINKED)
+
+
+def _track_heads(linked: DataFrame) -> DataFrame:
+    """For each piece that continues another one, by its ``head_*``: the first point of its track, ``first_*``."""
+    pieces = linked.where("next_time is not null").select(
+        *PLACE,
+        F.col("next_time").alias("head_time"),
+        F.col("next_position").alias("head_position"),
+        F.col("head_time").alias("first_time"),
+        F.col("head_position").alias("first_position"),
+        F.lit(True).alias("open"),
     )
-    state = state.select(
-        *POINT,
-        *[F.coalesce(F.col(f"head_{c}"), F.col(c)).alias(f"head_{c}") for c in POINT],
-        F.col("head_time").isNull().alias("done"),
-    ).checkpoint(eager=True)
-    while state.where(~F.col("done")).limit(1).count() > 0:
-        jump = state.select(
-            *[F.col(c).alias(f"head_{c}") for c in POINT],
-            *[F.col(f"head_{c}").alias(f"next_{c}") for c in POINT],
-            F.col("done").alias("next_done"),
+    pieces = stored(pieces, "pieces")
+    while pieces.where("open").limit(1).count():
+        before = pieces.select(
+            *PLACE,
+            F.col("head_time").alias("first_time"),
+            F.col("head_position").alias("first_position"),
+            F.col("first_time").alias("_time"),
+            F.col("first_position").alias("_position"),
         )
-        state = (
-            state.join(jump, head, "left")
-            .select(
-                *POINT,
-                *[
-                    F.when(F.col("done"), F.col(f"head_{c}")).otherwise(F.col(f"next_{c}")).alias(f"head_{c}")
-                    for c in POINT
-                ],
-                (F.col("done") | F.col("next_done")).alias("done"),
-            )
-            .checkpoint(eager=True)
+        jumped = pieces.join(before, [*PLACE, "first_time", "first_position"], "left").select(
+            *PLACE,
+            *HEAD,
+            F.coalesce("_time", "first_time").alias("first_time"),
+            F.coalesce("_position", "first_position").alias("first_position"),
+            F.col("_time").isNotNull().alias("open"),
         )
-    return state.drop("done")
+        pieces = stored(jumped, "pieces")
+    return pieces.drop("open")
+
+
+def _with_first(linked: DataFrame) -> DataFrame:
+    """Rows with the first point of their whole track as ``first_*``."""
+    found = linked.join(_track_heads(linked), [*PLACE, *HEAD], "left")
+    return found.withColumns({f"first_{c}": F.coalesce(f"first_{c}", f"head_{c}") for c in ("time", "position")})
 
 
 def split_tracks(reports: DataFrame, *, step: int = 30, tolerance: float = 3.0) -> DataFrame:
     """Every report of the given rows with ``track_id`` and ``track_start`` (time of its first report).
 
-    ``track_id`` is a 64-bit hash of the track's first report.
+    ``track_id`` is a 64-bit hash of the track's first report. A report with no usable
+    speed (NULL or negative) cannot predict its successor, and a missing report leaves a
+    gap; either ends a track there. Exact copies of a report belong to the same track.
     """
-    links = link_reports(reports, step=step, tolerance=tolerance)
-    labelled = label_chains(reports.select(*POINT).distinct(), links)
-    head = [f"head_{c}" for c in POINT]
-    return reports.join(labelled, POINT).select(
+    speed = F.max(F.when(F.col("speed") >= 0, F.col("speed"))).alias("speed")
+    linked = stored(_linked(reports.groupBy(*POINT).agg(speed), step, tolerance, ties=True), "linked")
+    first = _with_first(linked).select(*POINT, "first_time", "first_position")
+    return reports.join(first, POINT).select(
         *REPORT_COLUMNS,
-        F.xxhash64(*head).alias("track_id"),
-        F.col("head_time").alias("track_start"),
+        F.xxhash64(*PLACE, "first_time", "first_position").alias("track_id"),
+        F.col("first_time").alias("track_start"),
     )
 
 
@@ -144,73 +200,6 @@ def split_shared_transponder_tracks(reports: DataFrame, *, step: int = 30, toler
     return split_tracks(reports.join(shared, "vehicle_id", "left_semi"), step=step, tolerance=tolerance)
 
 
-PLACE = ["vehicle_id", "highway_id", "direction"]
-
-
-def _successors(earlier: DataFrame, later: DataFrame, gap: int, tolerance: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of points ``gap`` seconds apart that fit each other better than any other point.
-
-    ``b`` lies within ``tolerance`` of where ``a`` would be at its speed. Positions are
-    cut into bands, and a point meets only those in its one or two bands.
-    """
-    moved = F.col("speed") * F.lit(gap) / F.lit(MPS_TO_MPH)
-    expected = F.col("position") + F.when(F.col("direction") == 1, -moved).otherwise(moved)
-    band = lambda position: F.floor(position / F.lit(2 * tolerance))
-    a = earlier.withColumn("_expected", expected).select(
-        *PLACE,
-        (F.col("time") + gap).alias("_time"),
-        F.col("point").alias("a"),
-        "_expected",
-        F.explode(F.sequence(band(F.col("_expected") - tolerance), band(F.col("_expected") + tolerance))).alias("_band"),
-    )
-    b = later.select(*PLACE, F.col("time").alias("_time"), F.col("point").alias("b"), band(F.col("position")).alias("_band"))
-    error = F.abs(F.col("b.position") - F.col("_expected"))
-    pairs = a.join(b, [*PLACE, "_time", "_band"]).withColumn("error", error).where(F.col("error") <= tolerance)
-    for side in ("a", "b"):
-        order = Window.partitionBy(side).orderBy("error")
-        alone = F.lead("error").over(order).isNull() | (F.lead("error").over(order) > F.col("error"))
-        pairs = pairs.withColumn(f"_best_{side}", (F.row_number().over(order) == 1) & alone)
-    return pairs.where("_best_a and _best_b").select("a", "b")
-
-
-def _joined_tracks(points: DataFrame, links: DataFrame, step: int) -> DataFrame:
-    """Chains of linked points, one row each.
-
-    Time is halved again and again: a link belongs to the smallest block of time, of
-    one, two, four, ... steps, that holds both its points. Levels are joined from the
-    smallest blocks up, so each link is used once, two pieces of track become one, and
-    pieces without open links take no further part.
-    """
-    slot = lambda point: F.floor(F.col(f"{point}.time") / F.lit(step))
-    level = F.length(F.bin(slot("a").bitwiseXOR(slot("b"))))
-    links = stored(links.select("a", "b", level.alias("level"), (F.col("b.time") - F.col("a.time") > step).cast("long").alias("gap")), "links")
-    levels = sorted(r.level for r in links.select("level").distinct().collect())
-    pieces = points.select(F.col("point").alias("head"), F.col("point").alias("tail"), F.lit(1).cast("long").alias("points"), F.lit(0).cast("long").alias("bridged_gaps"))
-    pieces = pieces.join(links.select(F.col("a").alias("tail"), F.col("b").alias("next"), F.col("level").alias("after"), "gap"), "tail", "left")
-    pieces = stored(pieces.join(links.select(F.col("b").alias("head"), F.col("level").alias("before")), "head", "left"), "pieces")
-    ended = []
-    for now in levels:
-        ended.append(pieces.where("after is null and before is null"))
-        left = pieces.where(F.col("after") == now).select("head", "before", "next", *[F.col(c).alias(f"_{c}") for c in ("points", "bridged_gaps", "gap")])
-        right = pieces.where(F.col("before") == now).withColumnRenamed("head", "_head").drop("before").withColumnRenamed("next", "_next")
-        joined = left.join(right, F.col("next") == F.col("_head")).select(
-            "head",
-            "tail",
-            (F.col("_points") + F.col("points")).alias("points"),
-            (F.col("_bridged_gaps") + F.col("_gap") + F.col("bridged_gaps")).alias("bridged_gaps"),
-            F.col("_next").alias("next"),
-            "after",
-            "gap",
-            "before",
-        )
-        # The least open level, or the other one where a piece has none on one side.
-        waits = F.least("after", "before") > now
-        pieces = stored(pieces.where(waits).unionByName(joined), "pieces")
-    for rows in ended:
-        pieces = pieces.unionByName(rows)
-    return pieces
-
-
 def stitched_tracks(
     reports: DataFrame, *, step: int = 30, tolerance: float = 10.0, gap_tolerance: float = 300.0
 ) -> DataFrame:
@@ -221,17 +210,19 @@ def stitched_tracks(
     equally good ones link nothing. Where a track ends, it goes on at one that begins
     two steps later, within ``gap_tolerance``. Reports without a valid speed count as missing.
     """
-    key = ["time", "position"]
-    points = reports.where("speed >= 0").groupBy(*PLACE, *key).agg(F.max("speed").alias("speed"))
-    points = stored(points.withColumn("point", F.struct(*PLACE, *key)), "points")
-    links = stored(_successors(points, points, step, tolerance), "links")
-    ends = points.join(links.select(F.col("a").alias("point")), "point", "left_anti")
-    begins = points.join(links.select(F.col("b").alias("point")), "point", "left_anti")
-    tracks = _joined_tracks(points, links.unionByName(_successors(ends, begins, 2 * step, gap_tolerance)), step)
-    return tracks.select(
-        *[F.col(f"head.{c}").alias(c) for c in PLACE],
-        F.col("head.time").alias("start_time"),
-        F.col("head.position").alias("start_position"),
+    points = reports.where("speed >= 0").groupBy(*POINT).agg(F.max("speed").alias("speed"))
+    pieces = _linked(points, step, tolerance, gap_tolerance).groupBy(*PLACE, *HEAD).agg(
+        F.max(F.struct("time", "position")).alias("tail"),
+        F.count(F.lit(1)).alias("points"),
+        F.count_if("bridged").alias("bridged_gaps"),
+        F.max("next_time").alias("next_time"),
+        F.max("next_position").alias("next_position"),
+    )
+    tracks = _with_first(stored(pieces, "pieces")).groupBy(*PLACE, "first_time", "first_position")
+    return tracks.agg(F.max("tail").alias("tail"), F.sum("points").alias("points"), F.sum("bridged_gaps").alias("bridged_gaps")).select(
+        *PLACE,
+        F.col("first_time").alias("start_time"),
+        F.col("first_position").alias("start_position"),
         F.col("tail.time").alias("end_time"),
         F.col("tail.position").alias("end_position"),
         "points",

@@ -109,6 +109,35 @@ def test_stitched_tracks_equal_plain_python(spark, data_dir, name):
     assert Counter(map(tuple, got)) == tracks_by_hand(reports)
 
 
+def long_drive(spark):
+    """Made-up reports of five hours: a standing vehicle that misses every tenth report, and one standing 5 km on."""
+    times = [(30 * i + 7, place) for i in range(600) for place in (1000, 6000) if place == 6000 or i % 10]
+    return reports_from_csv(spark, "\n".join(f"{time},9,0,0,1,0,1,{place}" for time, place in times))
+
+
+def test_tracks_go_on_across_blocks_of_time(spark):
+    reports = long_drive(spark)
+    got = tracks.stitched_tracks(reports).collect()
+    assert Counter(map(tuple, got)) == tracks_by_hand(reports.collect())
+    assert sorted((r.start_position, r.points, r.bridged_gaps) for r in got) == [(1000, 540, 59), (6000, 600, 0)]
+    whole = tracks.split_tracks(reports).where("position = 6000")
+    assert [tuple(r) for r in whole.select("track_start").groupBy("track_start").count().collect()] == [(7, 600)]
+
+
+def test_stitching_stores_pieces_and_not_points(spark, monkeypatch):
+    rows = []
+
+    def counted(table, label, store=tracks.stored):
+        kept = store(table, label)
+        rows.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(tracks, "stored", counted)
+    reports = long_drive(spark)
+    assert len(tracks.stitched_tracks(reports).collect()) == 2
+    assert sum(rows) < reports.count() / 10
+
+
 def test_equally_good_followers_link_nothing(spark):
     # Made-up reports: two places equally far from where the first vehicle should be.
     reports = reports_from_csv(spark, "0,9,0,0,1,0,1,1000\n30,9,0,0,1,0,1,995\n30,9,0,0,1,0,1,1005")
