@@ -34,6 +34,9 @@ HEAD = ["head_time", "head_position"]
 #: Steps in a block of time: an hour of reports.
 BLOCK_STEPS = 120
 
+#: Parts that the reports of one id are dealt into while shared ids are looked up.
+ID_PARTS = 64
+
 _LINKED = "vehicle_id long, highway_id int, direction int, time long, position int, head_time long, head_position int, next_time long, next_position int, bridged boolean"
 
 
@@ -196,8 +199,11 @@ def split_tracks(reports: DataFrame, *, step: int = 30, tolerance: float = 3.0)
 
 def split_shared_transponder_tracks(reports: DataFrame, *, step: int = 30, tolerance: float = 3.0) -> DataFrame:
     """Tracks of every id that reports from two places at one time; other ids are left out."""
-    shared = shared_transponder_ids(reports).select("vehicle_id")
-    return split_tracks(reports.join(shared, "vehicle_id", "left_semi"), step=step, tolerance=tolerance)
+    # One id may have a large part of all reports, so they are matched in parts.
+    shared = shared_transponder_ids(reports).select("vehicle_id", F.explode(F.sequence(F.lit(0), F.lit(ID_PARTS - 1))).alias("_part"))
+    dealt = reports.withColumn("_part", F.pmod(F.xxhash64("time", "position"), F.lit(ID_PARTS)).cast("int"))
+    found = dealt.join(shared, ["vehicle_id", "_part"], "left_semi").select(*REPORT_COLUMNS)
+    return split_tracks(stored(found, "shared_reports"), step=step, tolerance=tolerance)
 
 
 def stitched_tracks(

@@ -138,6 +138,24 @@ def test_stitching_stores_pieces_and_not_points(spark, monkeypatch):
     assert sum(rows) < reports.count() / 10
 
 
+def test_reports_of_a_shared_id_are_spread(spark, monkeypatch):
+    found = []
+    split = tracks.split_tracks
+    monkeypatch.setattr(tracks, "split_tracks", lambda reports, **options: found.append(reports) or split(reports, **options))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.files.openCostInBytes": "1g"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        reports = long_drive(spark)
+        assert tracks.split_shared_transponder_tracks(reports).count() == reports.count()
+        sizes = [r["count"] for r in found[0].groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(sizes) == reports.count() and max(sizes) < reports.count() / 2
+
+
 def test_equally_good_followers_link_nothing(spark):
     # Made-up reports: two places equally far from where the first vehicle should be.
     reports = reports_from_csv(spark, "0,9,0,0,1,0,1,1000\n30,9,0,0,1,0,1,995\n30,9,0,0,1,0,1,1005")
