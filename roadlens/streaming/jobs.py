@@ -16,7 +16,7 @@ from typing import Callable, Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from roadlens import schema
 from roadlens.operators import detectors
@@ -128,16 +128,25 @@ def stream_speed_fines(spark: SparkSession, tables_dir: str, *, slice_seconds: i
 def dedupe_stream(stream: DataFrame, output: str, checkpoint: str):
     """Passes each distinct report on the first time it arrives.
 
-    Copies may arrive arbitrarily far apart, so every distinct report is
-    remembered in the state store; no watermark drops anything.
+    Copies may arrive arbitrarily far apart, so a batch is compared with all that
+    earlier ones passed on. Copies are equal in ``received_at`` too, which spares
+    reading reports received at other times. Each batch has its own folder, and
+    one that is run again replaces it.
     """
-    return (
-        stream.dropDuplicates(schema.REPORT_COLUMNS)
-        .writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    known = StructType([*schema.POSITION_REPORT.fields, StructField("batch", LongType())])
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        reports = batch.select(schema.REPORT_COLUMNS)
+        new = reports.distinct()
+        if batch_id > 0:
+            received, micros = F.col("received_at"), F.unix_micros("received_at")
+            first, last = (F.timestamp_micros(F.lit(x).cast("long")) for x in reports.agg(F.min(micros), F.max(micros)).first())
+            earlier = batch.sparkSession.read.schema(known).parquet(output).where(F.col("batch") < batch_id)
+            earlier = earlier.where(received.isNull() | received.between(first, last))
+            new = reports.subtract(earlier.select(schema.REPORT_COLUMNS))
+        new.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    return stream.writeStream.foreachBatch(pass_on).option("checkpointLocation", checkpoint)
 
 
 def stream_dedupe_reports(spark: SparkSession, tables_dir: str, *, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
@@ -146,7 +155,7 @@ def stream_dedupe_reports(spark: SparkSession, tables_dir: str, *, slice_seconds
     rep = _report_replay(spark, tables_dir, folder, slice_seconds)
     out = f"{folder}/results/reports"
     _run_slices(rep, _starter(lambda: dedupe_stream(rep.read_stream(), out, f"{folder}/checkpoint"), spark))
-    return spark.read.schema(schema.POSITION_REPORT).parquet(out)
+    return spark.read.schema(schema.POSITION_REPORT).parquet(out).select(schema.REPORT_COLUMNS)
 
 
 def fine_counts_stream(stream: DataFrame, output: str, checkpoint: str, *, window_seconds: int = 900):

@@ -110,6 +110,21 @@ def test_stream_dedupe_equals_batch(spark, small):
     assert multiset(jobs.stream_dedupe_reports(spark, small)) == multiset(expected)
 
 
+def test_copies_in_later_batches_are_dropped(spark):
+    # Made-up reports; the first one has no speed. Copies come two batches later, after a restart.
+    folder = tempfile.mkdtemp(prefix="run-")
+    reports = reports_from_csv(spark, "0,9,,0,1,0,1,1000\n30,9,0,0,1,0,1,1000\n60,9,0,0,1,0,1,1000").coalesce(1)
+    for i, times in enumerate(([0, 30], [60], [0, 60])):
+        reports.where(F.col("time").isin(times)).write.parquet(f"{folder}/source/{i}")
+        stream = spark.readStream.schema(schema.POSITION_REPORT).parquet(f"{folder}/source/*")
+        query = jobs.dedupe_stream(stream, f"{folder}/out", f"{folder}/checkpoint").trigger(availableNow=True).start()
+        query.awaitTermination()
+    got = spark.read.schema(schema.POSITION_REPORT).parquet(f"{folder}/out").select(reports.columns)
+    assert multiset(got) == multiset(reports)
+    # What was passed on is remembered once, by the results themselves.
+    assert not os.path.exists(f"{folder}/checkpoint/state")
+
+
 def test_stream_fine_counts(spark, small):
     fines = batch.speed_fines(spark, small)
     expected = fines.groupBy(
