@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -41,6 +42,41 @@ def test_encoder_equals_the_library_on_punctuation_after_words(tokenizer):
     assert tokens.encoder(tokenizer)(texts) == [np.array(library.encode(x, add_special_tokens=False).ids, "<u4").tobytes() for x in texts]
 
 
+def test_encoder_equals_the_library_on_lines(tokenizer):
+    # Made-up words with spaces or runs of line feeds between them.
+    library = Tokenizer.from_file(tokenizer)
+    words = ["qwertig", "Zu", "é,", "end.", "'s", "don't", "12", "(x)", "...", "²a", "日本", "<|endoftext|>", "😀", "Ǆ"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choice(words) + rng.choice(["", " ", " ", "\n", "\n\n", "\n\n\n", "\n\n\n\n"]) for _ in range(9)) for _ in range(5000)]
+    texts += ["\n", "\n\n", "\nZu", "\n\nZu\n", "Zu\n\n\n"]
+    assert tokens.encoder(tokenizer)(texts) == [np.array(library.encode(x, add_special_tokens=False).ids, "<u4").tobytes() for x in texts]
+
+
+def test_words_beside_a_line_feed_are_encoded_once(tokenizer, monkeypatch):
+    calls = []
+
+    class Counting:
+        """The library, with a record of what it encodes."""
+
+        def __init__(self, path):
+            self.library, self.model = library.from_file(path), self
+
+        def tokenize(self, word):
+            calls.append(word)
+            return self.library.model.tokenize(word)
+
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return self.library.encode_batch_fast(texts, **options)
+
+    library = Tokenizer
+    monkeypatch.setattr("tokenizers.Tokenizer", SimpleNamespace(from_file=Counting))
+    words = ["qw" + "ab"[i % 2] * (i + 1) for i in range(20)]
+    text = " ".join(f"{a},\n{b}" for a in words for b in words)
+    assert tokens.encoder.__wrapped__(tokenizer)([text]) == [np.array(library.from_file(tokenizer).encode(text).ids, "<u4").tobytes()]
+    assert len(calls) < 60
+
+
 def test_special_tokens_in_a_text_have_their_own_id(tokenizer):
     got = tokens.encoder(tokenizer)(["one <|endoftext|> two", "a<|endoftext|>"])
     assert [np.frombuffer(x, "<u4").tolist() for x in got] == [[505, 220, 50256, 734], [64, 50256]]
